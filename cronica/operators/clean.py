@@ -20,6 +20,66 @@ from cronica.sources.tables import small_values
 
 CLEAN_COLUMNS = ["news_id", "tipo_delito_norm", "distrito_norm", "fecha"]
 
+# Clean incidents in SQL: one row per news id, label and district normalised, date parsed.
+CLEAN_INCIDENTS_SQL = """
+WITH d AS (SELECT DISTINCT ON (news_id) news_id, tipo_delito, distrito, fecha_publicacion, ingested_at
+           FROM incidents),
+p AS (SELECT name, translate(lower(name), 'áéíóúü', 'aeiouu') AS k FROM places),
+n AS (SELECT d.news_id, translate(upper(trim(d.tipo_delito)), 'ÁÉÍÓÚ', 'AEIOU') AS t, p.name AS distrito_norm,
+             CASE WHEN regexp_matches(d.fecha_publicacion, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
+                  THEN CAST(try_strptime(d.fecha_publicacion, '%d/%m/%Y') AS DATE)
+                  WHEN regexp_matches(d.fecha_publicacion, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN CAST(try_strptime(substr(d.fecha_publicacion, 1, 10), '%Y-%m-%d') AS DATE) END AS fecha
+      FROM d LEFT JOIN p ON p.k = translate(lower(trim(d.distrito)), 'áéíóúü', 'aeiouu'))
+SELECT news_id, CASE WHEN t <> '' THEN t END AS tipo_delito_norm, distrito_norm, fecha FROM n
+"""
+
+
+def _over_clean(select: str) -> str:
+    return "WITH clean AS (" + CLEAN_INCIDENTS_SQL + ")\n" + select
+
+
+YEARLY_COUNTS_BY_TYPE_SQL = _over_clean("""
+SELECT CAST(year(fecha) AS INTEGER) AS anio, tipo_delito_norm, count(*) AS cantidad
+FROM clean WHERE fecha IS NOT NULL GROUP BY 1, 2
+""")
+
+MONTHLY_COUNTS_BY_DISTRICT_SQL = _over_clean("""
+SELECT CAST(date_trunc('month', fecha) AS DATE) AS mes, distrito_norm, count(*) AS cantidad
+FROM clean WHERE fecha IS NOT NULL GROUP BY 1, 2
+""")
+
+TYPE_SHARE_BY_DISTRICT_SQL = _over_clean("""
+SELECT distrito_norm, tipo_delito_norm, count(*) AS cantidad,
+       count(*) / sum(count(*)) OVER (PARTITION BY distrito_norm) AS share
+FROM clean WHERE distrito_norm IS NOT NULL AND tipo_delito_norm IS NOT NULL GROUP BY 1, 2
+""")
+
+TOP_TYPES_PER_DISTRICT_SQL = _over_clean("""
+SELECT distrito_norm, CAST(rk AS INTEGER) AS rank, tipo_delito_norm, cantidad FROM (
+  SELECT distrito_norm, tipo_delito_norm, count(*) AS cantidad,
+         row_number() OVER (PARTITION BY distrito_norm ORDER BY count(*) DESC, tipo_delito_norm) AS rk
+  FROM clean WHERE distrito_norm IS NOT NULL AND tipo_delito_norm IS NOT NULL GROUP BY 1, 2)
+WHERE rk <= 3
+""")
+
+DISTRICT_YEAR_MATRIX_SQL = _over_clean("""
+SELECT distrito_norm,
+       count(*) FILTER (WHERE year(fecha) = 2019) AS y2019, count(*) FILTER (WHERE year(fecha) = 2020) AS y2020,
+       count(*) FILTER (WHERE year(fecha) = 2021) AS y2021, count(*) FILTER (WHERE year(fecha) = 2022) AS y2022,
+       count(*) FILTER (WHERE year(fecha) = 2023) AS y2023, count(*) FILTER (WHERE year(fecha) = 2024) AS y2024
+FROM clean WHERE distrito_norm IS NOT NULL AND fecha IS NOT NULL GROUP BY 1
+""")
+
+LATE_INCIDENTS_SQL = """
+WITH clean AS (""" + CLEAN_INCIDENTS_SQL + """),
+arrivals AS (SELECT DISTINCT ON (news_id) news_id, ingested_at FROM incidents)
+SELECT c.news_id, c.fecha, a.ingested_at,
+       CAST(CAST(timezone('UTC', a.ingested_at) AS DATE) - c.fecha AS INTEGER) AS dias_retraso
+FROM clean c JOIN arrivals a USING (news_id)
+WHERE c.fecha IS NOT NULL AND CAST(timezone('UTC', a.ingested_at) AS DATE) - c.fecha > 30
+"""
+
 
 def place_lookup(places: DataFrame, col: str = "name"):
     """A literal map from the folded place name to its spelling in the list."""

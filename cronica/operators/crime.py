@@ -17,6 +17,39 @@ from pyspark.sql import functions as F
 from cronica.functions.text import WORD, fold, fold_text, split_words
 from cronica.sources.tables import small_values
 
+_TRIGGERS_CTE = """
+triggers AS (SELECT list(DISTINCT w) AS ws
+             FROM (SELECT form AS w FROM crime_lexicon UNION ALL SELECT lemma FROM crime_lexicon)
+             WHERE NOT regexp_matches(w, '\\s'))"""
+
+FILTER_CRIME_TITLES_SQL = "WITH" + _TRIGGERS_CTE + """
+SELECT news_id, titulo FROM incidents, triggers
+WHERE titulo IS NOT NULL AND list_has_any(regexp_split_to_array(titulo, '\\s+'), ws)
+"""
+
+TAG_DISTRICTS_SQL = """
+WITH p AS (SELECT list(name) AS names FROM places)
+SELECT news_id, list_sort(list_filter(names, lambda n: contains(lower(coalesce(descripcion, '')), lower(n)))) AS ubicacion
+FROM incidents, p
+"""
+
+CRIME_ARTICLES_PER_DISTRICT_SQL = "WITH" + _TRIGGERS_CTE + """,
+p AS (SELECT list(name) AS names FROM places),
+kept AS (SELECT descripcion FROM incidents, triggers
+         WHERE titulo IS NOT NULL AND list_has_any(regexp_split_to_array(titulo, '\\s+'), ws)),
+tagged AS (SELECT unnest(list_filter(names, lambda n: contains(lower(coalesce(descripcion, '')), lower(n)))) AS distrito
+           FROM kept, p)
+SELECT distrito, count(*) AS cantidad FROM tagged GROUP BY distrito
+"""
+
+LEMMATIZE_TITLES_SQL = """
+WITH m AS (SELECT map(list(form), list(lemma)) AS lx FROM crime_lexicon)
+SELECT news_id,
+       list_transform(list_filter(regexp_split_to_array(titulo, '\\s+'), lambda w: w <> ''),
+                      lambda w: coalesce(element_at(lx, w)[1], w)) AS lemmas
+FROM incidents, m WHERE titulo IS NOT NULL
+"""
+
 
 def crime_triggers(lexicon: DataFrame, normalize: bool = False) -> list[str]:
     """Single words that mark a crime title: every form and every lemma with no white space.

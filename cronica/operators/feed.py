@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 
 PAGE_SCHEMA = "content_elements ARRAY<STRING>, next STRING"
 
+COUNT_ITEMS_PER_FEED_PAGE_SQL = """
+SELECT fetch_id, feed_offset, cantidad FROM (
+  SELECT fetch_id, feed_offset,
+         CASE WHEN json_valid(body) THEN
+           CASE WHEN json_type(body) = 'OBJECT' AND json_type(body, '$.content_elements') = 'ARRAY'
+                THEN CAST(json_array_length(body, '$.content_elements') AS BIGINT) END END AS cantidad
+  FROM feed_pages)
+WHERE cantidad IS NOT NULL
+"""
+
 ITEM_COLUMNS = ["fetch_id", "feed_offset", "position", "story_id", "website_url", "headline"]
 
 
@@ -33,8 +43,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             .drop("_page"))
 
 
-def readable(parsed: Column = F.col("elements")) -> Column:
-    return parsed.isNotNull()
+def readable() -> Column:
+    """The page parsed as a JSON object with a story array."""
+    return F.col("elements").isNotNull()
 
 
 def reject_reason() -> Column:

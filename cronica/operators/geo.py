@@ -36,6 +36,28 @@ WHERE i.direccion IS NOT NULL AND i.distrito IS NOT NULL
 """
 
 
+GEOCODED_SQL = GEOCODE_INCIDENTS_SQL.replace(
+    "SELECT i.news_id,", "SELECT i.news_id, i.distrito,")
+
+INCIDENT_MAP_POINTS_SQL = ("SELECT news_id, lat, lng FROM (" + GEOCODE_INCIDENTS_SQL +
+                           ") WHERE lat IS NOT NULL AND lng IS NOT NULL")
+
+GEOCODE_COVERAGE_SQL = """
+SELECT distrito, count(DISTINCT direccion_completa) AS n_addresses,
+       count(DISTINCT CASE WHEN lat IS NOT NULL THEN direccion_completa END) AS n_resolved,
+       count(*) AS n_rows,
+       count(DISTINCT CASE WHEN lat IS NOT NULL THEN direccion_completa END) / count(DISTINCT direccion_completa)
+           AS resolved_share
+FROM (""" + GEOCODED_SQL + """) GROUP BY distrito
+"""
+
+ADDRESS_HOTSPOTS_SQL = """
+SELECT direccion || ', ' || distrito || ',Perú' AS direccion_completa, count(DISTINCT news_id) AS cantidad
+FROM incidents WHERE direccion IS NOT NULL AND distrito IS NOT NULL AND direccion <> ''
+GROUP BY 1 ORDER BY cantidad DESC, direccion_completa LIMIT 20
+"""
+
+
 def full_address(street: Column, district: Column, country: str = COUNTRY_SUFFIX) -> Column:
     """``"<street>, <district>,Perú"`` with no trimming or case change."""
     return F.concat(street, F.lit(", "), district, F.lit(country))

@@ -86,14 +86,16 @@ class WordVectors:
     """
 
     def __init__(self, size: int, min_count: int = 5, window: int = 5, iterations: int = 1,
-                 seed: int = 123, partitions: int = 1):
-        self.params = dict(vectorSize=size, minCount=min_count, windowSize=window, maxIter=iterations,
-                           seed=seed, numPartitions=partitions)
+                 seed: int = 123, partitions: int | None = None):
+        self.params = dict(vectorSize=size, minCount=min_count, windowSize=window, maxIter=iterations, seed=seed)
+        self.partitions = partitions
         self.model = None
         self.counter = None
 
     def fit(self, df: DataFrame, col: str) -> "WordVectors":
-        self.model = Word2Vec(inputCol=col, outputCol="__w2v", **self.params).fit(df)
+        """Trains on ``partitions`` tasks (default: the cluster's parallelism) in one pass."""
+        parts = self.partitions or df.sparkSession.sparkContext.defaultParallelism
+        self.model = Word2Vec(inputCol=col, outputCol="__w2v", numPartitions=parts, **self.params).fit(df)
         vocab = [r[0] for r in self.model.getVectors().select("word").collect()]
         self.counter = CountVectorizerModel.from_vocabulary(vocab, inputCol=col, outputCol="__known")
         return self
@@ -102,10 +104,13 @@ class WordVectors:
         model = self.model.setInputCol(col).setOutputCol("__w2v")
         counter = self.counter.setInputCol(col).setOutputCol("__known")
         scored = counter.transform(model.transform(df))
+        # The rescaling factor is its own column, so each model runs once per row rather
+        # than once per vector element inside the lambda below.
         known = F.aggregate(vector_to_array(F.col("__known")), F.lit(0.0), lambda a, x: a + x)
-        factor = F.when(known > 0, F.size(col) / known).otherwise(F.lit(0.0))
-        mean = F.transform(vector_to_array(F.col("__w2v")), lambda v: v * factor)
-        return scored.withColumn(out, mean).drop("__w2v", "__known")
+        scored = scored.select("*", vector_to_array(F.col("__w2v")).alias("__sum"),
+                               F.when(known > 0, F.size(col) / known).otherwise(F.lit(0.0)).alias("__factor"))
+        mean = F.zip_with(F.col("__sum"), F.array_repeat(F.col("__factor"), F.size("__sum")), lambda v, f: v * f)
+        return scored.withColumn(out, mean).drop("__w2v", "__known", "__sum", "__factor")
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(f"{path}/word2vec")

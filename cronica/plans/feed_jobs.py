@@ -117,4 +117,4 @@ def resume_ingest(spark: SparkSession, pages: DataFrame, table: str, batch_size:
 
 def resume_feed_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Feed-item ingest in restartable batches of fetch ids."""
-    return resume_ingest(spark, _pages(spark, tables), fresh_path(spark, "feed_ingest"), batch_size=2)
+    return resume_ingest(spark, _pages(spark, tables), fresh_path(spark, "feed_ingest"), batch_size=8)

@@ -12,12 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cronica.functions.html import child_path, class_is, has_class, parse_html, parse_path
 from cronica.functions.text import strip_punctuation
 from cronica.operators import crime
+from cronica.operators.sequence import with_previous
 from cronica.session import ship_package
 
 TITLE_DIV = "f just-center"
@@ -101,12 +102,16 @@ def latest_per_url(articles: DataFrame) -> DataFrame:
 
 
 def title_changes(articles: DataFrame) -> DataFrame:
-    """Consecutive successful fetches of a url (by time, then page id) whose titles differ."""
-    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    return (articles.withColumn("titulo_antes", F.lag("titulo").over(order))
-            .withColumn("n", F.row_number().over(order))
-            .where((F.col("n") > 1) & ~F.col("titulo_antes").eqNullSafe(F.col("titulo")))
-            .select("url", "page_id", "titulo_antes", F.col("titulo").alias("titulo_despues")))
+    """Consecutive successful fetches of a url (by time, then page id) whose titles differ.
+
+    The previous fetch comes from :func:`cronica.operators.sequence.with_previous`, which
+    keeps a url fetched very many times spread over many tasks.
+    """
+    paired = with_previous(articles.select("url", "page_id", "fetched_at", "titulo"), "url",
+                           ["fetched_at", "page_id"], ["titulo"])
+    return (paired.where(F.col("has_previous") & ~F.col("prev_titulo").eqNullSafe(F.col("titulo")))
+            .select("url", "page_id", F.col("prev_titulo").alias("titulo_antes"),
+                    F.col("titulo").alias("titulo_despues")))
 
 
 def tag_crime_articles(articles: DataFrame, lexicon: DataFrame, places: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def upsert_articles(spark: SparkSession, tables: str, n_batches: int = 4) -> Dat
 
 def article_title_changes(spark: SparkSession, tables: str) -> DataFrame:
     """URLs whose extracted title changed between consecutive successful fetches."""
-    articles = art.extract_articles(_web_pages(spark, tables), ("url", "page_id", "fetched_at"))
+    articles = store_articles(spark, tables, keys=("url", "page_id", "fetched_at"))
     return art.title_changes(articles)
 
 

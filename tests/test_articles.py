@@ -111,3 +111,17 @@ def test_listing_records_strip(spark):
     assert out[(1, 5)] == "05102020\nRobo 5"
     assert out[(1, 7)] == ""
     assert out[(2, 0)] == "Hola mundoS 1500_x  más"
+
+
+def test_title_changes_with_one_hot_url_over_many_chunks(spark):
+    from cronica.operators.sequence import with_previous
+    rows = [("hot", i, datetime(2024, 1, 1 + i % 28, i % 24), f"T{i // 3}") for i in range(300)]
+    rows += [("cold", 1000 + i, datetime(2024, 1, 1), "same") for i in range(3)]
+    df = spark.createDataFrame(rows, "url string, page_id long, fetched_at timestamp, titulo string")
+    got = sorted(tuple(r) for r in art.title_changes(df.repartition(5)).collect())
+    ordered = sorted(rows, key=lambda r: (r[0], r[2], r[1]))
+    want = sorted((b[0], b[1], a[3], b[3]) for a, b in zip(ordered, ordered[1:]) if a[0] == b[0] and a[3] != b[3])
+    assert got == want
+    paired = with_previous(df, "url", ["fetched_at", "page_id"], ["titulo"], partitions=7)
+    assert paired.count() == len(rows)
+    assert paired.where("NOT has_previous").count() == 2

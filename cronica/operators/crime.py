@@ -109,13 +109,18 @@ def tag_districts(df: DataFrame, places: DataFrame, col: str = "descripcion",
     """Every place whose lower-cased name is a substring of the lower-cased text.
 
     Each place appears once, in its list spelling, sorted by code point; NULL text or no
-    match gives an empty array.  The text is lower-cased once per row, not once per place.
+    match gives an empty array.  The text is lower-cased once in its own projection (which
+    the optimizer keeps, as many tests use it), then one generated ``contains`` per place;
+    the whole projection is compiled code with no lambda.
     """
     names = _place_names(places)
-    pairs = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(n.lower()).alias("low")) for n in names])
-    lowered = F.lower(F.coalesce(F.col(col), F.lit("")))
-    found = F.filter(pairs, lambda p: F.contains(lowered, p["low"]))
-    return df.withColumn(out, F.array_sort(F.transform(found, lambda p: p["name"])))
+    lowered = df.withColumn("__lowered", F.lower(F.coalesce(F.col(col), F.lit(""))))
+    none = F.array().cast("array<string>")
+    hits = [F.when(F.contains(F.col("__lowered"), F.lit(n.lower())), F.array(F.lit(n))).otherwise(none)
+            for n in names]
+    # Names are tested in code-point order, so the concatenation is already sorted.
+    tags = F.concat(*hits) if hits else none
+    return lowered.withColumn(out, tags).drop("__lowered")
 
 
 def place_pattern(names: list[str]) -> str:

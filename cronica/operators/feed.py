@@ -55,23 +55,35 @@ def reject_reason() -> Column:
             .otherwise(F.lit("no content_elements array")))
 
 
-def explode_items(parsed: DataFrame, site: str = "diario") -> DataFrame:
-    """One row per story element per readable page; nothing is de-duplicated."""
-    story = F.from_json(F.col("element"), story_schema(site))
-    return (parsed.where(readable())
-            .select("fetch_id", "feed_offset", F.posexplode("elements").alias("position", "element"))
-            .withColumn("s", story)
-            .select("fetch_id", "feed_offset", F.col("position").cast("int").alias("position"),
+def feed_records(pages: DataFrame, site: str = "diario") -> DataFrame:
+    """Items and rejects in one pass: each page is parsed once.
+
+    Readable pages give one row per story element (``kind`` 'item'); an unreadable page
+    gives one row with its ``reason`` (``kind`` 'reject'); an empty array gives nothing.
+    Writing the result partitioned by ``kind`` stores both tables with a single scan.
+    """
+    parsed = parse_pages(pages.select("fetch_id", "feed_offset", "body"))
+    slots = F.when(readable(), F.transform("elements", lambda e, i: F.struct(i.alias("position"), e.alias("element"))))
+    reject_slot = F.array(F.struct(F.lit(None).cast("int").alias("position"),
+                                   F.lit(None).cast("string").alias("element")))
+    exploded = parsed.select("fetch_id", "feed_offset", readable().alias("ok"),
+                             F.when(~readable(), reject_reason()).alias("reason"),
+                             F.explode(F.coalesce(slots, reject_slot)).alias("slot"))
+    story = F.from_json(F.col("slot.element"), story_schema(site))
+    return (exploded.withColumn("s", story)
+            .select("fetch_id", "feed_offset", F.col("slot.position").cast("int").alias("position"),
                     F.col("s._id").alias("story_id"),
                     F.col(f"s.websites.`{site}`.website_url").alias("website_url"),
-                    F.col("s.headlines.basic").alias("headline")))
+                    F.col("s.headlines.basic").alias("headline"),
+                    F.when(F.col("ok"), F.lit("item")).otherwise(F.lit("reject")).alias("kind"),
+                    "reason"))
 
 
 def feed_items(pages: DataFrame, site: str = "diario") -> tuple[DataFrame, DataFrame]:
     """Items of the readable pages and the rejected pages with their reason."""
-    parsed = parse_pages(pages.select("fetch_id", "feed_offset", "body"))
-    items = explode_items(parsed, site)
-    rejects = parsed.where(~readable()).select("fetch_id", reject_reason().alias("reason"))
+    records = feed_records(pages, site)
+    items = records.where(F.col("kind") == "item").select(*ITEM_COLUMNS)
+    rejects = records.where(F.col("kind") == "reject").select("fetch_id", "reason")
     return items, rejects
 
 

@@ -36,11 +36,9 @@ def _items(spark: SparkSession, tables: str) -> DataFrame:
 
 def ingest_feed_items(spark: SparkSession, tables: str) -> DataFrame:
     """Story items of every readable feed page, stored with a table of rejected pages."""
-    items, rejects = feed.feed_items(_pages(spark, tables), SITE)
     out = fresh_path(spark, "feed_items")
-    items.write.parquet(f"{out}/items")
-    rejects.write.parquet(f"{out}/rejects")
-    return spark.read.parquet(f"{out}/items")
+    feed.feed_records(_pages(spark, tables), SITE).write.partitionBy("kind").parquet(out)
+    return spark.read.parquet(f"{out}/kind=item").select(*feed.ITEM_COLUMNS)
 
 
 def count_items_per_feed_page(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,10 +79,8 @@ def ingest_batch(spark: SparkSession, pages: DataFrame, table: str, site: str =
     """
     done = read_committed(spark, table, LEDGER_SCHEMA).where(F.col("kind") == "done").select("fetch_id")
     todo = pages.join(done.distinct(), "fetch_id", "left_anti")
-    items, rejects = feed.feed_items(todo, site)
     records = feed.union_batches(
-        items.withColumn("kind", F.lit("item")),
-        rejects.withColumn("kind", F.lit("reject")),
+        feed.feed_records(todo, site),
         todo.select("fetch_id", "feed_offset").withColumn("kind", F.lit("done")),
     )
     empty = spark.createDataFrame([], LEDGER_SCHEMA)

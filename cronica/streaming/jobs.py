@@ -55,11 +55,10 @@ def _batch_dir(root: str, batch_id: int) -> str:
 
 def run_feed_items(spark: SparkSession, source: str, out: str, checkpoint: str, site: str = "diario",
                    max_files: int | None = None, available_now: bool = True):
-    """Streams feed pages into an items table and a rejects table."""
+    """Streams feed pages into one table of items and rejects, partitioned by ``kind``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        items, rejects = feed.feed_items(batch, site)
-        items.write.mode("overwrite").parquet(_batch_dir(f"{out}/items", batch_id))
-        rejects.write.mode("overwrite").parquet(_batch_dir(f"{out}/rejects", batch_id))
+        records = feed.feed_records(batch, site)
+        records.write.mode("overwrite").partitionBy("kind").parquet(_batch_dir(out, batch_id))
     return _run(_source(spark, source, max_files), handle, checkpoint, available_now=available_now)
 
 
@@ -67,7 +66,12 @@ def stream_feed_items(spark: SparkSession, tables: str) -> DataFrame:
     """Feed pages ingested as a stream into the items table."""
     out = fresh_path(spark, "stream_feed")
     run_feed_items(spark, table_path(tables, "feed_pages"), out, f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/items").select(*feed.ITEM_COLUMNS)
+    return stream_items(spark, out)
+
+
+def stream_items(spark: SparkSession, out: str) -> DataFrame:
+    """Items written by :func:`run_feed_items` (rejects sit beside them with kind 'reject')."""
+    return spark.read.parquet(out).where(F.col("kind") == "item").select(*feed.ITEM_COLUMNS)
 
 
 def run_crime_articles(spark: SparkSession, source: str, lexicon: DataFrame, places: DataFrame, out: str,

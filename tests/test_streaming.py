@@ -22,7 +22,7 @@ def test_feed_stream_restart(spark, sf001, scratch):
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     streams.run_feed_items(spark, f"{scratch}/src", out, ckpt, max_files=1)
     streams.run_feed_items(spark, f"{scratch}/src", out, ckpt, max_files=1)
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/items").select(*feed.ITEM_COLUMNS).collect())
+    got = sorted(tuple(r) for r in streams.stream_items(spark, out).collect())
     items, _ = feed.feed_items(pages)
     assert got == sorted(tuple(r) for r in items.collect())
 

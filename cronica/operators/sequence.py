@@ -36,3 +36,26 @@ def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str], pa
                       *[F.col(f"__carry.{c}").alias(prefix + c) for c in cols],
                       F.col("__carry").isNotNull().alias("has_previous")))
     return inner.unionByName(firsts).drop("__chunk", "__rn")
+
+
+def key_ranges(df: DataFrame, key: str, n: int, accuracy: int = 10_000) -> list:
+    """Filters that cut ``df`` into about ``n`` batches of similar size by ranges of ``key``.
+
+    Boundaries come from one approximate-quantile pass; range filters are pushed into the
+    Parquet scan, so each batch reads only the row groups its range can hold.
+    """
+    if n <= 1:
+        return [F.lit(True)]
+    probabilities = [i / n for i in range(1, n)]
+    cuts = df.agg(F.percentile_approx(key, probabilities, accuracy)).first()[0] or []
+    cuts = sorted(set(cuts))
+    bounds = [None, *cuts, None]
+    filters = []
+    for lo, hi in zip(bounds, bounds[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col(key) >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col(key) < F.lit(hi))
+        filters.append(cond)
+    return filters

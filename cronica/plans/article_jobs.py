@@ -8,9 +8,9 @@ texts are written as blank-line-separated records.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cronica.operators import articles as art
+from cronica.operators.sequence import key_ranges
 from cronica.session import fresh_path
 from cronica.sources.committed import commit_version, latest_version, read_version
 from cronica.sources.csv_io import write_csv, write_text_records
@@ -59,12 +59,15 @@ def current_articles(spark: SparkSession, table: str) -> DataFrame:
 
 
 def upsert_articles(spark: SparkSession, tables: str, n_batches: int = 4) -> DataFrame:
-    """One current article per url, merging fetches batch by batch so the latest wins."""
+    """One current article per url, merging fetches batch by batch so the latest wins.
+
+    Batches are page-id ranges merged newest range first, so later merges bring older
+    fetches that must not replace newer ones.
+    """
     pages = _web_pages(spark, tables)
     table = fresh_path(spark, "current_articles")
-    bucket = F.pmod(F.xxhash64("page_id"), F.lit(n_batches))
-    for b in reversed(range(n_batches)):
-        merge_articles(spark, table, pages.where(bucket == b))
+    for batch in reversed(key_ranges(pages, "page_id", n_batches)):
+        merge_articles(spark, table, pages.where(batch))
     return current_articles(spark, table)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cronica.operators import feed
+from cronica.operators.sequence import key_ranges
 from cronica.session import fresh_path
 from cronica.sources.committed import commit_batch, read_committed
 from cronica.sources.tables import read_table
@@ -98,16 +99,15 @@ def ingested_rejects(spark: SparkSession, table: str) -> DataFrame:
 
 
 def resume_ingest(spark: SparkSession, pages: DataFrame, table: str, batch_size: int = 1000) -> DataFrame:
-    """Runs the ingest over ``pages`` in fetch-id buckets of about ``batch_size`` pages.
+    """Runs the ingest over ``pages`` in fetch-id ranges of about ``batch_size`` pages.
 
     May be stopped after any batch and called again with the same table: finished pages
     are skipped, so the final items are those of one ingest over all pages.
     """
     n_pages = pages.count()
     n_batches = max(1, math.ceil(n_pages / batch_size))
-    bucket = F.pmod(F.xxhash64("fetch_id"), F.lit(n_batches))
-    for b in range(n_batches):
-        ingest_batch(spark, pages.where(bucket == b), table)
+    for batch in key_ranges(pages, "fetch_id", n_batches):
+        ingest_batch(spark, pages.where(batch), table)
     return ingested_items(spark, table)
 
 

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from cronica.operators import articles as art
 from cronica.plans.article_jobs import current_articles, merge_articles

@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cronica.operators import features as fx

@@ -3,7 +3,6 @@
 import json
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from cronica.operators import geo
 

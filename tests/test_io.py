@@ -1,7 +1,6 @@
 """CSV exports read back exactly; text records are written in order; catalog loads refuse to overwrite."""
 
 import glob
-import os
 
 import pytest
 from hypothesis import given, settings

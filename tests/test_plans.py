@@ -1,7 +1,5 @@
 """Plan shapes: filters and tags stay in the JVM without shuffles; scans prune columns."""
 
-import os
-
 from cronica.operators import crime
 from cronica.sources.tables import read_table
 

@@ -1,11 +1,7 @@
 """Streams fed in several files, stopped and restarted, end equal to the batch jobs."""
 
-import os
-
-from pyspark.sql import functions as F
-
 from cronica.operators import feed
-from cronica.plans.article_jobs import store_articles, upsert_articles
+from cronica.plans.article_jobs import upsert_articles
 from cronica.sources.tables import read_table
 from cronica.streaming import jobs as streams
 

@@ -100,6 +100,39 @@ def lemmatize(df: DataFrame, lexicon: DataFrame, col: str = "titulo", out: str =
     return df.withColumn(out, F.transform(words, lambda w: F.coalesce(F.try_element_at(lemmas, w), w)))
 
 
+def lemmatize_with_fallback(df: DataFrame, lexicon: DataFrame, fallback: DataFrame, col: str = "titulo",
+                            out: str = "lemmas") -> DataFrame:
+    """Lemmas from the lexicon, else from a large form-to-lemma table, else the word itself.
+
+    The fallback table may be a whole-language dictionary, so it is joined rather than
+    inlined: the distinct texts are split into (position, word) rows, joined with the table
+    (adaptive execution broadcasts it only while it is small), regrouped in word order and
+    joined back by text.  Equal texts share one result; a very frequent text is split by
+    adaptive skew handling on the way back.
+    """
+    lemmas = lemma_map(lexicon)
+    forms = fallback.select(F.col("form").alias("__w"), F.col("lemma").alias("__fallback")).dropDuplicates(["__w"])
+    texts = df.select(F.col(col).alias("__text")).where(F.col("__text").isNotNull()).distinct()
+    words = texts.select("__text", F.posexplode(split_words(F.col("__text"))).alias("__pos", "__w"))
+    looked = (words.join(forms, "__w", "left")
+              .withColumn("__lemma", F.coalesce(F.try_element_at(lemmas, F.col("__w")), F.col("__fallback"),
+                                                F.col("__w"))))
+    regrouped = (looked.groupBy("__text")
+                 .agg(F.sort_array(F.collect_list(F.struct("__pos", "__lemma"))).alias("__pairs"))
+                 .select("__text", F.col("__pairs.__lemma").alias(out)))
+    joined = df.join(regrouped, df[col].eqNullSafe(regrouped["__text"]), "left").drop("__text")
+    empty = F.array().cast("array<string>")
+    return joined.withColumn(out, F.when(F.col(col).isNull(), F.lit(None)).otherwise(F.coalesce(out, empty)))
+
+
+def filter_with_fallback(df: DataFrame, lexicon: DataFrame, fallback: DataFrame, col: str = "titulo") -> DataFrame:
+    """Crime-title filter on lemmas: a title is kept when a lemma of its words (lexicon first,
+    then the fallback table) is a lemma of the lexicon or a one-word lexicon form."""
+    triggers = crime_triggers(lexicon)
+    tagged = lemmatize_with_fallback(df, lexicon, fallback, col, "__lemmas")
+    return tagged.where(F.coalesce(F.arrays_overlap("__lemmas", _literal_array(triggers)), F.lit(False))).drop("__lemmas")
+
+
 def _place_names(places: DataFrame, col: str = "name") -> list[str]:
     return sorted(r[0] for r in small_values(places, [col]))
 

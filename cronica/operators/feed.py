@@ -29,6 +29,17 @@ WHERE cantidad IS NOT NULL
 ITEM_COLUMNS = ["fetch_id", "feed_offset", "position", "story_id", "website_url", "headline"]
 
 
+def feed_requests(spark, template: str, pages: int, page_size: int = 100, placeholder: str = "{offset}"):
+    """One request URL per feed page, at offsets 0, page_size, 2 * page_size, ...
+
+    The template's placeholder is replaced by the offset (a plain replace: feed templates
+    hold percent escapes, which a format string would misread).
+    """
+    offsets = spark.range(0, pages * page_size, page_size).select(F.col("id").alias("feed_offset"))
+    return offsets.withColumn("url", F.replace(F.lit(template), F.lit(placeholder),
+                                                F.col("feed_offset").cast("string")))
+
+
 def story_schema(site: str) -> str:
     return (f"_id STRING, headlines STRUCT<basic: STRING>, "
             f"websites STRUCT<`{site}`: STRUCT<website_url: STRING>>")

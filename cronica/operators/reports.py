@@ -48,6 +48,11 @@ WHERE CAST(('0x' || substr(md5('muestra:' || CAST(news_id AS VARCHAR)), 1, 8)) A
 """
 
 
+def select_fields(df: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Keeps and renames columns, reading nested struct fields by path: {"result.titulo": "titulo"}."""
+    return df.select(*[F.col(path).alias(name) for path, name in fields.items()])
+
+
 def count_rows(df: DataFrame, by: tuple[str, ...] = (), name: str = "cantidad") -> DataFrame:
     """Rows per group (or one row for the whole table); NULL keys form groups."""
     if not by:

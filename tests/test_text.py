@@ -108,3 +108,24 @@ def test_strip_punctuation(spark):
     assert [r.t for r in twice.collect()] == values
     no_newline = df.select(strip_punctuation(F.col("t"), drop_newlines=True).alias("t")).collect()
     assert no_newline[1].t == "ab ½ ²"
+
+
+def test_lemmas_with_fallback_table(spark):
+    fallback = spark.createDataFrame([("robaron", "robar"), ("Indagan", "indagar"), ("homicidio,", "homicidio")],
+                                     "form string, lemma string")
+    df = titles(spark, ["Sujetos robaron fraudes", "Indagan homicidio, dice", None, "  ", "Sujetos robaron fraudes"])
+    out = {r.news_id: r.lemmas for r in crime.lemmatize_with_fallback(df, lexicon(spark), fallback).collect()}
+    assert out == {0: ["Sujetos", "robar", "fraude"], 1: ["indagar", "homicidio", "dice"], 2: None, 3: [],
+                   4: ["Sujetos", "robar", "fraude"]}
+    kept_rows = crime.filter_with_fallback(df, lexicon(spark), fallback)
+    assert kept(kept_rows) == [0, 1, 4]
+
+
+def test_feed_requests_and_fields(spark):
+    from cronica.operators.feed import feed_requests
+    from cronica.operators.reports import select_fields
+    urls = [r.url for r in feed_requests(spark, "https://d.pe/feed?q=%7B%22s%22%7D&from={offset}", 3).collect()]
+    assert urls == ["https://d.pe/feed?q=%7B%22s%22%7D&from=0", "https://d.pe/feed?q=%7B%22s%22%7D&from=100",
+                    "https://d.pe/feed?q=%7B%22s%22%7D&from=200"]
+    df = spark.createDataFrame([((1, "t"),)], "result struct<id:int,titulo:string>")
+    assert select_fields(df, {"result.titulo": "titulo"}).columns == ["titulo"]

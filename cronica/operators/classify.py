@@ -145,7 +145,11 @@ class CrimeTypeModel:
         labelled = train.where(F.col("tipo_delito").isNotNull())
         featurizer.fit(labelled)
         indexer = fx.fit_label_indexer(labelled, "tipo_delito", "label", keep_unseen=False)
-        rows = indexer.transform(featurizer.transform(labelled))
+        rows = indexer.transform(featurizer.transform(labelled)).select("features", "label")
+        # Iterative training runs one pass per iteration: give every core a share of the rows.
+        parallelism = train.sparkSession.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() < parallelism:
+            rows = rows.repartition(parallelism)
         if algorithm == "logistic":
             estimator = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0,
                                            family="multinomial")

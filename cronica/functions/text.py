@@ -32,7 +32,7 @@ def fold(col: Column) -> Column:
 
 
 def fold_text(value: str) -> str:
-    """The same folding for a Python string (used for reference lists on the driver)."""
+    """The same folding for a Python string (used for lookup lists on the driver)."""
     return value.lower().translate(str.maketrans(ACCENTED, PLAIN))
 
 

@@ -1,7 +1,7 @@
 """Cleaning of the incident table and the reports built on clean incidents.
 
 Clean incidents have one row per news id, a normalised crime label, the district spelled
-as in the places list, and a parsed publication date.  The places list is a fixed reference
+as in the places list, and a parsed publication date.  The places list is a fixed lookup
 list, so the district lookup is a literal map inside the projection: no join, no shuffle.
 De-duplication by news id is a hash aggregate with a map-side partial step, so repeated
 copies collapse before the shuffle even when one report is copied many times.

@@ -1,6 +1,6 @@
 """Crime-word filtering, lemmatisation and district tagging.
 
-The crime lexicon (word form -> lemma) and the places list are fixed reference lists.  Their
+The crime lexicon (word form -> lemma) and the places list are fixed lookup lists.  Their
 size is checked when they are read, and they then travel inside the plan as literal arrays
 and maps: every row is filtered or tagged by a JVM expression in its own partition, with no
 join and no shuffle, however skewed the articles are.

@@ -19,12 +19,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def small_values(df: DataFrame, columns: list[str], max_rows: int = 100_000) -> list[tuple]:
-    """Rows of a reference list (lexicon, places, stop words) brought to the driver.
+    """Rows of a fixed lookup list (lexicon, places, stop words) brought to the driver.
 
-    Reference lists are fixed-size inputs; the bound is checked so that a table that is
-    not a reference list fails loudly instead of being pulled through the driver.
+    Lookup lists are fixed-size inputs; the bound is checked so that a table that is
+    not a lookup list fails loudly instead of being pulled through the driver.
     """
     rows = df.select(*columns).limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"reference list has more than {max_rows} rows; use the join-based path")
+        raise ValueError(f"lookup list has more than {max_rows} rows; use the join-based path")
     return [tuple(r) for r in rows]

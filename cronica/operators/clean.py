@@ -118,13 +118,18 @@ def quarantine_reason():
             .when(F.col("fecha").isNull(), F.lit("date")))
 
 
+def quarantined(rows: DataFrame) -> DataFrame:
+    """Clean rows (with raw ``distrito`` and ``fecha_publicacion``) whose district or date
+    cannot be read, with the reason."""
+    return (rows.withColumn("reason", quarantine_reason())
+            .where(F.col("reason").isNotNull())
+            .select("news_id", "distrito", "fecha_publicacion", "reason"))
+
+
 def split_clean(incidents: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean rows, and the rows whose district or date cannot be read with the raw values."""
     rows = clean_incidents(incidents, places, keep=["distrito", "fecha_publicacion"])
-    rejected = (rows.withColumn("reason", quarantine_reason())
-                .where(F.col("reason").isNotNull())
-                .select("news_id", "distrito", "fecha_publicacion", "reason"))
-    return rows.select(*CLEAN_COLUMNS), rejected
+    return rows.select(*CLEAN_COLUMNS), quarantined(rows)
 
 
 def yearly_counts_by_type(clean: DataFrame) -> DataFrame:

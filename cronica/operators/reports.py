@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cronica.session import checkpointed
+
 COUNT_INCIDENTS_SQL = "SELECT count(*) AS cantidad FROM incidents"
 
 CRIME_TYPES_SQL = "SELECT DISTINCT tipo_delito FROM incidents"
@@ -93,16 +95,37 @@ def top_crime_types(incidents: DataFrame, k: int = 5, col: str = "tipo_delito")
     return counts.orderBy(F.col("cantidad").desc(), F.col(col).asc_nulls_last()).limit(k)
 
 
-def slice_rows(df: DataFrame, order_by: list[str], offset: int, limit: int) -> DataFrame:
+def slice_rows(df: DataFrame, order_by: list[str], offset: int, limit: int,
+               top_k_max: int = 200_000) -> DataFrame:
     """Rows offset+1 .. offset+limit of a total order, numbered from 1 as ``rn``.
 
-    Each partition keeps only its first offset+limit rows before the final merge, so the
-    slice never sorts or moves the whole table through one task.
+    A near slice (offset + limit up to ``top_k_max``) keeps only its first offset+limit rows
+    per partition before one final merge.  A far slice sorts by range partitions instead,
+    counts the rows of each partition (one small job), and numbers rows from the partition
+    starts, so no task ever holds more than its own partition.
     """
-    window = Window.orderBy(*order_by)
-    sliced = df.orderBy(*order_by).limit(offset + limit)
-    numbered = sliced.withColumn("rn", F.row_number().over(window).cast("bigint"))
-    return numbered.where(F.col("rn") > offset)
+    if offset + limit <= top_k_max:
+        window = Window.orderBy(*order_by)
+        sliced = df.orderBy(*order_by).limit(offset + limit)
+        numbered = sliced.withColumn("rn", F.row_number().over(window).cast("bigint"))
+        return numbered.where(F.col("rn") > offset)
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Stored once, so partition ids and row ids stay fixed for the count and the slice.
+    ranged = checkpointed(df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+                          .withColumn("__p", F.spark_partition_id())
+                          .withColumn("__id", F.monotonically_increasing_id()))
+    sizes = dict(ranged.groupBy("__p").count().collect())
+    starts, total = {}, 0
+    for p in sorted(sizes):
+        starts[p] = total
+        total += sizes[p]
+    start_of = F.create_map(*[x for p, s in starts.items() for x in (F.lit(p), F.lit(s))])
+    within = F.col("__id") - F.shiftleft(F.col("__p").cast("bigint"), 33)
+    numbered = ranged.withColumn("rn", (F.element_at(start_of, F.col("__p")) + within + 1).cast("bigint"))
+    wanted = [p for p in starts if starts[p] < offset + limit and starts[p] + sizes[p] > offset]
+    return (numbered.where(F.col("__p").isin(wanted) & (F.col("rn") > offset) & (F.col("rn") <= offset + limit))
+            .drop("__p", "__id"))
 
 
 def slice_incidents(incidents: DataFrame, offset: int = 1000, limit: int = 1000) -> DataFrame:

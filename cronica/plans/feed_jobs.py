@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cronica.operators import feed
 from cronica.operators.sequence import key_ranges
-from cronica.session import fresh_path
+from cronica.session import checkpointed, fresh_path
 from cronica.sources.committed import commit_batch, read_committed
 from cronica.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def union_feed_batches(spark: SparkSession, tables: str) -> DataFrame:
 def follow_feed_chain(spark: SparkSession, tables: str) -> DataFrame:
     """Pages visited from offset 0 along each page's next pointer until the chain breaks."""
     nodes = feed.chain_nodes(_pages(spark, tables))
-    return feed.follow_chain(nodes, lambda df: df.checkpoint(eager=True))
+    return feed.follow_chain(nodes, checkpointed)
 
 
 def ingest_batch(spark: SparkSession, pages: DataFrame, table: str, site: str = SITE) -> str:

@@ -80,11 +80,14 @@ def _clean(spark: SparkSession, tables: str, keep: list[str] | None = None) -> D
 def clean_incidents(spark: SparkSession, tables: str) -> DataFrame:
     """Normalised, de-duplicated incidents, stored with a quarantine of unreadable rows."""
     places = read_table(spark, tables, "places")
-    cleaned, rejected = clean_ops.split_clean(_incidents(spark, tables), places)
     out = fresh_path(spark, "clean_incidents")
-    cleaned.write.parquet(f"{out}/clean")
-    rejected.write.parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/clean")
+    # One pass over the incidents: the clean table keeps the raw district and date text, and
+    # the quarantine is cut from the stored clean table without a second de-duplication.
+    rows = clean_ops.clean_incidents(_incidents(spark, tables), places, keep=["distrito", "fecha_publicacion"])
+    rows.write.parquet(f"{out}/clean")
+    stored = spark.read.parquet(f"{out}/clean")
+    clean_ops.quarantined(stored).write.parquet(f"{out}/quarantine")
+    return stored.select(*clean_ops.CLEAN_COLUMNS)
 
 
 def yearly_counts_by_type(spark: SparkSession, tables: str) -> DataFrame:

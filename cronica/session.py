@@ -91,3 +91,9 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def checkpointed(df):
+    """``df`` stored in the shared checkpoint folder, with its lineage cut."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -85,3 +85,11 @@ def test_word_vectors_laws(spark):
     vectors = {r.word: list(r.vector) for r in model.model.getVectors().collect()}
     assert all(math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9) for a, b in zip(out[-1].v, vectors["robo"]))
     assert out[0].v == out[6].v
+
+
+def test_far_slice_matches_near_slice(spark):
+    from cronica.operators.reports import slice_rows
+    df = spark.range(0, 5000).selectExpr("(id * 7919) % 5000 AS k", "id").repartition(6)
+    near = sorted(tuple(r) for r in slice_rows(df, ["k"], 1200, 300).collect())
+    far = sorted(tuple(r) for r in slice_rows(df, ["k"], 1200, 300, top_k_max=10).select("k", "id", "rn").collect())
+    assert near == far and len(far) == 300 and far[0][2] == 1201

@@ -27,6 +27,15 @@ SELECT news_id, titulo FROM incidents, triggers
 WHERE titulo IS NOT NULL AND list_has_any(regexp_split_to_array(titulo, '\\s+'), ws)
 """
 
+FILTER_CRIME_TITLES_NORMALIZED_SQL = r"""
+WITH folded AS (SELECT translate(lower(form), 'áéíóúü', 'aeiouu') AS w FROM crime_lexicon
+                UNION ALL SELECT translate(lower(lemma), 'áéíóúü', 'aeiouu') FROM crime_lexicon),
+triggers AS (SELECT list(DISTINCT w) AS ws FROM folded WHERE regexp_full_match(w, '[\p{L}\p{N}]+'))
+SELECT news_id, titulo FROM incidents, triggers
+WHERE titulo IS NOT NULL
+  AND list_has_any(regexp_extract_all(translate(lower(titulo), 'áéíóúü', 'aeiouu'), '[\p{L}\p{N}]+'), ws)
+"""
+
 TAG_DISTRICTS_SQL = """
 WITH p AS (SELECT list(name) AS names FROM places)
 SELECT news_id, list_sort(list_filter(names, lambda n: contains(lower(coalesce(descripcion, '')), lower(n)))) AS ubicacion

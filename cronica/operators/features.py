@@ -34,6 +34,31 @@ FROM incidents WHERE tipo_delito IS NOT NULL GROUP BY tipo_delito
 """
 
 
+TOKENIZE_TEXT_SQL = r"""
+WITH t AS (SELECT news_id, lower(coalesce(titulo, '')) AS a, lower(coalesce(descripcion, '')) AS b FROM incidents),
+s AS (SELECT news_id, a, b, regexp_split_to_array(a, '[ \t\n\x0B\f\r]') AS sa,
+             regexp_split_to_array(b, '[ \t\n\x0B\f\r]') AS sb FROM t)
+SELECT news_id,
+       CASE WHEN a = '' THEN [''] ELSE
+         sa[1:coalesce(list_max(list_filter(range(1, len(sa) + 1), lambda i: sa[i] <> '')), 0)] END AS token_titulo,
+       CASE WHEN b = '' THEN [''] ELSE
+         sb[1:coalesce(list_max(list_filter(range(1, len(sb) + 1), lambda i: sb[i] <> '')), 0)] END AS token_descripcion
+FROM s
+"""
+
+REMOVE_STOP_WORDS_SQL = "WITH tok AS (" + TOKENIZE_TEXT_SQL + """),
+sw AS (SELECT list(lower(word)) AS words FROM stop_words)
+SELECT news_id, list_filter(token_descripcion, lambda t: NOT list_contains(words, lower(t))) AS filtered FROM tok, sw
+"""
+
+ONE_HOT_LABELS_SQL = "WITH idx AS (" + INDEX_LABELS_SQL + """),
+n AS (SELECT count(*) AS labels FROM idx)
+SELECT i.news_id,
+       list_transform(range(0, n.labels - 1), lambda k: CASE WHEN k = idx.label_index THEN 1.0 ELSE 0.0 END) AS onehot
+FROM incidents i JOIN idx USING (tipo_delito), n
+"""
+
+
 def tokenize(df: DataFrame, cols: dict[str, str]) -> DataFrame:
     """Lower-cased tokens split at each white-space character (``Tokenizer``); NULL is ''."""
     for src, out in cols.items():

@@ -26,6 +26,56 @@ SELECT fetch_id, feed_offset, cantidad FROM (
 WHERE cantidad IS NOT NULL
 """
 
+_FEED_ITEMS_CTE = """
+pages AS (
+  SELECT fetch_id, feed_offset, fetched_at,
+         CASE WHEN json_valid(body) THEN
+           CASE WHEN json_type(body) = 'OBJECT' AND json_type(body, '$.content_elements') = 'ARRAY'
+                THEN CAST(json_extract(body, '$.content_elements') AS JSON[]) END END AS elements,
+         CASE WHEN json_valid(body) THEN try_cast(json_extract_string(body, '$.next') AS BIGINT) END AS nxt
+  FROM feed_pages),
+raw_items AS (
+  SELECT fetch_id, feed_offset, unnest(generate_series(0, len(elements) - 1)) AS position, unnest(elements) AS e
+  FROM pages WHERE elements IS NOT NULL AND len(elements) > 0),
+items AS (
+  SELECT fetch_id, feed_offset, CAST(position AS INTEGER) AS position,
+         json_extract_string(e, '$._id') AS story_id,
+         json_extract_string(e, '$.websites.diario.website_url') AS website_url,
+         json_extract_string(e, '$.headlines.basic') AS headline
+  FROM raw_items)"""
+
+INGEST_FEED_ITEMS_SQL = "WITH" + _FEED_ITEMS_CTE + """
+SELECT fetch_id, feed_offset, position, story_id, website_url, headline FROM items
+"""
+
+UNION_FEED_BATCHES_SQL = "WITH" + _FEED_ITEMS_CTE + """
+SELECT fetch_id, position, story_id FROM items
+"""
+
+COLLECT_ARTICLE_URLS_SQL = "WITH" + _FEED_ITEMS_CTE + """
+SELECT 'https://www.diario-ejemplo.pe' || website_url AS url, min(story_id) AS story_id, count(*) AS n_items
+FROM items WHERE website_url IS NOT NULL GROUP BY 1
+"""
+
+FEED_STORY_REPEATS_SQL = "WITH" + _FEED_ITEMS_CTE + """
+SELECT story_id, count(DISTINCT fetch_id) AS n_pages, list_sort(list(DISTINCT feed_offset)) AS offsets
+FROM items WHERE story_id IS NOT NULL GROUP BY story_id HAVING count(DISTINCT fetch_id) >= 2
+"""
+
+FOLLOW_FEED_CHAIN_SQL = "WITH RECURSIVE" + _FEED_ITEMS_CTE + """,
+ranked AS (SELECT feed_offset, fetch_id, nxt, len(elements) AS n,
+                  row_number() OVER (PARTITION BY feed_offset ORDER BY fetched_at DESC, fetch_id DESC) AS rk
+           FROM pages WHERE elements IS NOT NULL),
+best AS (SELECT feed_offset, fetch_id, nxt, n FROM ranked WHERE rk = 1),
+walk AS (
+  SELECT 0 AS step, feed_offset, fetch_id, n, nxt FROM best WHERE feed_offset = (SELECT min(feed_offset) FROM best)
+  UNION ALL
+  SELECT w.step + 1, b.feed_offset, b.fetch_id, b.n, b.nxt
+  FROM walk w JOIN best b ON b.feed_offset = w.feed_offset + w.nxt
+  WHERE w.nxt IS NOT NULL AND w.n > 0 AND w.step < 100000)
+SELECT CAST(step AS INTEGER) AS step, feed_offset, fetch_id, CAST(n AS INTEGER) AS n_items FROM walk
+"""
+
 ITEM_COLUMNS = ["fetch_id", "feed_offset", "position", "story_id", "website_url", "headline"]
 
 

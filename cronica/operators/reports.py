@@ -44,6 +44,15 @@ FROM (SELECT row_number() OVER (ORDER BY news_id) AS rn, * FROM incidents)
 WHERE rn > 1000 AND rn <= 2000
 """
 
+DESCRIBE_TABLE_SQL = """
+SELECT column_name AS col_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                      WHEN 'DOUBLE' THEN 'double' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                      WHEN 'DATE' THEN 'date' ELSE lower(data_type) END AS data_type,
+       CAST(ordinal_position AS INTEGER) AS ordinal
+FROM information_schema.columns WHERE table_name = 'incidents'
+"""
+
 SAMPLE_INCIDENTS_SQL = """
 SELECT DISTINCT news_id, titulo, tipo_delito FROM incidents
 WHERE CAST(('0x' || substr(md5('muestra:' || CAST(news_id AS VARCHAR)), 1, 8)) AS UBIGINT) % 100 = 0

@@ -21,6 +21,13 @@ from cronica.session import fresh_path
 from cronica.sources.tables import read_table, table_path
 
 
+STREAM_DAILY_TYPE_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS dia, upper(trim(tipo_delito)) AS tipo,
+       count(DISTINCT news_id) AS cantidad
+FROM incidents GROUP BY 1, 2
+"""
+
+
 def _source(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A file stream over a stored table; a table kept as one file streams from its folder.
 

@@ -6,6 +6,7 @@ import pytest
 
 from cronica.operators import clean, crime, feed, features, geo, reports
 from cronica.plans import feed_jobs, incident_jobs, model_jobs
+from cronica.streaming import jobs as streams
 from oracle import assert_same_rows
 
 CASES = {
@@ -36,6 +37,20 @@ CASES = {
     "count_items_per_feed_page": (feed_jobs.count_items_per_feed_page, feed.COUNT_ITEMS_PER_FEED_PAGE_SQL),
     "split_train_test": (model_jobs.split_train_test, features.SPLIT_TRAIN_TEST_SQL),
     "index_labels": (model_jobs.index_labels, features.INDEX_LABELS_SQL),
+    "describe_table": (incident_jobs.describe_table, reports.DESCRIBE_TABLE_SQL),
+    "filter_crime_titles_normalized": (incident_jobs.filter_crime_titles_normalized,
+                                       crime.FILTER_CRIME_TITLES_NORMALIZED_SQL),
+    "ingest_feed_items": (feed_jobs.ingest_feed_items, feed.INGEST_FEED_ITEMS_SQL),
+    "resume_feed_ingest": (feed_jobs.resume_feed_ingest, feed.INGEST_FEED_ITEMS_SQL),
+    "stream_feed_items": (streams.stream_feed_items, feed.INGEST_FEED_ITEMS_SQL),
+    "union_feed_batches": (feed_jobs.union_feed_batches, feed.UNION_FEED_BATCHES_SQL),
+    "collect_article_urls": (feed_jobs.collect_article_urls, feed.COLLECT_ARTICLE_URLS_SQL),
+    "feed_story_repeats": (feed_jobs.feed_story_repeats, feed.FEED_STORY_REPEATS_SQL),
+    "follow_feed_chain": (feed_jobs.follow_feed_chain, feed.FOLLOW_FEED_CHAIN_SQL),
+    "tokenize_text": (model_jobs.tokenize_text, features.TOKENIZE_TEXT_SQL),
+    "remove_stop_words": (model_jobs.remove_stop_words, features.REMOVE_STOP_WORDS_SQL),
+    "one_hot_labels": (model_jobs.one_hot_labels, features.ONE_HOT_LABELS_SQL),
+    "stream_daily_type_counts": (streams.stream_daily_type_counts, streams.STREAM_DAILY_TYPE_COUNTS_SQL),
 }
 
 

@@ -36,6 +36,15 @@ WHERE titulo IS NOT NULL
   AND list_has_any(regexp_extract_all(translate(lower(titulo), 'áéíóúü', 'aeiouu'), '[\p{L}\p{N}]+'), ws)
 """
 
+CRIME_WORD_FREQUENCY_SQL = """
+WITH words AS (SELECT row_number() OVER () AS r, unnest(regexp_split_to_array(titulo, '\\s+')) AS w
+               FROM incidents WHERE titulo IS NOT NULL),
+m AS (SELECT map(list(form), list(lemma)) AS lx, list(DISTINCT lemma) AS vals FROM crime_lexicon),
+hits AS (SELECT r, coalesce(element_at(lx, w)[1], CASE WHEN list_contains(vals, w) THEN w END) AS lemma
+         FROM words, m WHERE w <> '')
+SELECT lemma, count(*) AS ocurrencias, count(DISTINCT r) AS filas FROM hits WHERE lemma IS NOT NULL GROUP BY lemma
+"""
+
 TAG_DISTRICTS_SQL = """
 WITH p AS (SELECT list(name) AS names FROM places)
 SELECT news_id, list_sort(list_filter(names, lambda n: contains(lower(coalesce(descripcion, '')), lower(n)))) AS ubicacion
@@ -142,6 +151,23 @@ def filter_with_fallback(df: DataFrame, lexicon: DataFrame, fallback: DataFrame,
     return tagged.where(F.coalesce(F.arrays_overlap("__lemmas", _literal_array(triggers)), F.lit(False))).drop("__lemmas")
 
 
+def crime_word_frequency(df: DataFrame, lexicon: DataFrame, col: str = "titulo") -> DataFrame:
+    """How often each crime lemma appears among title words, and in how many rows.
+
+    Words are looked up exactly (one lexicon lookup, as in :func:`lemmatize`); a word
+    counts when it is a lexicon form or already one of the lexicon's lemmas.
+    """
+    lemmas = lemma_map(lexicon)
+    values = _literal_array(sorted({l for _, l in small_values(lexicon, ["form", "lemma"])}))
+    found = F.transform(split_words(F.col(col)), lambda w: F.coalesce(
+        F.try_element_at(lemmas, w), F.when(F.array_contains(values, w), w)))
+    per_row = df.where(F.col(col).isNotNull()).select(F.filter(found, lambda l: l.isNotNull()).alias("__l"))
+    # One row per (title, lemma) with its count in that title, so no row id is needed.
+    pairs = per_row.select(F.explode(F.array_distinct("__l")).alias("lemma"), "__l").select(
+        "lemma", F.size(F.filter("__l", lambda x: x == F.col("lemma"))).alias("n"))
+    return pairs.groupBy("lemma").agg(F.sum("n").alias("ocurrencias"), F.count(F.lit(1)).alias("filas"))
+
+
 def _place_names(places: DataFrame, col: str = "name") -> list[str]:
     return sorted(r[0] for r in small_values(places, [col]))
 

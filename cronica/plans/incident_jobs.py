@@ -140,6 +140,17 @@ def filter_crime_titles_normalized(spark: SparkSession, tables: str) -> DataFram
     return kept.select("news_id", "titulo")
 
 
+def crime_word_frequency(spark: SparkSession, tables: str) -> DataFrame:
+    """Occurrences and rows per crime lemma among incident title words."""
+    lexicon = read_table(spark, tables, "crime_lexicon")
+    return crime.crime_word_frequency(_incidents(spark, tables), lexicon)
+
+
+def geocode_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The geocoding request list: each distinct full address once, percent-encoded."""
+    return geo.geocode_requests(_addressed(spark, tables), "address={address}")
+
+
 def tag_districts(spark: SparkSession, tables: str) -> DataFrame:
     """Every place name contained in each incident body, as a substring."""
     places = read_table(spark, tables, "places")

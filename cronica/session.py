@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Article pages can be large: keep Arrow batches sent to Python parsers small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     # Streaming de-duplication keeps one key per report; RocksDB keeps that state off the heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

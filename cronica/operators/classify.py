@@ -112,12 +112,12 @@ class TextFeaturizer:
 
     def save(self, path: str, spark) -> None:
         meta = {"kind": self.kind, "seed": self.seed, "stop_words": self.stop_words}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/meta")
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("error").json(f"{path}/meta")
         if self.body_vectors:
             self.body_vectors.save(f"{path}/body")
             self.title_vectors.save(f"{path}/title")
         if self.idf:
-            self.idf.write().overwrite().save(f"{path}/idf")
+            self.idf.write().save(f"{path}/idf")
 
     @classmethod
     def load(cls, path: str, spark) -> "TextFeaturizer":
@@ -168,8 +168,8 @@ class CrimeTypeModel:
 
     def save(self, path: str, spark) -> None:
         self.featurizer.save(f"{path}/features", spark)
-        self.indexer.write().overwrite().save(f"{path}/labels")
-        self.classifier.write().overwrite().save(f"{path}/classifier")
+        self.indexer.write().save(f"{path}/labels")
+        self.classifier.write().save(f"{path}/classifier")
 
     @classmethod
     def load(cls, path: str, spark, algorithm: str = "logistic") -> "CrimeTypeModel":

@@ -138,8 +138,8 @@ class WordVectors:
         return scored.withColumn(out, mean).drop("__w2v", "__known", "__sum", "__factor")
 
     def save(self, path: str) -> None:
-        self.model.write().overwrite().save(f"{path}/word2vec")
-        self.counter.write().overwrite().save(f"{path}/vocabulary")
+        self.model.write().save(f"{path}/word2vec")
+        self.counter.write().save(f"{path}/vocabulary")
 
     @classmethod
     def load(cls, path: str) -> "WordVectors":

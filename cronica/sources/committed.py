@@ -71,3 +71,17 @@ def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
 
 def commit_version(spark: SparkSession, df: DataFrame, table: str, version: int) -> str:
     return commit_batch(spark, df, table, name=f"{version:010d}")
+
+
+def commit_once(spark: SparkSession, df: DataFrame, table: str, name: str) -> bool:
+    """Commits ``df`` as batch ``name`` unless that batch is already committed.
+
+    Used for replayable work such as a stream's micro-batch: a replay after a failure finds
+    the batch committed and writes nothing; a half-written attempt only ever left a staging
+    folder that readers never see.  Returns whether this call committed the batch.
+    """
+    fs, final = _fs(spark, f"{committed_dir(table)}/batch={name}")
+    if fs.exists(final):
+        return False
+    commit_batch(spark, df, table, name)
+    return True

@@ -21,8 +21,11 @@ def csv_options(sep: str) -> dict:
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", files: int | None = None,
-              mode: str = "overwrite") -> None:
-    """Writes a UTF-8 CSV with a header; ``files`` repartitions at the sink only."""
+              mode: str = "error") -> None:
+    """Writes a UTF-8 CSV with a header; ``files`` repartitions at the sink only.
+
+    By default the path must not exist yet; pass ``mode`` to append or replace on purpose.
+    """
     out = df.repartition(files) if files else df
     (out.write.mode(mode)
      .options(**csv_options(sep), ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
@@ -49,4 +52,4 @@ def write_text_records(df: DataFrame, col: str, path: str, order_by: list[str])
     Spark keeps the global sort order across the output files (part-00000 first).
     """
     (df.orderBy(*order_by).select(F.col(col))
-     .write.mode("overwrite").option("lineSep", "\n\n").text(path))
+     .write.mode("error").option("lineSep", "\n\n").text(path))

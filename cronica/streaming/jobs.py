@@ -1,9 +1,9 @@
 """Structured Streaming versions of the feed, article and incident jobs.
 
 Each stream reads stored tables as a file source (new files are new micro-batches), keeps
-its progress in a checkpoint under the shared folder, and writes through ``foreachBatch``
-to output folders keyed by the micro-batch id.  A batch replayed after a failure rewrites
-its own folder, so outputs are exactly-once whatever the restarts.  The ``run_*`` functions
+its progress in a checkpoint under the shared folder, and writes through ``foreachBatch``,
+committing each micro-batch once under its id.  A batch replayed after a failure finds its
+output committed and writes nothing, so outputs are exactly-once whatever the restarts.  The ``run_*`` functions
 process everything available and stop (``availableNow``); the same queries run
 continuously with a processing-time trigger.
 """
@@ -18,6 +18,7 @@ from cronica.operators import articles as art
 from cronica.operators import feed
 from cronica.plans.article_jobs import current_articles, merge_articles
 from cronica.session import fresh_path
+from cronica.sources.committed import commit_once, committed_dir, latest_version, read_version
 from cronica.sources.tables import read_table, table_path
 
 
@@ -56,8 +57,8 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
     return query
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id:010d}"
+def _batch_name(batch_id: int) -> str:
+    return f"{batch_id:010d}"
 
 
 def run_feed_items(spark: SparkSession, source: str, out: str, checkpoint: str, site: str = "diario",
@@ -65,7 +66,7 @@ def run_feed_items(spark: SparkSession, source: str, out: str, checkpoint: str,
     """Streams feed pages into one table of items and rejects, partitioned by ``kind``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = feed.feed_records(batch, site)
-        records.write.mode("overwrite").partitionBy("kind").parquet(_batch_dir(out, batch_id))
+        commit_once(batch.sparkSession, records, out, _batch_name(batch_id))
     return _run(_source(spark, source, max_files), handle, checkpoint, available_now=available_now)
 
 
@@ -78,7 +79,8 @@ def stream_feed_items(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_items(spark: SparkSession, out: str) -> DataFrame:
     """Items written by :func:`run_feed_items` (rejects sit beside them with kind 'reject')."""
-    return spark.read.parquet(out).where(F.col("kind") == "item").select(*feed.ITEM_COLUMNS)
+    records = spark.read.parquet(committed_dir(out))
+    return records.where(F.col("kind") == "item").select(*feed.ITEM_COLUMNS)
 
 
 def run_crime_articles(spark: SparkSession, source: str, lexicon: DataFrame, places: DataFrame, out: str,
@@ -87,8 +89,8 @@ def run_crime_articles(spark: SparkSession, source: str, lexicon: DataFrame, pla
     def handle(batch: DataFrame, batch_id: int) -> None:
         articles = art.extract_articles(batch)
         tagged = art.tag_crime_articles(articles, lexicon, places)
-        tagged.select("page_id", "titulo", "descripcion", "fecha_publicacion", "ubicacion") \
-            .write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+        columns = tagged.select("page_id", "titulo", "descripcion", "fecha_publicacion", "ubicacion")
+        commit_once(batch.sparkSession, columns, out, _batch_name(batch_id))
     return _run(_source(spark, source, max_files), handle, checkpoint, available_now=available_now)
 
 
@@ -97,7 +99,7 @@ def stream_crime_articles(spark: SparkSession, tables: str) -> DataFrame:
     out = fresh_path(spark, "stream_crime_articles")
     run_crime_articles(spark, table_path(tables, "web_pages"), read_table(spark, tables, "crime_lexicon"),
                        read_table(spark, tables, "places"), f"{out}/articles", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/articles").select(
+    return spark.read.parquet(committed_dir(f"{out}/articles")).select(
         "page_id", "titulo", "descripcion", "fecha_publicacion", "ubicacion")
 
 
@@ -116,18 +118,17 @@ def run_daily_type_counts(spark: SparkSession, source: str, out: str, checkpoint
                           max_files: int | None = None, available_now: bool = True):
     """Streams incidents into a table of running counts, one complete snapshot per batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+        commit_once(batch.sparkSession, batch, out, _batch_name(batch_id))
     counts = daily_type_counts(_source(spark, source, max_files))
     return _run(counts, handle, checkpoint, output_mode="complete", available_now=available_now)
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The newest complete snapshot written by a complete-mode stream."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("batch_id="))
-    return spark.read.parquet(f"{out}/{names[-1]}")
+    version = latest_version(spark, out)
+    if version is None:
+        raise ValueError(f"no snapshot committed under {out}")
+    return read_version(spark, out, version)
 
 
 def stream_daily_type_counts(spark: SparkSession, tables: str) -> DataFrame:

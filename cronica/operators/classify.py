@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cronica.operators import features as fx
+from cronica.session import checkpointed
 
 EVALUATE_SQL = """
 WITH c AS (SELECT label, prediction, count(*) AS n FROM predictions GROUP BY label, prediction),
@@ -181,7 +182,8 @@ class CrimeTypeModel:
 def holdout_report(model: CrimeTypeModel, train: DataFrame, test: DataFrame) -> DataFrame:
     """Counts, majority-class accuracy and weighted metrics of the model on the test rows."""
     majority = model.indexer.labels[0]
-    scored = model.predict(test)
+    # Scored once and stored: the metrics read the pairs several times.
+    scored = checkpointed(model.predict(test).select("tipo_delito", "tipo_delito_predicho"))
     metrics = evaluate(scored, "tipo_delito", "tipo_delito_predicho")
     n_test, majority_share = test.agg(
         F.count(F.lit(1)), F.avg((F.col("tipo_delito") == F.lit(majority)).cast("double"))).first()

@@ -42,3 +42,19 @@ def test_upsert_stream_equals_batch(spark, sf001, scratch):
     got = sorted(tuple(r) for r in current_articles(spark, f"{scratch}/table").collect())
     expected = sorted(tuple(r) for r in upsert_articles(spark, sf001).collect())
     assert got == expected
+
+
+def test_feed_stream_picks_up_new_files_after_restart(spark, sf001, scratch):
+    pages = read_table(spark, sf001, "feed_pages").orderBy("fetched_at").collect()
+    schema = read_table(spark, sf001, "feed_pages").schema
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    spark.createDataFrame(pages[:1], schema).write.parquet(f"{src}/part=0")
+    streams.run_feed_items(spark, src, out, ckpt)
+    first = streams.stream_items(spark, out).count()
+    spark.createDataFrame(pages[1:], schema).write.parquet(f"{src}/part=1")
+    streams.run_feed_items(spark, src, out, ckpt)
+    streams.run_feed_items(spark, src, out, ckpt)
+    got = sorted(tuple(r) for r in streams.stream_items(spark, out).collect())
+    items, _ = feed.feed_items(read_table(spark, sf001, "feed_pages"))
+    assert 0 < first < len(got)
+    assert got == sorted(tuple(r) for r in items.collect())

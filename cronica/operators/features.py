@@ -179,7 +179,3 @@ def one_hot(df: DataFrame, index_col: str = "label", out: str = "onehot") -> Dat
     """Indicator vector of the label index; the last index is all zeros (``dropLast``)."""
     model = OneHotEncoder(inputCol=index_col, outputCol="__onehot", dropLast=True).fit(df)
     return model.transform(df).withColumn(out, vector_to_array(F.col("__onehot"))).drop("__onehot")
-
-
-def array_concat(*cols: Column) -> Column:
-    return F.concat(*cols)

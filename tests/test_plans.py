@@ -24,3 +24,35 @@ def test_scan_prunes_columns(spark, sf001):
     text = plan(incidents.where("tipo_delito IS NOT NULL").select("news_id"))
     assert "descripcion" not in text
     assert "PushedFilters: [IsNotNull(tipo_delito)]" in text
+
+
+def test_feed_records_scan_pages_once(spark, sf001):
+    from cronica.operators.feed import feed_records
+    text = plan(feed_records(read_table(spark, sf001, "feed_pages")))
+    assert text.count("FileScan parquet") == 1
+    assert "Exchange" not in text
+
+
+def test_counts_combine_map_side(spark, sf001):
+    from cronica.operators.reports import count_by_type, top_crime_types
+    incidents = read_table(spark, sf001, "incidents")
+    text = plan(count_by_type(incidents))
+    assert "partial_count" in text and text.count("Exchange") == 1
+    assert "TakeOrderedAndProject" in plan(top_crime_types(incidents))
+
+
+def test_clean_incidents_shuffle_once(spark, sf001):
+    from cronica.operators.clean import clean_incidents
+    text = plan(clean_incidents(read_table(spark, sf001, "incidents"), read_table(spark, sf001, "places")))
+    assert text.count("Exchange") == 1
+    assert "Python" not in text
+
+
+def test_title_changes_range_partition_hot_urls(spark):
+    from datetime import datetime
+
+    from cronica.operators.articles import title_changes
+    df = spark.createDataFrame([("u", 1, datetime(2024, 1, 1), "a")],
+                               "url string, page_id long, fetched_at timestamp, titulo string")
+    text = plan(title_changes(df))
+    assert "rangepartitioning(url" in text

@@ -90,6 +90,20 @@ def explode_vector(df: DataFrame, col: str, keys: list[str], idx: str = "idx", v
     return exploded.where(F.col(value) != 0) if nonzero else exploded
 
 
+def explode_vectors(df: DataFrame, columns: dict[str, str], keys: list[str], idx: str = "idx",
+                    nonzero: str | None = None) -> DataFrame:
+    """One row per index of several same-length vectors at once ({output name: vector column}).
+
+    The vectors are turned into arrays once per row and zipped, so each is read once;
+    ``nonzero`` names the output whose zero entries are dropped.
+    """
+    names = list(columns)
+    zipped = F.arrays_zip(*[vector_to_array(F.col(v)).alias(n) for n, v in columns.items()])
+    exploded = df.select(*keys, F.posexplode(zipped).alias(idx, "__z"))
+    out = exploded.select(*keys, F.col(idx).cast("int").alias(idx), *[F.col(f"__z.{n}").alias(n) for n in names])
+    return out.where(F.col(nonzero) != 0) if nonzero else out
+
+
 def fit_idf(train: DataFrame, col: str = "tf", out: str = "tfidf"):
     """Inverse document frequency ln((D + 1) / (df + 1)) fitted on the given rows."""
     return IDF(inputCol=col, outputCol=out).fit(train)

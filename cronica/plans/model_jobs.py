@@ -8,7 +8,6 @@ save the fitted model under the shared folder and report hold-out metrics.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,8 +56,8 @@ def tfidf_weights(spark: SparkSession, tables: str) -> DataFrame:
     """Hashed term counts weighted by inverse document frequency over all rows."""
     counts = _counts(spark, tables).select("news_id", "tf")
     weighted = fx.fit_idf(counts).transform(counts)
-    present = fx.explode_vector(weighted, "tf", ["news_id", "tfidf"], "bucket", "cnt")
-    return present.select("news_id", "bucket", F.get(vector_to_array("tfidf"), F.col("bucket")).alias("weight"))
+    present = fx.explode_vectors(weighted, {"cnt": "tf", "weight": "tfidf"}, ["news_id"], "bucket", nonzero="cnt")
+    return present.select("news_id", "bucket", "weight")
 
 
 def vector_components(spark: SparkSession, tables: str) -> DataFrame:
@@ -70,8 +69,8 @@ def vector_components(spark: SparkSession, tables: str) -> DataFrame:
 def scale_features(spark: SparkSession, tables: str) -> DataFrame:
     """Hashed count vectors divided per index by the sample standard deviation (not centred)."""
     scaled = fx.scale(_counts(spark, tables).select("news_id", "tf"), "tf", "scaled")
-    present = fx.explode_vector(scaled, "tf", ["news_id", "scaled"], "idx", "value")
-    return present.select("news_id", "idx", F.get(vector_to_array("scaled"), F.col("idx")).alias("scaled"))
+    present = fx.explode_vectors(scaled, {"value": "tf", "scaled": "scaled"}, ["news_id"], "idx", nonzero="value")
+    return present.select("news_id", "idx", "scaled")
 
 
 def _embeddings(spark: SparkSession, tables: str) -> DataFrame:

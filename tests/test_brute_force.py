@@ -1,6 +1,7 @@
 """Jobs without a SQL statement, checked against plain-Python versions over the stored tables."""
 
 import json
+import math
 import os
 import re
 from collections import Counter, defaultdict
@@ -149,3 +150,20 @@ def test_training_laws(spark, sf001, job):
     assert all(0 <= v <= 1 for v in (r.accuracy, r.weighted_precision, r.weighted_recall, r.weighted_f1))
     assert r.accuracy > r.majority_accuracy
     assert r.n_train > 0 and r.n_test > 0
+
+
+def test_tfidf_and_scaling_follow_their_formulas(spark, sf001):
+    counts = [(r.news_id, r.bucket, r.cnt) for r in model_jobs.hashed_term_counts(spark, sf001).collect()]
+    docs = rows(sf001, "SELECT count(*) FROM incidents")[0][0]
+    df = Counter(b for _, b, _ in counts)
+    weights = Counter((r.news_id, r.bucket, round(r.weight, 9)) for r in model_jobs.tfidf_weights(spark, sf001).collect())
+    want = Counter((n, b, round(c * math.log((docs + 1) / (df[b] + 1)), 9)) for n, b, c in counts)
+    assert weights == want
+    sums, squares = defaultdict(float), defaultdict(float)
+    for _, b, c in counts:
+        sums[b] += c
+        squares[b] += c * c
+    std = {b: math.sqrt((squares[b] - sums[b] ** 2 / docs) / (docs - 1)) for b in sums}
+    scaled = Counter((r.news_id, r.idx, round(r.scaled, 6)) for r in model_jobs.scale_features(spark, sf001).collect())
+    want = Counter((n, b, round(c / std[b] if std[b] else 0.0, 6)) for n, b, c in counts)
+    assert scaled == want

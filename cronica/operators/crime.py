@@ -51,6 +51,22 @@ SELECT news_id, list_sort(list_filter(names, lambda n: contains(lower(coalesce(d
 FROM incidents, p
 """
 
+# Whole-word tags without look-around: every run of non-letters/digits becomes two spaces, so
+# ' name ' (inner spaces doubled) can match consecutive names; alternatives go longest first.
+TAG_DISTRICTS_TOKEN_SQL = r"""
+WITH p AS (SELECT name, translate(lower(name), 'áéíóúü', 'aeiouu') AS k FROM places),
+pat AS (SELECT ' (' || string_agg(replace(k, ' ', '  '), '|' ORDER BY length(k) DESC, k) || ') ' AS re,
+               map(list(replace(k, ' ', '  ')), list(name)) AS spelling FROM p),
+t AS (SELECT news_id,
+             '  ' || regexp_replace(translate(lower(coalesce(descripcion, '')), 'áéíóúü', 'aeiouu'),
+                                    '[^\p{L}\p{N}]+', '  ', 'g') || '  ' AS body
+      FROM incidents)
+SELECT news_id,
+       list_sort(list_distinct(list_transform(regexp_extract_all(body, re, 1),
+                                              lambda m: element_at(spelling, m)[1]))) AS ubicacion
+FROM t, pat
+"""
+
 CRIME_ARTICLES_PER_DISTRICT_SQL = "WITH" + _TRIGGERS_CTE + """,
 p AS (SELECT list(name) AS names FROM places),
 kept AS (SELECT descripcion FROM incidents, triggers

@@ -27,6 +27,8 @@ CASES = {
     "late_incidents": (incident_jobs.late_incidents, clean.LATE_INCIDENTS_SQL),
     "filter_crime_titles": (incident_jobs.filter_crime_titles, crime.FILTER_CRIME_TITLES_SQL),
     "tag_districts": (incident_jobs.tag_districts, crime.TAG_DISTRICTS_SQL),
+    "tag_districts_token": (incident_jobs.tag_districts_token, crime.TAG_DISTRICTS_TOKEN_SQL),
+    "crime_word_frequency": (incident_jobs.crime_word_frequency, crime.CRIME_WORD_FREQUENCY_SQL),
     "crime_articles_per_district": (incident_jobs.crime_articles_per_district,
                                     crime.CRIME_ARTICLES_PER_DISTRICT_SQL),
     "lemmatize_titles": (incident_jobs.lemmatize_titles, crime.LEMMATIZE_TITLES_SQL),

@@ -167,3 +167,32 @@ def test_tfidf_and_scaling_follow_their_formulas(spark, sf001):
     scaled = Counter((r.news_id, r.idx, round(r.scaled, 6)) for r in model_jobs.scale_features(spark, sf001).collect())
     want = Counter((n, b, round(c / std[b] if std[b] else 0.0, 6)) for n, b, c in counts)
     assert scaled == want
+
+
+def _strip_python(text, story):
+    """Python's Unicode \\w keeps letters, digits and '_'; \\s keeps white space."""
+    kept = re.sub(r"[^\w\s]", "", text)
+    return kept.replace("\n", "") if story else kept
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_listing_records_against_regex_reading(spark, data_root, scale):
+    import html as htmllib
+    from cronica.plans import article_jobs
+    tables = os.path.join(data_root, scale)
+    con = duckdb.connect()
+    pages = con.sql(f"SELECT page_id, kind, html FROM read_parquet('{tables}/listing_pages.parquet')").fetchall()
+    want = {}
+    for page_id, kind, markup in pages:
+        plain = lambda s: htmllib.unescape(re.sub(r"<[^>]+>", "", s))
+        if kind == "listing":
+            grid = re.search(r'<section class="grid"><div>(.*)</div></section>', markup, re.S)
+            cards = re.findall(r'<div class="card">(.*?)</div>', grid.group(1), re.S) if grid else []
+            for pos in range(5, 31):
+                text = plain(cards[pos - 1]) if len(cards) >= pos else ""
+                want[(page_id, pos)] = _strip_python(text, False)
+        else:
+            block = re.search(r'<div class="txt">(.*?)</div>', markup, re.S)
+            want[(page_id, 0)] = _strip_python(plain(block.group(1)) if block else "", True)
+    got = {(r.page_id, r.position): r.text for r in article_jobs.scrape_listing_records(spark, tables).collect()}
+    assert got == want

@@ -196,3 +196,30 @@ def test_listing_records_against_regex_reading(spark, data_root, scale):
             want[(page_id, 0)] = _strip_python(plain(block.group(1)) if block else "", True)
     got = {(r.page_id, r.position): r.text for r in article_jobs.scrape_listing_records(spark, tables).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_article_titles_and_dates_against_regex_reading(spark, data_root, scale):
+    import html as htmllib
+    from cronica.plans import article_jobs
+    tables = os.path.join(data_root, scale)
+    con = duckdb.connect()
+    pages = con.sql(f"SELECT page_id, html FROM read_parquet('{tables}/web_pages.parquet') "
+                    "WHERE status = 200 AND html IS NOT NULL").fetchall()
+    want = {}
+    for page_id, markup in pages:
+        head = re.search(r'<div class="f just-center">(.*?)</div>\s*(?:<div class="(?:story|f |just)|$)',
+                         markup, re.S)
+        title, date = "none", None
+        if head:
+            h1 = re.search(r'<h1 (?=[^>]*itemprop="name")(?=[^>]*class="[^"]*\bsht__title\b)[^>]*>(.*?)</h1>',
+                           head.group(1), re.S)
+            if h1:
+                title = htmllib.unescape(re.sub(r"<[^>]+>", "", h1.group(1)))
+            clock = re.search(r'<div class="[^"]*\bs-aut__time\b[^"]*">(.*?)</div>', head.group(1), re.S)
+            if clock:
+                stamp = re.search(r'<time [^>]*datetime="([^"]*)"', clock.group(1))
+                date = htmllib.unescape(stamp.group(1)) if stamp else None
+        want[page_id] = (title, date)
+    got = {r.page_id: (r.titulo, r.fecha_publicacion) for r in article_jobs.extract_articles(spark, tables).collect()}
+    assert got == want

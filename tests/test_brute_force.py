@@ -223,3 +223,25 @@ def test_article_titles_and_dates_against_regex_reading(spark, data_root, scale)
         want[page_id] = (title, date)
     got = {r.page_id: (r.titulo, r.fecha_publicacion) for r in article_jobs.extract_articles(spark, tables).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_article_bodies_against_regex_reading(spark, data_root, scale):
+    import html as htmllib
+    from cronica.plans import article_jobs
+    tables = os.path.join(data_root, scale)
+    con = duckdb.connect()
+    pages = con.sql(f"SELECT page_id, html FROM read_parquet('{tables}/web_pages.parquet') "
+                    "WHERE status = 200 AND html IS NOT NULL").fetchall()
+    want = {}
+    for page_id, markup in pages:
+        box = re.search(r'<div class="story-contents w-full">(.*?)</div>', markup, re.S)
+        parts = []
+        if box:
+            for m in re.finditer(r"<p( [^>]*)?>(.*?)(?=<p[ >]|</p>|$)", box.group(1), re.S):
+                if 'itemprop="description"' in (m.group(1) or ""):
+                    parts.append(htmllib.unescape(re.sub(r"<[^>]+>", "", m.group(2))))
+        want[page_id] = "".join(parts) if parts else "none"
+    got = {r.page_id: r.descripcion for r in article_jobs.extract_articles(spark, tables).collect()}
+    bad = [p for p in want if got[p] != want[p]]
+    assert not bad, (bad[:3], [(got[p][:120], want[p][:120]) for p in bad[:2]])

@@ -93,3 +93,24 @@ def test_far_slice_matches_near_slice(spark):
     near = sorted(tuple(r) for r in slice_rows(df, ["k"], 1200, 300).collect())
     far = sorted(tuple(r) for r in slice_rows(df, ["k"], 1200, 300, top_k_max=10).select("k", "id", "rn").collect())
     assert near == far and len(far) == 300 and far[0][2] == 1201
+
+
+def test_model_save_and_load_round_trip(spark, scratch):
+    from cronica.operators.classify import CrimeTypeModel, TextFeaturizer
+    # Made-up short reports, enough for a vocabulary.
+    rows = []
+    for i in range(120):
+        kind = ["ROBO", "HOMICIDIO", "ESTAFA"][i % 3]
+        word = {"ROBO": "roban celular", "HOMICIDIO": "matan vecino", "ESTAFA": "estafan banco"}[kind]
+        rows.append((f"Sujetos {word} en Lomas", f"Los sujetos {word} cerca del parque {i % 7}", kind))
+    df = spark.createDataFrame(rows, "titulo string, descripcion string, tipo_delito string")
+    for kind in ("word2vec", "both"):
+        model = CrimeTypeModel.train(df, TextFeaturizer(kind, ["los", "del", "en"]), "logistic")
+        path = f"{scratch}/{kind}"
+        model.save(path, spark)
+        loaded = CrimeTypeModel.load(path, spark, "logistic")
+        a = [r.tipo_delito_predicho for r in model.predict(df).collect()]
+        b = [r.tipo_delito_predicho for r in loaded.predict(df).collect()]
+        assert a == b and set(a) <= {"ROBO", "HOMICIDIO", "ESTAFA"}
+        unlabelled = df.drop("tipo_delito").limit(3)
+        assert loaded.predict(unlabelled).count() == 3

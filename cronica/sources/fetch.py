@@ -48,3 +48,13 @@ def fetch_urls(df: DataFrame, transport: Transport, url_col: str = "url", partit
     if partitions:
         urls = urls.repartition(partitions, "url")
     return urls.mapInPandas(lambda it: _fetch_batches(it, transport), FETCH_SCHEMA)
+
+
+def fetch_to_table(df: DataFrame, transport: Transport, path: str, url_col: str = "url",
+                   partitions: int | None = None) -> DataFrame:
+    """Fetches each distinct URL once and stores the responses at ``path`` (which must be new).
+
+    Returns a scan of the stored responses, so later steps never repeat a request.
+    """
+    fetch_urls(df, transport, url_col, partitions).write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -58,3 +58,17 @@ def test_catalog_load_refuses_existing(spark, scratch):
     with pytest.raises(Exception):
         load_text_table(spark, f"{scratch}/export", "loadtest.crimes", ["news_id", "titulo", "descripcion"])
     spark.sql("DROP DATABASE loadtest CASCADE")
+
+
+def test_fetch_urls_once_per_url_with_errors(spark, scratch):
+    from cronica.sources.fetch import fetch_to_table
+
+    def transport(url):
+        # Made-up responses for the test.
+        if "fail" in url:
+            raise ConnectionError("refused")
+        return 200, f"<p>{url}</p>".encode()
+
+    df = spark.createDataFrame([("u1",), ("u1",), ("fail",), (None,)], "url string")
+    out = {r.url: (r.status, r.body, r.error) for r in fetch_to_table(df, transport, f"{scratch}/f", partitions=2).collect()}
+    assert out == {"u1": (200, "<p>u1</p>", None), "fail": (None, None, "refused")}

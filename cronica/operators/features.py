@@ -128,6 +128,7 @@ class WordVectors:
                  seed: int = 123, partitions: int | None = None):
         self.params = dict(vectorSize=size, minCount=min_count, windowSize=window, maxIter=iterations, seed=seed)
         self.partitions = partitions
+        self.max_vocabulary = 5_000_000
         self.model = None
         self.counter = None
 
@@ -135,7 +136,12 @@ class WordVectors:
         """Trains on ``partitions`` tasks (default: the cluster's parallelism) in one pass."""
         parts = self.partitions or df.sparkSession.sparkContext.defaultParallelism
         self.model = Word2Vec(inputCol=col, outputCol="__w2v", numPartitions=parts, **self.params).fit(df)
-        vocab = [r[0] for r in self.model.getVectors().select("word").collect()]
+        # The vocabulary already lives on the driver inside the fitted model; its size is
+        # bounded by min_count and checked here before it is handed to the token counter.
+        words = self.model.getVectors().select("word")
+        if words.count() > self.max_vocabulary:
+            raise ValueError(f"vocabulary over {self.max_vocabulary} words; raise min_count")
+        vocab = [r[0] for r in words.collect()]
         self.counter = CountVectorizerModel.from_vocabulary(vocab, inputCol=col, outputCol="__known")
         return self
 

@@ -26,8 +26,10 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables"] and len(params) == 2:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names[:2] == ["spark", "tables"] and optional:
                 found[name] = fn
     return found
 
@@ -42,7 +44,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(jobs)))
+        for name in sorted(jobs):
+            summary = (inspect.getdoc(jobs[name]) or "").splitlines()
+            print(f"{name:32s} {summary[0] if summary else ''}")
         return
     if args.job not in jobs or not args.tables or not args.output:
         parser.error(f"give a job ({', '.join(sorted(jobs))}), a tables folder and an output path")

@@ -67,7 +67,7 @@ def union_feed_batches(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def follow_feed_chain(spark: SparkSession, tables: str) -> DataFrame:
-    """Pages visited from offset 0 along each page's next pointer until the chain breaks."""
+    """Pages visited from the smallest offset along each page's next pointer until the chain breaks."""
     nodes = feed.chain_nodes(_pages(spark, tables))
     return feed.follow_chain(nodes, checkpointed)
 

@@ -24,7 +24,7 @@ SELECT tipo_delito, count(*) AS cantidad FROM incidents GROUP BY tipo_delito
 COUNT_BY_TYPE_DISTRICT_SQL = """
 SELECT tipo_delito, distrito, count(*) AS cantidad
 FROM incidents GROUP BY tipo_delito, distrito
-ORDER BY tipo_delito ASC NULLS FIRST, cantidad DESC
+ORDER BY tipo_delito ASC NULLS FIRST, cantidad DESC, distrito ASC NULLS FIRST
 """
 
 COUNT_BY_YEAR_SQL = """
@@ -82,9 +82,13 @@ def count_by_type(incidents: DataFrame, col: str = "tipo_delito") -> DataFrame:
 
 
 def count_by_type_district(incidents: DataFrame) -> DataFrame:
-    """Rows per (type, district) as written, ordered for a stacked bar chart."""
+    """Rows per (type, district) as written, ordered for a stacked bar chart.
+
+    Type ascending, then count descending; equal counts fall back to the district name.
+    """
     counts = count_rows(incidents, ("tipo_delito", "distrito"))
-    return counts.orderBy(F.col("tipo_delito").asc_nulls_first(), F.col("cantidad").desc())
+    return counts.orderBy(F.col("tipo_delito").asc_nulls_first(), F.col("cantidad").desc(),
+                          F.col("distrito").asc_nulls_first())
 
 
 def count_by_year(incidents: DataFrame, col: str = "fecha_publicacion") -> DataFrame:

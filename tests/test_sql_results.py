@@ -62,3 +62,12 @@ def test_job_matches_sql(spark, data_root, name, scale):
     job, sql = CASES[name]
     tables = os.path.join(data_root, scale)
     assert_same_rows(job(spark, tables), sql, tables)
+
+
+def test_ordered_reports_keep_their_order(spark, sf001):
+    from oracle import duckdb_rows
+    for job, sql in [(incident_jobs.count_by_type_district, reports.COUNT_BY_TYPE_DISTRICT_SQL),
+                     (incident_jobs.count_by_year, reports.COUNT_BY_YEAR_SQL),
+                     (incident_jobs.top_crime_types, reports.TOP_CRIME_TYPES_SQL)]:
+        _, expected = duckdb_rows(sql, sf001)
+        assert [tuple(r) for r in job(spark, sf001).collect()] == expected

@@ -10,6 +10,7 @@ SCHEMA = "fetch_id long, feed_offset long, section string, fetched_at timestamp,
 
 
 def story(sid, path=None, headline=None, site="diario"):
+    """A made-up feed story for the test."""
     item = {"_id": sid, "headlines": {"basic": headline or f"t{sid}"}}
     item["websites"] = {site: {"website_url": path}} if path else {}
     return item

@@ -8,6 +8,7 @@ from cronica.operators import geo
 
 
 def ok(lat, lng, extra=0):
+    """A made-up geocoder answer for the test."""
     results = [{"geometry": {"location": {"lat": lat, "lng": lng}}}]
     results += [{"geometry": {"location": {"lat": 0.0, "lng": 0.0}}}] * extra
     return json.dumps({"status": "OK", "results": results})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from cronica.operators import crime
 from cronica.functions.text import strip_punctuation
 
+# A made-up slice of a crime lexicon and a made-up places list, for the test.
 LEXICON = [("robo", "robar"), ("roban", "robar"), ("Robo", "robar"), ("homicidio", "homicidio"),
            ("temor", "miedo inseguro"), ("cobro de cupos", "extorsionar"), ("fraudes", "fraude"),
            ("fraude", "defraudar"), ("extorsión", "extorsionar")]

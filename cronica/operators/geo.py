@@ -51,6 +51,12 @@ SELECT distrito, count(DISTINCT direccion_completa) AS n_addresses,
 FROM (""" + GEOCODED_SQL + """) GROUP BY distrito
 """
 
+GEOCODE_REQUESTS_SQL = """
+SELECT DISTINCT direccion || ', ' || distrito || ',Perú' AS address,
+       'address=' || replace(url_encode(direccion || ', ' || distrito || ',Perú'), '%2F', '/') AS request
+FROM incidents WHERE direccion IS NOT NULL AND distrito IS NOT NULL
+"""
+
 ADDRESS_HOTSPOTS_SQL = """
 SELECT direccion || ', ' || distrito || ',Perú' AS direccion_completa, count(DISTINCT news_id) AS cantidad
 FROM incidents WHERE direccion IS NOT NULL AND distrito IS NOT NULL AND direccion <> ''

@@ -125,3 +125,11 @@ def test_resume_ingest_survives_stops_and_repeats(spark, scratch):
     resume_ingest(spark, source, table, batch_size=3)
     assert sorted(tuple(r) for r in ingested_items(spark, table).collect()) == expected
     assert sorted(r.fetch_id for r in ingested_rejects(spark, table).collect()) == [4, 5, 7]
+
+
+def test_key_ranges_cover_every_row_once(spark):
+    from cronica.operators.sequence import key_ranges
+    df = spark.createDataFrame([(k,) for k in [5, 5, 5, 1, 9, 3, 3, 7, 100, -4]], "k long")
+    for n in (1, 2, 3, 7):
+        parts = [sorted(r.k for r in df.where(f).collect()) for f in key_ranges(df, "k", n)]
+        assert sorted(k for p in parts for k in p) == sorted(r.k for r in df.collect())

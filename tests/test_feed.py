@@ -3,6 +3,8 @@
 import json
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from cronica.operators import feed
 from cronica.plans.feed_jobs import ingest_batch, ingested_items, ingested_rejects, resume_ingest
 
@@ -133,3 +135,17 @@ def test_key_ranges_cover_every_row_once(spark):
     for n in (1, 2, 3, 7):
         parts = [sorted(r.k for r in df.where(f).collect()) for f in key_ranges(df, "k", n)]
         assert sorted(k for p in parts for k in p) == sorted(r.k for r in df.collect())
+
+
+def test_resume_ingest_ignores_a_batch_that_never_committed(spark, scratch):
+    from cronica.plans.feed_jobs import LEDGER_SCHEMA
+    source = sample(spark)
+    table = f"{scratch}/crashed"
+    # A run that died after writing its batch but before committing it leaves only staging files.
+    records = feed.union_batches(feed.feed_records(source),
+                                 source.select("fetch_id", "feed_offset").withColumn("kind", F.lit("done")))
+    empty = spark.createDataFrame([], LEDGER_SCHEMA)
+    records.select(*[F.col(c).cast(t) for c, t in empty.dtypes]).write.parquet(f"{table}/staging/dead")
+    resume_ingest(spark, source, table, batch_size=3)
+    whole, _ = feed.feed_items(source)
+    assert sorted(tuple(r) for r in ingested_items(spark, table).collect()) == sorted(tuple(r) for r in whole.collect())

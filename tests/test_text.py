@@ -130,3 +130,17 @@ def test_feed_requests_and_fields(spark):
                     "https://d.pe/feed?q=%7B%22s%22%7D&from=200"]
     df = spark.createDataFrame([((1, "t"),)], "result struct<id:int,titulo:string>")
     assert select_fields(df, {"result.titulo": "titulo"}).columns == ["titulo"]
+
+
+def test_token_tags_match_a_left_to_right_scan_on_random_texts(spark):
+    import random
+
+    from test_brute_force import scan_places
+    rng = random.Random(7)
+    pieces = PLACES + [p.upper() for p in PLACES] + ["Rio Seco", "tesoro", "de", "San Juan", "Lomasz", "x"]
+    seps = [" ", "  ", ", ", ".", "-", "\n", "¡", "", "1"]
+    texts = ["".join(rng.choice(pieces) + rng.choice(seps) for _ in range(rng.randint(0, 6))) for _ in range(400)]
+    df = bodies(spark, texts)
+    got = {r.news_id: r.ubicacion for r in crime.tag_districts_token(df, places(spark)).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == scan_places(text, PLACES), text

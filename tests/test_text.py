@@ -1,5 +1,7 @@
 """Crime-word filter, lemmas, district tags and punctuation stripping on hand-built rows."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from cronica.operators import crime
@@ -144,3 +146,29 @@ def test_token_tags_match_a_left_to_right_scan_on_random_texts(spark):
     got = {r.news_id: r.ubicacion for r in crime.tag_districts_token(df, places(spark)).collect()}
     for i, text in enumerate(texts):
         assert got[i] == scan_places(text, PLACES), text
+
+
+def python_date(text):
+    import datetime as dt
+    if text is None:
+        return None
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", text)
+    iso = re.match(r"([0-9]{4})-([0-9]{2})-([0-9]{2})", text)
+    parts = (m.group(3), m.group(2), m.group(1)) if m else (iso.groups() if iso else None)
+    if not parts:
+        return None
+    try:
+        return dt.date(int(parts[0]), int(parts[1]), int(parts[2]))
+    except ValueError:
+        return None
+
+
+def test_publication_dates_match_calendar_rules(spark):
+    from cronica.functions.dates import parse_publication_date
+    texts = [f"{d}/{m}/{y}" for d in ("0", "1", "01", "29", "30", "31", "32") for m in ("0", "2", "02", "12", "13")
+             for y in ("2019", "2020", "2024", "0999")]
+    texts += ["2021-12-19T15:23:20-05:00", "2024-02-30T00:00:00Z", "2024-02-29", "2023-13-01", "20240101",
+              "ayer", "", None, " 01/02/2020", "01/02/2020 ", "1/1/20", "2020/01/02", "01-02-2020"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_publication_date(F.col("t"))).collect()]
+    assert got == [python_date(t) for t in texts]

@@ -172,3 +172,17 @@ def test_publication_dates_match_calendar_rules(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_publication_date(F.col("t"))).collect()]
     assert got == [python_date(t) for t in texts]
+
+
+def test_clean_incidents_and_quarantine(spark):
+    from cronica.operators.clean import clean_incidents, quarantined
+    rows = [(1, " robo ", " LOMAS ", "05/08/2021"), (1, " robo ", " LOMAS ", "05/08/2021"),
+            (2, "Extorsión", "rio seco", "2021-12-19T15:23:20-05:00"), (3, "", "Atlantis", "ayer"),
+            (4, None, None, None), (5, "HURTO ", "peña blanca", "31/02/2020")]
+    df = spark.createDataFrame(rows, "news_id long, tipo_delito string, distrito string, fecha_publicacion string")
+    clean = clean_incidents(df, places(spark), keep=["distrito", "fecha_publicacion"])
+    got = {r.news_id: (r.tipo_delito_norm, r.distrito_norm, str(r.fecha) if r.fecha else None) for r in clean.collect()}
+    assert got == {1: ("ROBO", "Lomas", "2021-08-05"), 2: ("EXTORSION", "Río Seco", "2021-12-19"),
+                   3: (None, None, None), 4: (None, None, None), 5: ("HURTO", "Peña Blanca", None)}
+    reasons = {r.news_id: r.reason for r in quarantined(clean).collect()}
+    assert reasons == {3: "district and date", 4: "district and date", 5: "date"}

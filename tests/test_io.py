@@ -1,6 +1,7 @@
 """CSV exports read back exactly; text records are written in order; catalog loads refuse to overwrite."""
 
 import glob
+import os
 
 import pytest
 from hypothesis import given, settings
@@ -72,3 +73,19 @@ def test_fetch_urls_once_per_url_with_errors(spark, scratch):
     df = spark.createDataFrame([("u1",), ("u1",), ("fail",), (None,)], "url string")
     out = {r.url: (r.status, r.body, r.error) for r in fetch_to_table(df, transport, f"{scratch}/f", partitions=2).collect()}
     assert out == {"u1": (200, "<p>u1</p>", None), "fail": (None, None, "refused")}
+
+
+def test_command_line_runs_a_job(sf001, scratch):
+    import subprocess
+    import sys
+
+    import duckdb
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    listing = subprocess.run([sys.executable, "-m", "cronica", "--list"], cwd=root, capture_output=True, text=True,
+                             timeout=120)
+    assert "top_crime_types" in listing.stdout
+    out = f"{scratch}/top"
+    subprocess.run([sys.executable, "-m", "cronica", "top_crime_types", sf001, out, "--master", "local[2]"],
+                   cwd=root, check=True, capture_output=True, timeout=300)
+    rows = duckdb.sql(f"SELECT count(*) FROM read_parquet('{out}/*.parquet')").fetchall()
+    assert rows == [(5,)]

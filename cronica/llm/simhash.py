@@ -1,11 +1,12 @@
 """Near-duplicate texts by SimHash: one 64-bit fingerprint per text, linked at a few differing bits.
 
-Fingerprints are compared through an embedding.  Each is cut into 32 segments of two bits, and
-the number of set bits in each segment is a coordinate from 0 to 2.  Two fingerprints that
+Fingerprints are compared through an embedding.  Each is cut into segments of one, one and two bits
+in turn, and the number of set bits in each segment is a coordinate.  Two fingerprints that
 differ in d bits lie at most d apart in Manhattan distance, so only points that close need an
 exact check.  The coordinates are split into bands: with a total distance of at most 3 over
 two bands, one band differs by at most 1.  A band is a grid of unit cells; each point enters
 its own cell and the cells one step up, which brings every such pair together in one cell.
+Wider segments need fewer cells per point, but unrelated points then meet more often.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from cronica.session import ship_package
 SEED = 42
 # Shingles whose bits are counted at one time.
 CHUNK = 1 << 16
-# The low bit of every two-bit segment.
-SEGMENTS = 0x5555555555555555
+# In every four bits, two segments of one bit and the low bit of a segment of two.
+SINGLES, PAIRS = 0x3333333333333333, 0x4444444444444444
 
 
 def fingerprint(text: str | None, words: int) -> int:
@@ -75,21 +76,25 @@ def _near(items: list[dict], bits: int) -> list[tuple[int, int]]:
 def near_fingerprints(prints: DataFrame, bits: int = 3) -> DataFrame:
     """Links (a, b) that connect all fingerprints (column ``id``) with at most ``bits`` differing bits."""
     bands = bits // 2 + 1  # one band of a pair then differs by one step at most
-    width = 32 // bands
     high = F.shiftrightunsigned("id", 1)
-    counts = F.col("id").bitwiseXOR(high).bitwiseAND(F.lit(SEGMENTS)).bitwiseOR(  # two bits hold each coordinate
-        F.shiftleft(F.col("id").bitwiseAND(high).bitwiseAND(F.lit(SEGMENTS)), 1))
+    counts = (F.col("id").bitwiseAND(F.lit(SINGLES))
+              .bitwiseOR(F.col("id").bitwiseXOR(high).bitwiseAND(F.lit(PAIRS)))
+              .bitwiseOR(F.shiftleft(F.col("id").bitwiseAND(high).bitwiseAND(F.lit(PAIRS)), 1)))
 
     def in_band(band: int) -> Callable[[Column], Column]:
         return lambda cell: F.struct(F.lit(band).alias("band"), cell.alias("cell"))
 
-    cells = []
-    for band in range(bands):
-        low, size = 2 * width * band, 2 * (width if band < bands - 1 else 32 - width * band)
-        own = F.shiftrightunsigned("counts", low).bitwiseAND(F.lit((1 << size) - 1))
-        up = F.array(*(F.when(F.shiftrightunsigned("counts", low + i).bitwiseAND(F.lit(3)) < 2, own + F.lit(1 << i))
-                       for i in range(0, size, 2)))
-        cells.append(F.transform(F.array_compact(F.concat(F.array(own), up)), in_band(band)))
+    def step_up(own: Column, place: int) -> Column | None:
+        if place % 4 == 3:
+            return None
+        held = F.shiftright(own, place).bitwiseAND(F.lit(3 if place % 4 == 2 else 1))
+        return F.when(held < (2 if place % 4 == 2 else 1), own + F.lit(1 << place))
+
+    cells, edges = [], [4 * round(16 * i / bands) for i in range(bands + 1)]
+    for band, (low, end) in enumerate(zip(edges, edges[1:])):
+        own = F.shiftrightunsigned("counts", low).bitwiseAND(F.lit((1 << (end - low)) - 1 if end - low < 64 else -1))
+        up = [c for c in (step_up(own, place) for place in range(end - low)) if c is not None]
+        cells.append(F.transform(F.array_compact(F.array(own, *up)), in_band(band)))
     points = (prints.select("id").distinct().withColumn("counts", counts)
               .select(F.explode(F.concat(*cells)).alias("cell"), F.struct("id").alias("item")))
     return linked_within(points, "cell", lambda items: _near(items, bits))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -117,7 +117,7 @@ def _suspects(texts: DataFrame) -> DataFrame:
             found = np.flatnonzero(known.value.may_hold(keys).any(0) & (p.sizes > 0))
             first, last = p.first[found], p.last[found]
             low, high = (np.searchsorted(p.words.rows, p.rows[found] + i) for i in (0, 1))
-            short = hashes.astype(np.uint32).view(np.int32)
+            short = hashes.astype(np.uint16).view(np.int16)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(p.rows[found])), pa.array(content[found].view(np.int64)),
                 pa.array((first - low).astype(np.int32)), pa.array((last - low).astype(np.int32)),
@@ -128,7 +128,7 @@ def _suspects(texts: DataFrame) -> DataFrame:
 
     return texts.select("doc", "text").mapInArrow(located, texts.select("doc").schema.simpleString()[7:-1].replace(":", " ", 1) + (
         ", content bigint, first int, last int, keys array<bigint>, shingles array<bigint>,"
-        " before array<int>, after array<int>"))
+        " before array<smallint>, after array<smallint>"))
 
 
 def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
@@ -141,11 +141,11 @@ def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
 def _without(text: str, repeats: list[dict], least: int) -> tuple[str, int, list]:
     """The text without its repeated passages, the words removed and the keys of the texts that keep them."""
     words = words_of(pa.array([text]))
-    short, n = words.hashes.astype(np.uint32).view(np.int32), len(words.hashes)
+    short, n = words.hashes.astype(np.uint16).view(np.int16), len(words.hashes)
     runs: list[list] = []
     for r in sorted(repeats, key=lambda r: r["first"]):
-        a = r["first"] - _agreeing(short[:r["first"]][::-1], np.array(r["before"], np.int32)[::-1])
-        b = r["last"] + _agreeing(short[r["last"]:], np.array(r["after"], np.int32))
+        a = r["first"] - _agreeing(short[:r["first"]][::-1], np.array(r["before"] or (), np.int16)[::-1])
+        b = r["last"] + _agreeing(short[r["last"]:], np.array(r["after"] or (), np.int16))
         if runs and a <= runs[-1][1]:
             runs[-1][0], runs[-1][1] = min(a, runs[-1][0]), max(b, runs[-1][1])
             runs[-1][2].add(r["of"])
@@ -177,14 +177,23 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     items = (suspects.groupBy("content").agg(F.first("keys").alias("keys"), F.first("shingles").alias("shingles"))
              .select(F.explode("keys").alias("key"), F.struct(F.col("content").alias("id"), "shingles").alias("item")))
     roots = groups(linked_within(items, "key", _jaccard, 500))
-    placed = (suspects.drop("keys", "shingles").join(roots.withColumnRenamed("id", "content"), "content", "left")
-              .withColumn("root", F.coalesce("root", "content")).withColumn("place", F.struct("doc", "first")))
+    placed = (suspects.select("doc", "first", "last", "content")
+              .join(roots.withColumnRenamed("id", "content"), "content", "left")
+              .select(F.struct("doc", "first").alias("place"), "last", F.coalesce("root", "content").alias("root")))
     kept = (placed.groupBy("root").agg(F.min("place").alias("kept"), F.max("place").alias("other"))
             .where("kept.doc <> other.doc").select("root", "kept"))
-    members = placed.join(kept, "root")
-    source = members.where("place = kept").groupBy("root").agg(F.first("before").alias("before"), F.first("after").alias("after"))
-    repeats = (members.where("doc <> kept.doc").select("root", "doc", "first", "last", F.col("kept.doc.key").alias("of"))
-               .join(source, "root").groupBy("doc").agg(F.collect_set(F.struct("first", "last", "of", "before", "after")).alias("repeats")))
+    order = Window.partitionBy("doc").orderBy("first")
+    repeats = (placed.join(kept, "root").where("place.doc <> kept.doc")
+               .select("root", "place.*", "last", F.col("kept.doc.key").alias("of")).distinct()
+               .withColumn("ends", ~F.lag("last").over(order).eqNullSafe(F.col("first"))
+                           | ~F.lead("first").over(order).eqNullSafe(F.col("last"))))
+    # Only the ends of a passage are compared with what surrounds the copy that stays.
+    around = (suspects.select(F.struct("doc", "first").alias("kept"), "before", "after").join(kept, "kept")
+              .dropDuplicates(["root"]).select("root", "before", "after"))
+    whole = repeats.where(~F.col("ends")).select("doc", "first", "last", "of", F.lit(None).cast("array<smallint>").alias("before"),
+                                                 F.lit(None).cast("array<smallint>").alias("after"))
+    repeats = (repeats.where("ends").join(around, "root").select(whole.columns).union(whole)
+               .groupBy("doc").agg(F.collect_list(F.struct("first", "last", "of", "before", "after")).alias("repeats")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,49 +4,59 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from itertools import chain
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Words remembered by one worker before it starts afresh.
-REMEMBERED = 600_000
-# White space other than single blanks between words: such texts are encoded in one piece.
-UNEVEN = re.compile(r" \s|\s |^ | $")
+REMEMBERED = 1_000_000
+LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
+# Places inside a word where a token always ends: before and after a line break, and before punctuation.
+CUT = re.compile(rf"(?<=\S)(?=\n[{LETTER}])|(?<=\S\n)(?=[{LETTER}])|(?<=[{LETTER}])(?=[!-&(-/:-@\[-`{{-~])")
 
 
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
     Byte-level and word-level BPE never join characters across a blank, so words between single
-    blanks are encoded once and remembered.  The strings of special tokens count as plain text.
+    blanks are encoded once and remembered, as are their parts between line breaks and punctuation.
+    Texts with other white space next to a blank are encoded in one piece.  The strings of special
+    tokens count as plain text.
     """
 
     def __init__(self, tokenizer: bytes) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.words: dict[str, bytes | None] = {}   # after a blank; None: needs its surroundings
+        self.first: dict[str, bytes | None] = {}   # at the start of a text
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [struct.pack(f"<{len(x)}I", *x.ids) for x in found]
 
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = list(words.difference(known))
-        known.update(zip(new, self._whole([before + w for w in new])))
+    def _learn(self, known: dict[str, bytes | None], words: set[str], before: str) -> None:
+        cut = {w: CUT.split(before + w) if w and w == w.strip() else None for w in words.difference(known)}
+        new = list(set(chain.from_iterable(p for p in cut.values() if p)).difference(self.parts))
+        self.parts.update(zip(new, self._whole(new)))
+        known.update((w, b"".join(map(self.parts.__getitem__, p)) if p else None) for w, p in cut.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
-        parts = [None if UNEVEN.search(t) else t.split(" ") for t in texts]
-        even = [p for p in parts if p]
-        self._learn(self.first, {p[0] for p in even}, "")
-        self._learn(self.later, set(chain.from_iterable(p[1:] for p in even)), " ")
-        return [self.first[p[0]] + b"".join(map(self.later.__getitem__, p[1:])) if p else self._whole([t])[0]
-                for t, p in zip(texts, parts)]
+        for known in (self.parts, self.words, self.first):
+            if len(known) > REMEMBERED:
+                known.clear()
+        split = [t.split(" ") for t in texts]
+        heads = [words.pop(0) for words in split]
+        self._learn(self.first, set(heads), "")
+        self._learn(self.words, set(chain.from_iterable(split)), " ")
+        result = []
+        for text, head, words in zip(texts, heads, split):
+            found = [self.first[head], *map(self.words.__getitem__, words)]
+            result.append(self._whole([text])[0] if None in found else b"".join(found))
+        return result
 
 
 _ENCODERS: dict[int, Encoder] = {}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cronica.session import fresh_path, ship_package
@@ -25,6 +25,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def carried(columns: list[str]) -> Column:
+    """Columns as one struct that passes through Python; its fields are numbered, so no name can clash."""
+    return F.struct(F.lit(0).alias("none"), *(F.col(c).alias(f"c{i}") for i, c in enumerate(columns)))
+
+
+def unpacked(row: str, columns: list[str]) -> dict[str, Column]:
+    """The columns inside such a struct, by name."""
+    return {c: F.col(row)[f"c{i}"].alias(c) for i, c in enumerate(columns)}
+
+
 def linked_within(members: DataFrame, key: str, search: Callable[[list], list[tuple[int, int]]],
                   block: int = BLOCK) -> DataFrame:
     """Links (a, b) between items that share a key.

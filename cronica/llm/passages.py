@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from cronica.llm.links import groups, linked_within, spread, stored
+from cronica.llm.links import carried, groups, linked_within, spread, stored, unpacked
 from cronica.llm.words import HashFilter, mixed, runs_of, words_of
 from cronica.session import ship_package
 
@@ -206,9 +206,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     added = {"n_removed", "repeats_of"}
     others = [c for c in docs.columns if c != text and c not in added]
-    rows = docs.select(F.struct(F.lit(0).alias("row"), *others).alias("row"), F.col(text).alias("text"), doc.alias("id"))
+    rows = docs.select(carried(others).alias("row"), F.col(text).alias("text"), doc.alias("id"))
     schema = (rows.select("row", "text").schema.add("n_removed", LongType())
               .add("repeats_of", ArrayType(docs.schema[key].dataType)))
     result = rows.join(repeats, rows["id"] == repeats["doc"], "left").select("row", "text", "repeats").mapInArrow(cut, schema)
-    return result.select(*(F.col("text").alias(c) if c == text else F.col("row")[c].alias(c)
-                           for c in docs.columns if c not in added), *sorted(added))
+    values = unpacked("row", others) | {text: F.col("text").alias(text)}
+    return result.select(*(values[c] for c in docs.columns if c not in added), *sorted(added))

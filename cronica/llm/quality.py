@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from cronica.llm.links import carried, unpacked
 from cronica.session import ship_package
 
 # A text is accepted from this score on.
@@ -131,6 +132,6 @@ def scored(docs: DataFrame, model: QualityModel, text: str = "text", score: str
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(rows))], ["row", "score"])
 
     columns = [c for c in keep or docs.columns if c != score]
-    rows = docs.select(F.struct(F.lit(0).alias("row"), *columns).alias("row"), F.col(text).alias("text"))
+    rows = docs.select(carried(columns).alias("row"), F.col(text).alias("text"))
     return (rows.mapInArrow(rated, rows.select("row").schema.add("score", DoubleType()))
-            .select(*(F.col("row")[c].alias(c) for c in columns), F.col("score").alias(score)))
+            .select(*unpacked("row", columns).values(), F.col("score").alias(score)))

@@ -25,14 +25,14 @@ from cronica.llm.links import carried, groups, linked_within, spread, stored, un
 from cronica.llm.words import HashFilter, mixed, runs_of, words_of
 from cronica.session import ship_package
 
-REACH = 5
+REACH = 6
 SHINGLE = 5
 SIMILAR = 0.8
 RECALL = 0.99
 # Words a repeated passage needs to be removed.
 LEAST_WORDS = 40
 # Words kept on either side of a paragraph, to find where a passage ends.
-CONTEXT = 32
+CONTEXT = 20
 
 
 def tuned_bands(similar: float = SIMILAR, recall: float = RECALL) -> tuple[int, int]:
@@ -106,7 +106,7 @@ def _lists(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
 def _suspects(texts: DataFrame) -> DataFrame:
     """Paragraphs that share a key with another one: place, content, keys, shingles and surroundings."""
     shared = texts.select("text").mapInArrow(_keys, "key bigint").groupBy("key").count().where("count > 1")
-    known = texts.sparkSession.sparkContext.broadcast(HashFilter.of(shared, "key", 26))
+    known = texts.sparkSession.sparkContext.broadcast(HashFilter.of(shared, "key", 28))
 
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,12 +122,12 @@ def _suspects(texts: DataFrame) -> DataFrame:
                 batch.column(0).take(pa.array(p.rows[found])), pa.array(content[found].view(np.int64)),
                 pa.array((first - low).astype(np.int32)), pa.array((last - low).astype(np.int32)),
                 _lists(keys[:, found].T.ravel().view(np.int64), np.arange(len(found)) * BANDS, np.arange(1, len(found) + 1) * BANDS),
-                _lists(p.shingles.view(np.int64), first, last - SHINGLE + 1),
+                _lists(p.shingles.astype(np.uint32).view(np.int32), first, last - SHINGLE + 1),
                 _lists(short, np.maximum(first - CONTEXT, low), first), _lists(short, last, np.minimum(last + CONTEXT, high)),
             ], ["doc", "content", "first", "last", "keys", "shingles", "before", "after"])
 
     return texts.select("doc", "text").mapInArrow(located, texts.select("doc").schema.simpleString()[7:-1].replace(":", " ", 1) + (
-        ", content bigint, first int, last int, keys array<bigint>, shingles array<bigint>,"
+        ", content bigint, first int, last int, keys array<bigint>, shingles array<int>,"
         " before array<smallint>, after array<smallint>"))
 
 

@@ -13,8 +13,8 @@ from html.parser import HTMLParser
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
         "source", "track", "wbr"}
 RAW_TEXT = {"script", "style"}
-# Elements whose start closes an open paragraph: only a new paragraph.
-CLOSES_P = {"p"}
+# Elements whose start closes an open paragraph: a new one, or a container around paragraphs.
+CLOSES_P = {"p", "div", "section"}
 
 
 class Node:

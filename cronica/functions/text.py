@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 # Lower-case vowels with an acute accent or a diaeresis, and their plain forms.  The
 # letter ñ is a letter of its own in Spanish and is never folded.
-ACCENTED = "áéíóúü"
-PLAIN = "aeiouu"
+ACCENTED = "áéíóúýäëïöüÿ"
+PLAIN = "aeiouyaeiouy"
+# The same marks as characters of their own, after their letter.
+COMBINING = "\u0301\u0308"
 # Upper-case vowels with an acute accent, and their plain forms.
 ACCENTED_UPPER = "ÁÉÍÓÚ"
 PLAIN_UPPER = "AEIOU"
@@ -28,12 +30,21 @@ NOT_WORD_OR_SPACE = r"(?U)[^\p{L}\p{N}_\s\x{1c}-\x{1f}]"
 
 def fold(col: Column) -> Column:
     """Lower case with acute accents and diaeresis removed; ñ is kept."""
-    return F.translate(F.lower(col), ACCENTED, PLAIN)
+    return F.translate(F.lower(col), ACCENTED + COMBINING, PLAIN)
 
 
 def fold_text(value: str) -> str:
     """The same folding for a Python string (used for lookup lists on the driver)."""
-    return value.lower().translate(str.maketrans(ACCENTED, PLAIN))
+    return value.lower().translate(str.maketrans(ACCENTED, PLAIN, COMBINING))
+
+
+def json_object(col: Column, fields: str) -> Column:
+    """A text parsed as exactly one JSON object with the given fields; NULL if it is anything else.
+
+    Parsed inside brackets, text after the object makes the array invalid or longer than one.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), f"ARRAY<STRUCT<{fields}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def split_words(col: Column) -> Column:

@@ -20,23 +20,6 @@ from pyspark.sql import functions as F
 from cronica.operators import features as fx
 from cronica.session import checkpointed
 
-EVALUATE_SQL = """
-WITH c AS (SELECT label, prediction, count(*) AS n FROM predictions GROUP BY label, prediction),
-t AS (SELECT label AS cls, sum(n) AS support, sum(CASE WHEN label = prediction THEN n ELSE 0 END) AS tp
-      FROM c GROUP BY label),
-p AS (SELECT prediction AS cls, sum(n) AS predicted FROM c GROUP BY prediction),
-m AS (SELECT t.cls, t.support, t.tp, coalesce(p.predicted, 0) AS predicted,
-             CASE WHEN coalesce(p.predicted, 0) = 0 THEN 0.0 ELSE t.tp / p.predicted END AS prec,
-             t.tp / t.support AS rec
-      FROM t LEFT JOIN p ON t.cls = p.cls)
-SELECT sum(tp) / sum(support) AS accuracy,
-       sum(prec * support) / sum(support) AS weighted_precision,
-       sum(rec * support) / sum(support) AS weighted_recall,
-       sum(CASE WHEN prec + rec = 0 THEN 0.0 ELSE 2 * prec * rec / (prec + rec) END * support) / sum(support)
-           AS weighted_f1
-FROM m
-"""
-
 REPORT_COLUMNS = ["n_train", "n_test", "majority_accuracy", "accuracy", "weighted_precision",
                   "weighted_recall", "weighted_f1"]
 
@@ -142,15 +125,14 @@ class CrimeTypeModel:
 
     @classmethod
     def train(cls, train: DataFrame, featurizer: TextFeaturizer, algorithm: str = "logistic",
-              trees: int = 100, seed: int = 123) -> "CrimeTypeModel":
+              trees: int = 100, seed: int = 123, partitions: int = 32) -> "CrimeTypeModel":
+        """Fits all stages; ``partitions`` fixes how the rows are dealt out, whatever the cluster's size."""
         labelled = train.where(F.col("tipo_delito").isNotNull())
         featurizer.fit(labelled)
         indexer = fx.fit_label_indexer(labelled, "tipo_delito", "label", keep_unseen=False)
         rows = indexer.transform(featurizer.transform(labelled)).select("features", "label")
-        # Iterative training runs one pass per iteration: give every core a share of the rows.
-        parallelism = train.sparkSession.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() < parallelism:
-            rows = rows.repartition(parallelism)
+        # Training passes over the rows again and again: the features are computed once.
+        rows = checkpointed(rows.repartition(partitions))
         if algorithm == "logistic":
             estimator = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0,
                                            family="multinomial")

@@ -107,7 +107,7 @@ def clean_incidents(incidents: DataFrame, places: DataFrame, keep: list[str] | N
     """
     extra = keep or []
     cols = ["news_id", "tipo_delito", "distrito", "fecha_publicacion", *extra]
-    deduped = incidents.select(*cols).dropDuplicates(["news_id"])
+    deduped = incidents.select(*cols).distinct()
     return normalize_incidents(deduped, places).select(*CLEAN_COLUMNS, *extra)
 
 

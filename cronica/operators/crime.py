@@ -223,7 +223,8 @@ def tag_districts_token(df: DataFrame, places: DataFrame, col: str = "descripcio
     not also yield 'Lomas'.  One regular-expression pass per row does the scan.
     """
     names = _place_names(places)
-    spelling = F.create_map(*chain.from_iterable((F.lit(fold_text(n)), F.lit(n)) for n in names))
+    folded = {fold_text(n): n for n in reversed(names)}  # of names that fold alike, the first stands
+    spelling = F.create_map(*chain.from_iterable((F.lit(f), F.lit(n)) for f, n in folded.items()))
     text = fold(F.coalesce(F.col(col), F.lit("")))
     matches = F.regexp_extract_all(text, F.lit(place_pattern(names)), 1)
     tagged = F.transform(matches, lambda m: F.try_element_at(spelling, m))

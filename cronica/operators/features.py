@@ -128,7 +128,6 @@ class WordVectors:
                  seed: int = 123, partitions: int | None = None):
         self.params = dict(vectorSize=size, minCount=min_count, windowSize=window, maxIter=iterations, seed=seed)
         self.partitions = partitions
-        self.max_vocabulary = 5_000_000
         self.model = None
         self.counter = None
 
@@ -136,12 +135,8 @@ class WordVectors:
         """Trains on ``partitions`` tasks (default: the cluster's parallelism) in one pass."""
         parts = self.partitions or df.sparkSession.sparkContext.defaultParallelism
         self.model = Word2Vec(inputCol=col, outputCol="__w2v", numPartitions=parts, **self.params).fit(df)
-        # The vocabulary already lives on the driver inside the fitted model; its size is
-        # bounded by min_count and checked here before it is handed to the token counter.
-        words = self.model.getVectors().select("word")
-        if words.count() > self.max_vocabulary:
-            raise ValueError(f"vocabulary over {self.max_vocabulary} words; raise min_count")
-        vocab = [r[0] for r in words.collect()]
+        # The vocabulary already lives on the driver inside the fitted model.
+        vocab = [r[0] for r in self.model.getVectors().select("word").collect()]
         self.counter = CountVectorizerModel.from_vocabulary(vocab, inputCol=col, outputCol="__known")
         return self
 
@@ -151,7 +146,8 @@ class WordVectors:
         scored = counter.transform(model.transform(df))
         # The rescaling factor is its own column, so each model runs once per row rather
         # than once per vector element inside the lambda below.
-        known = F.aggregate(vector_to_array(F.col("__known")), F.lit(0.0), lambda a, x: a + x)
+        # Only the stored counts are added up, so a row costs as much as it has tokens.
+        known = F.aggregate(F.unwrap_udt("__known")["values"], F.lit(0.0), lambda a, x: a + x)
         scored = scored.select("*", vector_to_array(F.col("__w2v")).alias("__sum"),
                                F.when(known > 0, F.size(col) / known).otherwise(F.lit(0.0)).alias("__factor"))
         mean = F.zip_with(F.col("__sum"), F.array_repeat(F.col("__factor"), F.size("__sum")), lambda v, f: v * f)

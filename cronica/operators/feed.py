@@ -14,7 +14,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PAGE_SCHEMA = "content_elements ARRAY<STRING>, next STRING"
+from cronica.functions.text import json_object
+
+PAGE_SCHEMA = "content_elements: ARRAY<STRING>, next: STRING"
 
 COUNT_ITEMS_PER_FEED_PAGE_SQL = """
 SELECT fetch_id, feed_offset, cantidad FROM (
@@ -97,8 +99,8 @@ def story_schema(site: str) -> str:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Adds ``elements`` (the array of story JSON texts, NULL when unreadable) and ``next``."""
-    page = F.from_json(F.col("body"), PAGE_SCHEMA)
-    return (pages.withColumn("_page", page)
+    return (pages.withColumn("_page", json_object(F.col("body"), PAGE_SCHEMA))
+            .withColumn("is_object", F.col("_page").isNotNull())
             .withColumn("elements", F.col("_page.content_elements"))
             .withColumn("next", F.col("_page.next").try_cast("bigint"))
             .drop("_page"))
@@ -111,7 +113,7 @@ def readable() -> Column:
 
 def reject_reason() -> Column:
     """Why a page gives no items: not JSON, an error object, or no story array."""
-    return (F.when(F.json_object_keys(F.col("body")).isNull(), F.lit("not a json object"))
+    return (F.when(~F.col("is_object"), F.lit("not a json object"))
             .when(F.get_json_object(F.col("body"), "$.error").isNotNull(), F.lit("error object"))
             .otherwise(F.lit("no content_elements array")))
 

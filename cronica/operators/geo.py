@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cronica.functions.text import json_object
 from cronica.operators.reports import count_rows
 
 COUNTRY_SUFFIX = ",Perú"
@@ -95,7 +96,7 @@ def geocode_requests(addressed: DataFrame, template: str = "address={address}",
 
 def parse_geocodes(responses: DataFrame) -> DataFrame:
     """Coordinates of each answer: the first result when HTTP 200 and JSON status OK, else NULLs."""
-    parsed = F.from_json(F.col("body"), GEOCODE_SCHEMA)
+    parsed = json_object(F.col("body"), GEOCODE_SCHEMA)
     first = F.get(parsed["results"], 0)["geometry"]["location"]
     ok = (F.col("status") == 200) & (parsed["status"] == F.lit("OK")) & first.isNotNull()
     return responses.select("address", "requested_at", "request_id",
@@ -126,13 +127,13 @@ def incident_points(geocoded: DataFrame) -> DataFrame:
             .select("news_id", "lat", "lng"))
 
 
-def geocode_coverage(geocoded: DataFrame) -> DataFrame:
+def geocode_coverage(addressed: DataFrame, answers: DataFrame) -> DataFrame:
     """Per district as written: distinct addresses, those resolved, rows and resolved share.
 
-    Counted per (district, address) first, so no distinct aggregate is needed afterwards.
+    Rows are counted per (district, address) before the join, so a frequent address joins once.
     """
-    per_address = (geocoded.groupBy("distrito", "direccion_completa")
-                   .agg(F.count(F.lit(1)).alias("n"), F.max(F.col("lat").isNotNull().cast("int")).alias("ok")))
+    counted = addressed.groupBy("distrito", "direccion_completa").agg(F.count(F.lit(1)).alias("n"))
+    per_address = geocode(counted, answers).withColumn("ok", F.col("lat").isNotNull().cast("int"))
     return (per_address.groupBy("distrito")
             .agg(F.count(F.lit(1)).alias("n_addresses"),
                  F.sum("ok").cast("bigint").alias("n_resolved"),

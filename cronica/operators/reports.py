@@ -8,10 +8,12 @@ Each SQL constant states the same result over tables registered under their own
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cronica.session import checkpointed
+from cronica.operators.sequence import key_ranges
 
 COUNT_INCIDENTS_SQL = "SELECT count(*) AS cantidad FROM incidents"
 
@@ -108,37 +110,27 @@ def top_crime_types(incidents: DataFrame, k: int = 5, col: str = "tipo_delito")
     return counts.orderBy(F.col("cantidad").desc(), F.col(col).asc_nulls_last()).limit(k)
 
 
-def slice_rows(df: DataFrame, order_by: list[str], offset: int, limit: int,
-               top_k_max: int = 200_000) -> DataFrame:
+def slice_rows(df: DataFrame, order_by: list[str], offset: int, limit: int, pieces: int = 100) -> DataFrame:
     """Rows offset+1 .. offset+limit of a total order, numbered from 1 as ``rn``.
 
-    A near slice (offset + limit up to ``top_k_max``) keeps only its first offset+limit rows
-    per partition before one final merge.  A far slice sorts by range partitions instead,
-    counts the rows of each partition (one small job), and numbers rows from the partition
-    starts, so no task ever holds more than its own partition.
+    The first ordering column, which has no NULLs, is cut into ranges and their rows are counted.
+    Only the ranges that hold the slice are cut again, until little more than the slice is left
+    to sort; the range filters reach the scan.
     """
-    if offset + limit <= top_k_max:
-        window = Window.orderBy(*order_by)
-        sliced = df.orderBy(*order_by).limit(offset + limit)
-        numbered = sliced.withColumn("rn", F.row_number().over(window).cast("bigint"))
-        return numbered.where(F.col("rn") > offset)
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Stored once, so partition ids and row ids stay fixed for the count and the slice.
-    ranged = checkpointed(df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
-                          .withColumn("__p", F.spark_partition_id())
-                          .withColumn("__id", F.monotonically_increasing_id()))
-    sizes = dict(ranged.groupBy("__p").count().collect())
-    starts, total = {}, 0
-    for p in sorted(sizes):
-        starts[p] = total
-        total += sizes[p]
-    start_of = F.create_map(*[x for p, s in starts.items() for x in (F.lit(p), F.lit(s))])
-    within = F.col("__id") - F.shiftleft(F.col("__p").cast("bigint"), 33)
-    numbered = ranged.withColumn("rn", (F.element_at(start_of, F.col("__p")) + within + 1).cast("bigint"))
-    wanted = [p for p in starts if starts[p] < offset + limit and starts[p] + sizes[p] > offset]
-    return (numbered.where(F.col("__p").isin(wanted) & (F.col("rn") > offset) & (F.col("rn") <= offset + limit))
-            .drop("__p", "__id"))
+    before, rows = 0, df
+    while True:
+        ranges = key_ranges(rows, order_by[0], pieces)
+        sizes = rows.agg(*(F.count(F.when(r, 1)) for r in ranges)).first()
+        starts = [before + sum(sizes[:i]) for i in range(len(sizes))]
+        wanted = [i for i, start in enumerate(starts) if start < offset + limit and start + sizes[i] > offset]
+        if not wanted:
+            return df.limit(0).withColumn("rn", F.lit(0).cast("bigint"))
+        left = sum(sizes[i] for i in wanted)
+        rows, before = rows.where(reduce(lambda a, b: a | b, (ranges[i] for i in wanted))), starts[wanted[0]]
+        if left <= 2 * limit or left == sum(sizes):
+            break
+    numbered = rows.withColumn("rn", (F.row_number().over(Window.orderBy(*order_by)) + before).cast("bigint"))
+    return numbered.where((F.col("rn") > offset) & (F.col("rn") <= offset + limit))
 
 
 def slice_incidents(incidents: DataFrame, offset: int = 1000, limit: int = 1000) -> DataFrame:
@@ -159,7 +151,7 @@ def hash_bucket(key, salt: str, buckets: int = 100):
 def sample_incidents(incidents: DataFrame, salt: str = "muestra:", percent: int = 1) -> DataFrame:
     """A reproducible sample of distinct reports: about ``percent`` in 100 news ids."""
     picked = incidents.where(hash_bucket(F.col("news_id"), salt) < percent)
-    return picked.select("news_id", "titulo", "tipo_delito").dropDuplicates(["news_id"])
+    return picked.select("news_id", "titulo", "tipo_delito").distinct()
 
 
 def describe_columns(df: DataFrame) -> list[tuple[str, str, int]]:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cronica.session import checkpointed
+
 
 def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str], partitions: int | None = None,
                   prefix: str = "prev_") -> DataFrame:
@@ -22,7 +24,8 @@ def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str], pa
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    chunked = df.repartitionByRange(n, key, *order).withColumn("__chunk", F.spark_partition_id())
+    # Stored once: range borders are sampled, and both uses below must see the same chunks.
+    chunked = checkpointed(df.repartitionByRange(n, key, *order).withColumn("__chunk", F.spark_partition_id()))
     within = Window.partitionBy("__chunk", key).orderBy(*order)
     lagged = chunked.select("*", F.row_number().over(within).alias("__rn"),
                             *[F.lag(c).over(within).alias(prefix + c) for c in cols])

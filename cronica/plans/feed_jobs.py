@@ -22,6 +22,9 @@ from cronica.sources.tables import read_table
 SITE = "diario"
 BASE_URL = "https://www.diario-ejemplo.pe"
 
+# Batches of a resumable ingest, whatever the number of pages.
+BATCHES = 8
+
 LEDGER_SCHEMA = ("fetch_id BIGINT, feed_offset BIGINT, position INT, story_id STRING, "
                  "website_url STRING, headline STRING, kind STRING, reason STRING")
 
@@ -39,7 +42,8 @@ def ingest_feed_items(spark: SparkSession, tables: str) -> DataFrame:
     """Story items of every readable feed page, stored with a table of rejected pages."""
     out = fresh_path(spark, "feed_items")
     feed.feed_records(_pages(spark, tables), SITE).write.partitionBy("kind").parquet(out)
-    return spark.read.parquet(f"{out}/kind=item").select(*feed.ITEM_COLUMNS)
+    # With a declared schema, a feed without any item reads as an empty table.
+    return spark.read.schema(LEDGER_SCHEMA).parquet(out).where("kind = 'item'").select(*feed.ITEM_COLUMNS)
 
 
 def count_items_per_feed_page(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,4 +117,6 @@ def resume_ingest(spark: SparkSession, pages: DataFrame, table: str, batch_size:
 
 def resume_feed_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Feed-item ingest in restartable batches of fetch ids."""
-    return resume_ingest(spark, _pages(spark, tables), fresh_path(spark, "feed_ingest"), batch_size=8)
+    pages = _pages(spark, tables)
+    share = math.ceil(pages.count() / BATCHES)
+    return resume_ingest(spark, pages, fresh_path(spark, "feed_ingest"), batch_size=max(share, 1))

@@ -201,7 +201,7 @@ def geocode_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Per district as written: addresses, resolved addresses, rows and resolved share."""
     addressed = _addressed(spark, tables)
     answers = store_answers(spark, tables, addressed)
-    return geo.geocode_coverage(geo.geocode(addressed, answers))
+    return geo.geocode_coverage(addressed, answers)
 
 
 def incident_map_points(spark: SparkSession, tables: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cronica.operators import features as fx
 from cronica.operators.articles import extract_articles
 from cronica.operators.classify import CrimeTypeModel, TextFeaturizer, holdout_report
-from cronica.session import checkpointed, fresh_path
+from cronica.session import fresh_path
 from cronica.sources.tables import read_table
 
 
@@ -74,7 +74,7 @@ def scale_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _embeddings(spark: SparkSession, tables: str) -> DataFrame:
-    tokens = checkpointed(_tokens(spark, tables))
+    tokens = _tokens(spark, tables)
     body = fx.WordVectors(50).fit(tokens, "token_descripcion")
     title = fx.WordVectors(5).fit(tokens, "token_titulo")
     out = body.transform(tokens, "token_descripcion", "vec_descripcion")
@@ -116,7 +116,6 @@ def split_train_test(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_and_report(spark: SparkSession, tables: str, kind: str, algorithm: str) -> DataFrame:
     split = _labelled_split(spark, tables).select("news_id", "titulo", "descripcion", "tipo_delito", "part")
-    split = checkpointed(split)
     train = split.where(F.col("part") == "train")
     test = split.where(F.col("part") == "test")
     stops = _stop_words(spark, tables) if kind in ("tfidf", "both") else []
@@ -148,7 +147,7 @@ def train_forest_classifier(spark: SparkSession, tables: str) -> DataFrame:
 def score_articles(spark: SparkSession, tables: str) -> DataFrame:
     """Crime type predicted for every extracted article by a model trained on all labelled rows."""
     labelled = _incidents(spark, tables).where(F.col("tipo_delito").isNotNull())
-    labelled = checkpointed(labelled.select("titulo", "descripcion", "tipo_delito"))
+    labelled = labelled.select("titulo", "descripcion", "tipo_delito")
     model = CrimeTypeModel.train(labelled, TextFeaturizer("word2vec"), "logistic")
     model.save(fresh_path(spark, "model-scoring"), spark)
     out = fresh_path(spark, "scored_articles")

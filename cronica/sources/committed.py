@@ -1,9 +1,9 @@
-"""Append-only tables made of committed batch folders.
+"""Append-only tables made of committed batches.
 
-A batch is written to a staging folder and then renamed into ``committed/`` in one file
-system call, which is atomic on HDFS and local file systems.  Readers only ever list
-``committed/``, so a batch is either wholly visible or not at all: a job killed half-way
-leaves nothing behind that a reader could see, and running it again is safe.
+Every attempt to write a batch gets a new folder.  The batch becomes visible when a small marker
+file with the batch's name is created, which names that folder and must not exist yet.  Readers
+follow the markers only.  So a job killed half-way leaves nothing that a reader could see and
+nothing in the way of its next attempt, and of two commits under one name the second is refused.
 """
 
 from __future__ import annotations
@@ -19,49 +19,60 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def committed_dir(table: str) -> str:
-    return f"{table.rstrip('/')}/committed"
+def _marker(table: str, name: str = "") -> str:
+    return f"{table.rstrip('/')}/committed/{name}".rstrip("/")
 
 
-def has_batches(spark: SparkSession, table: str) -> bool:
-    fs, hpath = _fs(spark, committed_dir(table))
-    return bool(fs.exists(hpath)) and len(fs.listStatus(hpath)) > 0
+def batches(spark: SparkSession, table: str) -> dict[str, str]:
+    """Folder of every committed batch by name; a marker left empty by a crash does not count."""
+    fs, folder = _fs(spark, _marker(table))
+    if not fs.exists(folder):
+        return {}
+    read = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString
+    found = {}
+    for status in fs.listStatus(folder):
+        if status.getLen():
+            stream = fs.open(status.getPath())
+            found[status.getPath().getName()] = f"{table.rstrip('/')}/data/{read(stream, 'UTF-8')}"
+            stream.close()
+    return dict(sorted(found.items()))
 
 
 def commit_batch(spark: SparkSession, df: DataFrame, table: str, name: str | None = None) -> str:
-    """Writes ``df`` as one new batch of the table and makes it visible atomically."""
-    batch = name or uuid.uuid4().hex
-    staging = f"{table.rstrip('/')}/staging/{batch}"
-    final = f"{committed_dir(table)}/batch={batch}"
-    df.write.mode("error").parquet(staging)
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, final)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not commit batch {staging} to {final}")
-    return final
+    """Writes ``df`` as one new batch of the table, makes it visible and returns its folder."""
+    attempt = uuid.uuid4().hex
+    name = name or attempt
+    folder = f"{table.rstrip('/')}/data/{attempt}"
+    df.write.mode("error").parquet(folder)
+    fs, marker = _fs(spark, _marker(table, name))
+    if fs.exists(marker) and fs.getFileStatus(marker).getLen():
+        raise RuntimeError(f"batch {name} of {table} is already committed")
+    # Only the empty marker of a crashed commit may be replaced.
+    stream = fs.create(marker, bool(fs.exists(marker)))
+    stream.writeBytes(attempt)
+    stream.close()
+    return folder
+
+
+def read_batches(spark: SparkSession, table: str) -> DataFrame:
+    """All committed batches of a table that has some."""
+    return spark.read.parquet(*batches(spark, table).values())
 
 
 def read_committed(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All committed batches of the table (empty with ``schema`` when there are none)."""
-    if not has_batches(spark, table):
-        return spark.createDataFrame([], schema)
     empty = spark.createDataFrame([], schema)
-    return spark.read.schema(empty.schema).parquet(committed_dir(table)).select(*empty.columns)
+    folders = batches(spark, table).values()
+    return spark.read.schema(empty.schema).parquet(*folders) if folders else empty
 
 
 def latest_version(spark: SparkSession, table: str) -> int | None:
     """Number of the newest committed version of a versioned table, or None."""
-    fs, hpath = _fs(spark, committed_dir(table))
-    if not fs.exists(hpath):
-        return None
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    versions = [int(n.split("=", 1)[1]) for n in names if n.startswith("batch=") and n[6:].isdigit()]
-    return max(versions) if versions else None
+    return max((int(name) for name in batches(spark, table) if name.isdigit()), default=None)
 
 
 def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{committed_dir(table)}/batch={version:010d}")
+    return spark.read.parquet(batches(spark, table)[f"{version:010d}"])
 
 
 def commit_version(spark: SparkSession, df: DataFrame, table: str, version: int) -> str:
@@ -72,11 +83,9 @@ def commit_once(spark: SparkSession, df: DataFrame, table: str, name: str) -> bo
     """Commits ``df`` as batch ``name`` unless that batch is already committed.
 
     Used for replayable work such as a stream's micro-batch: a replay after a failure finds
-    the batch committed and writes nothing; a half-written attempt only ever left a staging
-    folder that readers never see.  Returns whether this call committed the batch.
+    the batch committed and writes nothing.  Returns whether this call committed the batch.
     """
-    fs, final = _fs(spark, f"{committed_dir(table)}/batch={name}")
-    if fs.exists(final):
+    if name in batches(spark, table):
         return False
     commit_batch(spark, df, table, name)
     return True

@@ -13,6 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NULL_MARKER = "\\N"
+# Texts that look like the marker are written with one more backslash.
+LIKE_MARKER = r"^(\\+N)$"
+
+
+def _texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """Every text column with a pattern replaced."""
+    return df.select(*(F.regexp_replace(F.col(f"`{c}`"), pattern, replacement).alias(c) if kind == "string"
+                       else F.col(f"`{c}`") for c, kind in df.dtypes))
 
 
 def csv_options(sep: str) -> dict:
@@ -26,7 +34,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", files: int | None = None
 
     By default the path must not exist yet; pass ``mode`` to append or replace on purpose.
     """
-    out = df.repartition(files) if files else df
+    out = _texts(df.repartition(files) if files else df, LIKE_MARKER, r"\\$1")
     (out.write.mode(mode)
      .options(**csv_options(sep), ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
               quoteAll="false", emptyValue='""')
@@ -35,11 +43,12 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", files: int | None = None
 
 def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ";", multiline: bool = True) -> DataFrame:
     """Reads a CSV with a header and a declared schema (no inference)."""
-    return (spark.read.schema(schema)
-            .options(**csv_options(sep), multiLine=str(multiline).lower(),
-                     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-                     emptyValue="", mode="FAILFAST")
-            .csv(path))
+    found = (spark.read.schema(schema)
+             .options(**csv_options(sep), multiLine=str(multiline).lower(),
+                      ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+                      emptyValue="", mode="FAILFAST")
+             .csv(path))
+    return _texts(found, r"^\\" + LIKE_MARKER[1:], "$1")
 
 
 def all_string_schema(columns: list[str]) -> str:

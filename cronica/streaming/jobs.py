@@ -18,7 +18,7 @@ from cronica.operators import articles as art
 from cronica.operators import feed
 from cronica.plans.article_jobs import current_articles, merge_articles
 from cronica.session import fresh_path
-from cronica.sources.committed import commit_once, committed_dir, latest_version, read_version
+from cronica.sources.committed import commit_once, latest_version, read_batches, read_version
 from cronica.sources.tables import read_table, table_path
 
 
@@ -79,7 +79,7 @@ def stream_feed_items(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_items(spark: SparkSession, out: str) -> DataFrame:
     """Items written by :func:`run_feed_items` (rejects sit beside them with kind 'reject')."""
-    records = spark.read.parquet(committed_dir(out))
+    records = read_batches(spark, out)
     return records.where(F.col("kind") == "item").select(*feed.ITEM_COLUMNS)
 
 
@@ -99,7 +99,7 @@ def stream_crime_articles(spark: SparkSession, tables: str) -> DataFrame:
     out = fresh_path(spark, "stream_crime_articles")
     run_crime_articles(spark, table_path(tables, "web_pages"), read_table(spark, tables, "crime_lexicon"),
                        read_table(spark, tables, "places"), f"{out}/articles", f"{out}/_checkpoint")
-    return spark.read.parquet(committed_dir(f"{out}/articles")).select(
+    return read_batches(spark, f"{out}/articles").select(
         "page_id", "titulo", "descripcion", "fecha_publicacion", "ubicacion")
 
 

@@ -124,3 +124,11 @@ def test_title_changes_with_one_hot_url_over_many_chunks(spark):
     paired = with_previous(df, "url", ["fetched_at", "page_id"], ["titulo"], partitions=7)
     assert paired.count() == len(rows)
     assert paired.where("NOT has_previous").count() == 2
+
+
+def test_an_unclosed_paragraph_before_the_body_does_not_swallow_it(spark):
+    from cronica.operators.articles import extract_articles
+    # Made-up page with a paragraph left open ahead of the body container.
+    html = '<p>Menu<div class="story-contents w-full"><p itemprop="description">Uno<p itemprop="description">Dos</div>'
+    page = spark.createDataFrame([(1, "u", 200, html)], "page_id long, url string, status int, html string")
+    assert "Uno" in extract_articles(page).first()["descripcion"] and "Dos" in extract_articles(page).first()["descripcion"]

@@ -91,7 +91,7 @@ def test_far_slice_matches_near_slice(spark):
     from cronica.operators.reports import slice_rows
     df = spark.range(0, 5000).selectExpr("(id * 7919) % 5000 AS k", "id").repartition(6)
     near = sorted(tuple(r) for r in slice_rows(df, ["k"], 1200, 300).collect())
-    far = sorted(tuple(r) for r in slice_rows(df, ["k"], 1200, 300, top_k_max=10).select("k", "id", "rn").collect())
+    far = sorted(tuple(r) for r in slice_rows(df, ["k"], 1200, 300, pieces=3).select("k", "id", "rn").collect())
     assert near == far and len(far) == 300 and far[0][2] == 1201
 
 

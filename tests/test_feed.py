@@ -1,8 +1,10 @@
 """Feed pages to items: odd bodies, URLs, repeats, the paging chain and resumable ingest."""
 
 import json
+import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from cronica.operators import feed
@@ -149,3 +151,33 @@ def test_resume_ingest_ignores_a_batch_that_never_committed(spark, scratch):
     resume_ingest(spark, source, table, batch_size=3)
     whole, _ = feed.feed_items(source)
     assert sorted(tuple(r) for r in ingested_items(spark, table).collect()) == sorted(tuple(r) for r in whole.collect())
+
+
+def test_half_written_attempts_never_block_the_next_commit(spark, scratch):
+    from cronica.sources import committed
+    table, rows = f"{scratch}/t", spark.range(3)
+    rows.write.parquet(f"{table}/data/dead")  # died before its marker
+    os.makedirs(f"{table}/committed")
+    open(f"{table}/committed/0000000000", "w").close()  # died while writing its marker
+    assert committed.latest_version(spark, table) is None
+    assert committed.commit_once(spark, rows, table, "0000000000")
+    assert not committed.commit_once(spark, rows, table, "0000000000")
+    assert committed.read_version(spark, table, 0).count() == 3
+    with pytest.raises(RuntimeError):
+        committed.commit_version(spark, spark.range(5), table, 0)
+    assert committed.read_committed(spark, table, "id long").count() == 3
+
+
+def test_only_whole_json_objects_are_readable(spark):
+    bodies = ['{"content_elements": [{"_id": "a"}]}', '{"content_elements": [{"_id": "a"}]} trailing',
+              "{'content_elements': [{'_id': 'a'}]}", '{"content_elements": []}, {}', '[{"content_elements": []}]', "", None]
+    pages = spark.createDataFrame(list(enumerate(bodies)), "fetch_id long, body string").withColumn("feed_offset", F.col("fetch_id"))
+    items, rejects = feed.feed_items(pages)
+    assert [r.fetch_id for r in items.collect()] == [0]
+    assert sorted(r.fetch_id for r in rejects.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_a_feed_without_items_gives_an_empty_table(spark, scratch):
+    from cronica.plans import feed_jobs
+    spark.createDataFrame([(1, 0, "no json")], "fetch_id long, feed_offset long, body string").write.parquet(f"{scratch}/feed_pages.parquet")
+    assert feed_jobs.ingest_feed_items(spark, scratch).count() == 0

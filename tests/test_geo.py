@@ -46,5 +46,5 @@ def test_geocode_keeps_every_row(spark):
     located = geo.geocode(geo.full_addresses(inc), answers)
     assert located.count() == 3
     assert geo.incident_points(located).count() == 2
-    cov = geo.geocode_coverage(located).first()
+    cov = geo.geocode_coverage(geo.full_addresses(inc), answers).first()
     assert (cov.n_addresses, cov.n_resolved, cov.n_rows, cov.resolved_share) == (2, 1, 3, 0.5)

@@ -89,3 +89,19 @@ def test_command_line_runs_a_job(sf001, scratch):
                    cwd=root, check=True, capture_output=True, timeout=300)
     rows = duckdb.sql(f"SELECT count(*) FROM read_parquet('{out}/*.parquet')").fetchall()
     assert rows == [(5,)]
+
+
+def test_texts_like_the_null_marker_survive_a_csv(spark, scratch):
+    from cronica.sources.csv_io import read_csv, write_csv
+    values = ["\\N", "\\\\N", "N", "\\n", None, "", "a\\N"]
+    write_csv(spark.createDataFrame(list(enumerate(values)), "i int, v string"), f"{scratch}/csv")
+    assert [r.v for r in read_csv(spark, f"{scratch}/csv", "i int, v string", ",").orderBy("i").collect()] == values
+
+
+def test_slices_near_and_far_match_a_plain_sort(spark):
+    from cronica.operators.reports import slice_rows
+    rows = spark.range(30000).selectExpr("(id * 7919) % 15000 as k", "id as v")
+    plain = sorted((r.k, r.v) for r in rows.collect())
+    for offset, limit in ((0, 10), (1000, 1000), (29990, 100), (40000, 5)):
+        got = sorted(slice_rows(rows, ["k", "v"], offset, limit).collect(), key=lambda r: r.rn)
+        assert [(r.rn, r.k, r.v) for r in got] == [(offset + i + 1, *x) for i, x in enumerate(plain[offset:offset + limit])]

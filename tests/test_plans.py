@@ -1,6 +1,9 @@
 """Plan shapes: filters and tags stay in the JVM without shuffles; scans prune columns."""
 
-from cronica.operators import crime
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from cronica.operators import crime, geo, sequence
 from cronica.sources.tables import read_table
 
 
@@ -48,11 +51,28 @@ def test_clean_incidents_shuffle_once(spark, sf001):
     assert "Python" not in text
 
 
-def test_title_changes_range_partition_hot_urls(spark):
+def test_title_changes_range_partition_hot_urls(spark, monkeypatch):
     from datetime import datetime
 
     from cronica.operators.articles import title_changes
     df = spark.createDataFrame([("u", 1, datetime(2024, 1, 1), "a")],
                                "url string, page_id long, fetched_at timestamp, titulo string")
-    text = plan(title_changes(df))
-    assert "rangepartitioning(url" in text
+    stored = []
+    monkeypatch.setattr(sequence, "checkpointed", lambda chunks: stored.append(plan(chunks)) or chunks)
+    title_changes(df)
+    assert "rangepartitioning(url" in stored[0]
+
+
+def test_coverage_counts_addresses_before_the_join(spark):
+    rows = spark.createDataFrame([("A", "x")], "distrito string, direccion_completa string")
+    answers = spark.createDataFrame([("x", 1.0, 2.0)], "address string, lat double, lng double")
+    text = plan(geo.geocode_coverage(rows, answers))
+    assert text.index("Join") < text.index("partial_count(1)", text.index("Join"))
+
+
+def test_previous_rows_match_a_plain_lag_on_a_hot_key(spark):
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 'hot', cast(id % 50000 as string)) as k", "id", "id * 2 as v", "uuid() as extra")
+    found = sequence.with_previous(rows, "k", ["id"], ["v"], partitions=40).withColumn(
+        "expected", F.lag("v").over(Window.partitionBy("k").orderBy("id")))
+    assert found.count() == 300_000
+    assert found.where("not (prev_v <=> expected) or has_previous <> (expected is not null)").count() == 0

@@ -186,3 +186,17 @@ def test_clean_incidents_and_quarantine(spark):
                    3: (None, None, None), 4: (None, None, None), 5: ("HURTO", "Peña Blanca", None)}
     reasons = {r.news_id: r.reason for r in quarantined(clean).collect()}
     assert reasons == {3: "district and date", 4: "district and date", 5: "date"}
+
+
+def test_every_acute_accent_and_diaeresis_is_folded(spark):
+    from cronica.functions import text
+    words = {"Röbo": "robo", "extorsión": "extorsion", "Ÿ Ý ä": "y y a", "pingüino": "pinguino", "AÑO": "año"}
+    rows = spark.createDataFrame([(w,) for w in words], "w string").select("w", text.fold(F.col("w")).alias("f")).collect()
+    assert {r.w: r.f for r in rows} == words and all(text.fold_text(w) == f for w, f in words.items())
+
+
+def test_places_that_fold_alike_are_one_place(spark):
+    from cronica.operators.crime import tag_districts_token
+    places = spark.createDataFrame([("Rímac",), ("Rimac",)], "name string")
+    rows = spark.createDataFrame([("en el RIMAC",)], "descripcion string")
+    assert tag_districts_token(rows, places).first()["ubicacion"] == ["Rimac"]

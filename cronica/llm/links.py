@@ -93,7 +93,7 @@ def groups(links: DataFrame) -> DataFrame:
     that round, and goes on with the links between the items pointed to.  Their number falls by a
     constant factor a round, whatever the shape of the groups, and each round is stored.
     """
-    edges, steps, turn = links.select("a", "b").where("a <> b"), [], 0
+    edges, steps, turn = stored(links.select("a", "b").where("a <> b"), "links"), [], 0
     while True:
         turn += 1
         both = edges.union(edges.select("b", "a"))

@@ -13,7 +13,9 @@ extended word by word as long as the text agrees with the copy that stays.
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from cronica.llm.links import carried, groups, linked_within, spread, stored, unpacked
+from cronica.llm.links import carried, groups, linked_within, stored, unpacked
 from cronica.llm.words import HashFilter, mixed, runs_of, words_of
 from cronica.session import ship_package
 
@@ -32,7 +34,7 @@ RECALL = 0.99
 # Words a repeated passage needs to be removed.
 LEAST_WORDS = 40
 # Words kept on either side of a paragraph, to find where a passage ends.
-CONTEXT = 20
+CONTEXT = 32
 
 
 def tuned_bands(similar: float = SIMILAR, recall: float = RECALL) -> tuple[int, int]:
@@ -87,13 +89,37 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _jaccard(items: list[dict]) -> list[tuple[int, int]]:
-    sets = [set(x["shingles"]) for x in items]
+    """Links that connect all items whose shingle sets are similar enough.
 
-    def near(i: int, rest: list[int]) -> list[int]:
-        own = sets[i]
-        return [j for j in rest if (both := len(own & sets[j])) and both >= SIMILAR * (len(own) + len(sets[j]) - both)]
-
-    return spread(len(items), near)
+    Similar sets share one of their few rarest shingles, so only items that do are compared; a
+    shingle that all of them have costs nothing.
+    """
+    sets = [frozenset(x["shingles"]) for x in items]
+    counts, sharing = Counter(chain.from_iterable(sets)), defaultdict(list)
+    rarest = [sorted(s, key=lambda x: (counts[x], x))[:len(s) - math.ceil(SIMILAR * len(s)) + 1] for s in sets]
+    for i, own in enumerate(rarest):
+        for x in own:
+            sharing[x].append(i)
+    links, unseen = [], set(range(len(sets)))
+    while unseen:
+        first = unseen.pop()
+        front = [first]
+        while front:
+            i = front.pop()
+            for x in rarest[i]:
+                rest = []
+                for j in sharing[x]:
+                    if j not in unseen:
+                        continue
+                    both = len(sets[i] & sets[j])
+                    if both >= SIMILAR * (len(sets[i]) + len(sets[j]) - both):
+                        links.append((first, j))
+                        unseen.remove(j)
+                        front.append(j)
+                    else:
+                        rest.append(j)
+                sharing[x] = rest
+    return links
 
 
 def _lists(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -176,7 +202,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     suspects = stored(_suspects(texts), "paragraphs")
     items = (suspects.groupBy("content").agg(F.first("keys").alias("keys"), F.first("shingles").alias("shingles"))
              .select(F.explode("keys").alias("key"), F.struct(F.col("content").alias("id"), "shingles").alias("item")))
-    roots = groups(linked_within(items, "key", _jaccard, 500))
+    roots = groups(linked_within(items, "key", _jaccard, 4000))
     placed = (suspects.select("doc", "first", "last", "content")
               .join(roots.withColumnRenamed("id", "content"), "content", "left")
               .select(F.struct("doc", "first").alias("place"), "last", F.coalesce("root", "content").alias("root")))

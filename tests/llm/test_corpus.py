@@ -103,6 +103,20 @@ def test_repeated_passages_go_and_clean_texts_stay(spark, docs, empty):
     assert 1 - (1 - passages.SIMILAR**rows)**bands >= passages.RECALL
 
 
+def test_similar_shingle_sets_are_connected():
+    rng = random.Random(4)
+    sets = [[rng.randrange(40) for _ in range(rng.randint(1, 12))] for _ in range(150)]
+    sets += [[x for x in s if rng.random() < 0.95] or s for s in sets for _ in range(3)]
+    sets = [set(s) | {99} for s in sets]
+    found = passages._jaccard([{"shingles": list(s)} for s in sets])
+    root = list(range(len(sets)))
+    for i, j in found:
+        root[j] = i
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            assert len(a & b) < passages.SIMILAR * len(a | b) or root[i] == root[j]
+
+
 def test_contamination_matches_a_plain_search(spark, docs, empty):
     item = prose(20, 40).split()
     items = [(1, " ".join(item)), (2, "just five words of text"), (3, None), (4, ""), (5, " ".join(item[:20])), (None, prose(21, 30))]

@@ -59,6 +59,14 @@ SELECT 'https://www.diario-ejemplo.pe' || website_url AS url, min(story_id) AS s
 FROM items WHERE website_url IS NOT NULL GROUP BY 1
 """
 
+PENDING_ARTICLE_URLS_SQL = "WITH feed_urls AS (" + COLLECT_ARTICLE_URLS_SQL + """),
+tried AS (SELECT url, count(*) AS n, count(*) FILTER (status = 200 AND html IS NOT NULL) AS fetched,
+                 arg_max({'status': status, 'error': error}, {'at': fetched_at, 'id': page_id}) AS last
+          FROM web_pages GROUP BY url)
+SELECT url, coalesce(n, 0) AS n_intentos, last.status AS ultimo_status, last.error AS ultimo_error
+FROM feed_urls LEFT JOIN tried USING (url) WHERE coalesce(fetched, 0) = 0
+"""
+
 FEED_STORY_REPEATS_SQL = "WITH" + _FEED_ITEMS_CTE + """
 SELECT story_id, count(DISTINCT fetch_id) AS n_pages, list_sort(list(DISTINCT feed_offset)) AS offsets
 FROM items WHERE story_id IS NOT NULL GROUP BY story_id HAVING count(DISTINCT fetch_id) >= 2
@@ -168,6 +176,17 @@ def article_urls(items: DataFrame, base_url: str) -> DataFrame:
             .agg(F.min("story_id").alias("story_id"), F.count(F.lit(1)).alias("n_items")))
 
 
+def pending_urls(urls: DataFrame, fetches: DataFrame) -> DataFrame:
+    """URLs without a successful fetch (status 200 and a body), their attempts and the latest outcome."""
+    success = (F.col("status") == 200) & F.col("html").isNotNull()
+    tried = fetches.groupBy("url").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.coalesce(success, F.lit(False))).alias("done"),
+        F.max_by(F.struct("status", "error"), F.struct("fetched_at", "page_id")).alias("last"))
+    return (urls.select("url").join(tried, "url", "left").where(~F.coalesce("done", F.lit(False)))
+            .select("url", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_intentos"),
+                    F.col("last.status").alias("ultimo_status"), F.col("last.error").alias("ultimo_error")))
+
+
 def story_repeats(items: DataFrame) -> DataFrame:
     """Stories found in two or more distinct fetched pages, with their distinct offsets."""
     pages = items.where(F.col("story_id").isNotNull()).select("story_id", "fetch_id", "feed_offset").distinct()

@@ -56,6 +56,11 @@ def collect_article_urls(spark: SparkSession, tables: str) -> DataFrame:
     return feed.article_urls(_items(spark, tables), BASE_URL)
 
 
+def pending_article_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Article URLs of the feed that were never fetched successfully, with their last attempt."""
+    return feed.pending_urls(collect_article_urls(spark, tables), read_table(spark, tables, "web_pages"))
+
+
 def feed_story_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """Stories that appear in more than one readable feed page."""
     return feed.story_repeats(_items(spark, tables))

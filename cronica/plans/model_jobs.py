@@ -144,13 +144,29 @@ def train_forest_classifier(spark: SparkSession, tables: str) -> DataFrame:
     return train_and_report(spark, tables, "word2vec", "forest")
 
 
-def score_articles(spark: SparkSession, tables: str) -> DataFrame:
-    """Crime type predicted for every extracted article by a model trained on all labelled rows."""
+def save_scoring_model(spark: SparkSession, tables: str) -> tuple[CrimeTypeModel, str]:
+    """The model trained on all labelled rows, and the folder it was saved to."""
     labelled = _incidents(spark, tables).where(F.col("tipo_delito").isNotNull())
     labelled = labelled.select("titulo", "descripcion", "tipo_delito")
     model = CrimeTypeModel.train(labelled, TextFeaturizer("word2vec"), "logistic")
-    model.save(fresh_path(spark, "model-scoring"), spark)
+    path = fresh_path(spark, "model-scoring")
+    model.save(path, spark)
+    return model, path
+
+
+def _predicted(spark: SparkSession, tables: str, model: CrimeTypeModel) -> DataFrame:
     out = fresh_path(spark, "scored_articles")
     articles = extract_articles(read_table(spark, tables, "web_pages"))
     articles.write.parquet(out)
     return model.predict(spark.read.parquet(out)).select("page_id", "tipo_delito_predicho")
+
+
+def score_articles(spark: SparkSession, tables: str) -> DataFrame:
+    """Crime type predicted for every extracted article by a model trained on all labelled rows."""
+    return _predicted(spark, tables, save_scoring_model(spark, tables)[0])
+
+
+def score_with_saved_model(spark: SparkSession, tables: str) -> DataFrame:
+    """The same predictions from the saved model: the scoring step loads it and fits nothing."""
+    _, path = save_scoring_model(spark, tables)
+    return _predicted(spark, tables, CrimeTypeModel.load(path, spark))

@@ -49,6 +49,7 @@ CASES = {
     "union_feed_batches": (feed_jobs.union_feed_batches, feed.UNION_FEED_BATCHES_SQL),
     "collect_article_urls": (feed_jobs.collect_article_urls, feed.COLLECT_ARTICLE_URLS_SQL),
     "feed_story_repeats": (feed_jobs.feed_story_repeats, feed.FEED_STORY_REPEATS_SQL),
+    "pending_article_urls": (feed_jobs.pending_article_urls, feed.PENDING_ARTICLE_URLS_SQL),
     "follow_feed_chain": (feed_jobs.follow_feed_chain, feed.FOLLOW_FEED_CHAIN_SQL),
     "tokenize_text": (model_jobs.tokenize_text, features.TOKENIZE_TEXT_SQL),
     "remove_stop_words": (model_jobs.remove_stop_words, features.REMOVE_STOP_WORDS_SQL),

@@ -21,7 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
+from pyspark.sql.types import ArrayType
 
 from cronica.llm.links import carried, groups, linked_within, stored, unpacked
 from cronica.llm.words import HashFilter, mixed, runs_of, words_of
@@ -35,6 +36,7 @@ RECALL = 0.99
 LEAST_WORDS = 40
 # Words kept on either side of a paragraph, to find where a passage ends.
 CONTEXT = 32
+PASSAGES = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
 
 def tuned_bands(similar: float = SIMILAR, recall: float = RECALL) -> tuple[int, int]:
@@ -122,11 +124,23 @@ def _jaccard(items: list[dict]) -> list[tuple[int, int]]:
     return links
 
 
+def _taken(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """values[start:end] of every range, one after another, and where each begins."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    return offsets, values[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)]
+
+
 def _lists(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """One Arrow list of values[start:end] per range."""
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
-    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[at]))
+    offsets, taken = _taken(values, starts, ends)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(taken))
+
+
+def _packed(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of values[start:end] per range; Parquet would store short integers in four bytes each."""
+    offsets, taken = _taken(values, starts, ends)
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(taken)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
 def _suspects(texts: DataFrame) -> DataFrame:
@@ -143,18 +157,18 @@ def _suspects(texts: DataFrame) -> DataFrame:
             found = np.flatnonzero(known.value.may_hold(keys).any(0) & (p.sizes > 0))
             first, last = p.first[found], p.last[found]
             low, high = (np.searchsorted(p.words.rows, p.rows[found] + i) for i in (0, 1))
-            short = hashes.astype(np.uint16).view(np.int16)
+            short = hashes.astype(np.uint16)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(p.rows[found])), pa.array(content[found].view(np.int64)),
                 pa.array((first - low).astype(np.int32)), pa.array((last - low).astype(np.int32)),
                 _lists(keys[:, found].T.ravel().view(np.int64), np.arange(len(found)) * BANDS, np.arange(1, len(found) + 1) * BANDS),
                 _lists(p.shingles.astype(np.uint32).view(np.int32), first, last - SHINGLE + 1),
-                _lists(short, np.maximum(first - CONTEXT, low), first), _lists(short, last, np.minimum(last + CONTEXT, high)),
+                _packed(short, np.maximum(first - CONTEXT, low), first), _packed(short, last, np.minimum(last + CONTEXT, high)),
             ], ["doc", "content", "first", "last", "keys", "shingles", "before", "after"])
 
     return texts.select("doc", "text").mapInArrow(located, texts.select("doc").schema.simpleString()[7:-1].replace(":", " ", 1) + (
         ", content bigint, first int, last int, keys array<bigint>, shingles array<int>,"
-        " before array<smallint>, after array<smallint>"))
+        " before binary, after binary"))
 
 
 def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
@@ -164,25 +178,31 @@ def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
     return int(differ[0]) if len(differ) else n
 
 
-def _without(text: str, repeats: list[dict], least: int) -> tuple[str, int, list]:
-    """The text without its repeated passages, the words removed and the keys of the texts that keep them."""
-    words = words_of(pa.array([text]))
-    short, n = words.hashes.astype(np.uint16).view(np.int16), len(words.hashes)
+def _passages(repeats: list[dict], least: int) -> tuple[list[dict], list]:
+    """Ranges of words that repeat for at least ``least`` words, and the keys of the texts that keep them."""
     runs: list[list] = []
     for r in sorted(repeats, key=lambda r: r["first"]):
-        a = r["first"] - _agreeing(short[:r["first"]][::-1], np.array(r["before"] or (), np.int16)[::-1])
-        b = r["last"] + _agreeing(short[r["last"]:], np.array(r["after"] or (), np.int16))
+        before, after, own_before, own_after = (
+            np.frombuffer(r[c] or b"", np.uint16) for c in ("before", "after", "own_before", "own_after"))
+        a = r["first"] - _agreeing(own_before[::-1], before[::-1])
+        b = r["last"] + _agreeing(own_after, after)
         if runs and a <= runs[-1][1]:
             runs[-1][0], runs[-1][1] = min(a, runs[-1][0]), max(b, runs[-1][1])
             runs[-1][2].add(r["of"])
         else:
             runs.append([a, b, {r["of"]}])
-    data, at, left, removed, of = text.encode("utf-8", "surrogatepass"), 0, [], 0, set()
-    for a, b, keepers in runs:
-        if b - a >= least:
-            left.append(data[at:words.starts[a]])
-            at, removed, of = words.starts[b] if b < n else len(data), removed + b - a, of | keepers
-    return b"".join([*left, data[at:]]).decode("utf-8", "surrogatepass"), removed, sorted(of, key=lambda k: (k is None, k))
+    long = [r for r in runs if r[1] - r[0] >= least]
+    return [{"first": a, "last": b} for a, b, _ in long], sorted(set().union(*(r[2] for r in long)), key=lambda k: (k is None, k))
+
+
+def _without(text: str, passages: list[dict]) -> str:
+    """The text without these ranges of words."""
+    words = words_of(pa.array([text]))
+    data, at, left = text.encode("utf-8", "surrogatepass"), 0, []
+    for p in passages:
+        left.append(data[at:words.starts[p["first"]]])
+        at = words.starts[p["last"]] if p["last"] < len(words.starts) else len(data)
+    return b"".join([*left, data[at:]]).decode("utf-8", "surrogatepass")
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", least: int = LEAST_WORDS) -> DataFrame:
@@ -214,27 +234,39 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
                .withColumn("ends", ~F.lag("last").over(order).eqNullSafe(F.col("first"))
                            | ~F.lead("first").over(order).eqNullSafe(F.col("last"))))
     # Only the ends of a passage are compared with what surrounds the copy that stays.
-    around = (suspects.select(F.struct("doc", "first").alias("kept"), "before", "after").join(kept, "kept")
-              .dropDuplicates(["root"]).select("root", "before", "after"))
-    whole = repeats.where(~F.col("ends")).select("doc", "first", "last", "of", F.lit(None).cast("array<smallint>").alias("before"),
-                                                 F.lit(None).cast("array<smallint>").alias("after"))
-    repeats = (repeats.where("ends").join(around, "root").select(whole.columns).union(whole)
-               .groupBy("doc").agg(F.collect_list(F.struct("first", "last", "of", "before", "after")).alias("repeats")))
+    context = suspects.select(F.struct("doc", "first").alias("place"), "before", "after")
+    around = context.join(kept.withColumnRenamed("kept", "place"), "place").dropDuplicates(["root"]).select("root", "before", "after")
+    own = context.select("place", F.col("before").alias("own_before"), F.col("after").alias("own_after"))
+    ends = repeats.where("ends").join(around, "root").withColumn("place", F.struct("doc", "first")).join(own, "place")
+    sides = ["before", "after", "own_before", "own_after"]
+    whole = repeats.where(~F.col("ends")).select("doc", "first", "last", "of", *(F.lit(None).cast("binary").alias(c) for c in sides))
+    found = (ends.select(whole.columns).union(whole)
+             .groupBy("doc").agg(F.collect_set(F.struct("first", "last", "of", *sides)).alias("repeats")))
+    kind = docs.schema[key].dataType
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranges, of = zip(*(_passages(r.as_py(), least) for r in batch.column(1))) if len(batch) else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(ranges, PASSAGES), pa.array(of, pa.list_(to_arrow_type(kind)))], ["doc", "passages", "repeats_of"])
+
+    # Stored, so that Spark knows its size and shuffles the texts only where it is large.
+    passages = stored(found.mapInArrow(joined, found.select("doc").schema
+                                       .add("passages", from_arrow_type(PASSAGES)).add("repeats_of", ArrayType(kind)))
+                      .where(F.size("passages") > 0), "passages")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = [_without(t.as_py(), r.as_py(), least) if r.is_valid else (t.as_py(), 0, [])
-                    for t, r in zip(batch.column(1), batch.column(2))]
-            new, removed, of = zip(*done) if done else ((), (), ())
-            keys = batch.schema.field(2).type.value_type.field("of").type
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(new, pa.string()), pa.array(removed, pa.int64()),
-                                              pa.array(of, pa.list_(keys))], ["row", "text", "n_removed", "repeats_of"])
+            new = [_without(t.as_py(), p.as_py()) if p.is_valid else t.as_py() for t, p in zip(batch.column(1), batch.column(2))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(new, pa.string()), *batch.columns[2:]],
+                                             ["row", "text", "passages", "repeats_of"])
 
     added = {"n_removed", "repeats_of"}
     others = [c for c in docs.columns if c != text and c not in added]
     rows = docs.select(carried(others).alias("row"), F.col(text).alias("text"), doc.alias("id"))
-    schema = (rows.select("row", "text").schema.add("n_removed", LongType())
-              .add("repeats_of", ArrayType(docs.schema[key].dataType)))
-    result = rows.join(repeats, rows["id"] == repeats["doc"], "left").select("row", "text", "repeats").mapInArrow(cut, schema)
+    result = (rows.join(passages, rows["id"] == passages["doc"], "left").select("row", "text", "passages", "repeats_of"))
+    result = result.mapInArrow(cut, result.schema)
+    removed = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["last"] - p["first"])
     values = unpacked("row", others) | {text: F.col("text").alias(text)}
-    return result.select(*(values[c] for c in docs.columns if c not in added), *sorted(added))
+    return result.select(*(values[c] for c in docs.columns if c not in added), F.coalesce(removed, F.lit(0).cast("long")).alias("n_removed"),
+                         F.coalesce("repeats_of", F.array().cast(ArrayType(kind))).alias("repeats_of"))

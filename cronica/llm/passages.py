@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from cronica.llm.links import carried, groups, linked_within, stored, unpacked
-from cronica.llm.words import HashFilter, mixed, runs_of, words_of
+from cronica.llm.words import HashFilter, bitmap, marked, mixed, runs_of, words_of
 from cronica.session import ship_package
 
 REACH = 6
@@ -36,6 +36,8 @@ RECALL = 0.99
 LEAST_WORDS = 40
 # Words kept on either side of a paragraph, to find where a passage ends.
 CONTEXT = 32
+# Bits of the bitmaps that keep rows which surely have no partner out of a join.
+MARK_BITS = 24
 PASSAGES = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
 
@@ -229,15 +231,20 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     kept = (placed.groupBy("root").agg(F.min("place").alias("kept"), F.max("place").alias("other"))
             .where("kept.doc <> other.doc").select("root", "kept"))
     order = Window.partitionBy("doc").orderBy("first")
-    repeats = (placed.join(kept, "root").where("place.doc <> kept.doc")
-               .select("root", "place.*", "last", F.col("kept.doc.key").alias("of")).distinct()
-               .withColumn("ends", ~F.lag("last").over(order).eqNullSafe(F.col("first"))
-                           | ~F.lead("first").over(order).eqNullSafe(F.col("last"))))
+    repeats = stored(placed.join(kept, "root").where("place.doc <> kept.doc")
+                     .select("root", "place.*", "last", "kept").distinct()
+                     .withColumn("ends", ~F.lag("last").over(order).eqNullSafe(F.col("first"))
+                                 | ~F.lead("first").over(order).eqNullSafe(F.col("last")))
+                     .withColumn("of", F.col("kept.doc.key")), "repeats")
     # Only the ends of a passage are compared with what surrounds the copy that stays.
-    context = suspects.select(F.struct("doc", "first").alias("place"), "before", "after")
-    around = context.join(kept.withColumnRenamed("kept", "place"), "place").dropDuplicates(["root"]).select("root", "before", "after")
+    ends = repeats.where("ends").withColumn("place", F.struct("doc", "first"))
+    copies = ends.select(F.col("kept").alias("place"), "root").distinct()
+    wanted = copies.select("place").union(ends.select("place")).select(F.xxhash64("place").alias("mark"))
+    context = suspects.select(F.struct("doc", "first").alias("place"), "before", "after").withColumn("mark", F.xxhash64("place"))
+    context = marked(context, "mark", bitmap(wanted, "mark", MARK_BITS), MARK_BITS).where("marked")
+    around = context.join(copies, "place").dropDuplicates(["root"]).select("root", "before", "after")
     own = context.select("place", F.col("before").alias("own_before"), F.col("after").alias("own_after"))
-    ends = repeats.where("ends").join(around, "root").withColumn("place", F.struct("doc", "first")).join(own, "place")
+    ends = ends.join(around, "root").join(own, "place")
     sides = ["before", "after", "own_before", "own_after"]
     whole = repeats.where(~F.col("ends")).select("doc", "first", "last", "of", *(F.lit(None).cast("binary").alias(c) for c in sides))
     found = (ends.select(whole.columns).union(whole)
@@ -250,7 +257,6 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(ranges, PASSAGES), pa.array(of, pa.list_(to_arrow_type(kind)))], ["doc", "passages", "repeats_of"])
 
-    # Stored, so that Spark knows its size and shuffles the texts only where it is large.
     passages = stored(found.mapInArrow(joined, found.select("doc").schema
                                        .add("passages", from_arrow_type(PASSAGES)).add("repeats_of", ArrayType(kind)))
                       .where(F.size("passages") > 0), "passages")
@@ -264,8 +270,13 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     added = {"n_removed", "repeats_of"}
     others = [c for c in docs.columns if c != text and c not in added]
     rows = docs.select(carried(others).alias("row"), F.col(text).alias("text"), doc.alias("id"))
-    result = (rows.join(passages, rows["id"] == passages["doc"], "left").select("row", "text", "passages", "repeats_of"))
-    result = result.mapInArrow(cut, result.schema)
+    # Texts that surely stay as they are take no part in the join.
+    known = bitmap(passages.select(F.xxhash64("doc").alias("mark")), "mark", MARK_BITS)
+    rows = marked(rows.withColumn("mark", F.xxhash64("id")), "mark", known, MARK_BITS)
+    found = (rows.where("marked").join(passages, F.col("id") == F.col("doc"), "left")
+             .select("row", "text", "passages", "repeats_of"))
+    result = found.mapInArrow(cut, found.schema).union(rows.where(~F.col("marked")).select(
+        "row", "text", *(F.lit(None).cast(found.schema[c].dataType).alias(c) for c in ("passages", "repeats_of"))))
     removed = F.aggregate("passages", F.lit(0).cast("long"), lambda n, p: n + p["last"] - p["first"])
     values = unpacked("row", others) | {text: F.col("text").alias(text)}
     return result.select(*(values[c] for c in docs.columns if c not in added), F.coalesce(removed, F.lit(0).cast("long")).alias("n_removed"),

@@ -99,6 +99,24 @@ def runs_of(hashes: np.ndarray, k: int) -> np.ndarray:
     return mixed(total)
 
 
+def bitmap(hashes: DataFrame, column: str, bits: int) -> DataFrame:
+    """(at, word): the 64-bit words that are not zero in a bitmap with one bit per value, by its lowest ``bits`` bits."""
+    slot = F.col(column).bitwiseAND(F.lit((1 << bits) - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
+    return hashes.groupBy(F.shiftright(slot, 6).cast("int").alias("at")).agg(F.bit_or(bit).alias("word"))
+
+
+def marked(rows: DataFrame, column: str, known: DataFrame, bits: int) -> DataFrame:
+    """``rows`` with a column ``marked``: false only if the bigint in ``column`` is certainly not in the bitmap.
+
+    The bitmap has at most 2**(bits - 6) words whatever the data, so it is always sent to every executor.
+    """
+    slot = F.col(column).bitwiseAND(F.lit((1 << bits) - 1))
+    hit = F.getbit("word", slot.bitwiseAND(F.lit(63)).cast("int")) == 1
+    return (rows.join(F.broadcast(known), F.shiftright(slot, 6).cast("int") == F.col("at"), "left")
+            .withColumn("marked", F.coalesce(hit, F.lit(False))).drop("at", "word"))
+
+
 class HashFilter:
     """A bitmap of fixed size that tells which hashes are certainly absent from a set.
 
@@ -112,13 +130,10 @@ class HashFilter:
     @classmethod
     def of(cls, hashes: DataFrame, column: str, bits: int = 24) -> HashFilter:
         """Filter of all values of a bigint column, combined on the executors into 2**bits bits."""
-        slot = F.col(column).bitwiseAND(F.lit((1 << bits) - 1))
-        parts = (hashes.groupBy(F.shiftright(slot, 6).cast("int").alias("at"))
-                 .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))).alias("word"))
-                 .toArrow())
-        bitmap = np.zeros(1 << (bits - 6), np.int64)
-        bitmap[parts["at"].to_numpy()] = parts["word"].to_numpy()
-        return cls(bitmap.view(np.uint64))
+        parts = bitmap(hashes, column, bits).toArrow()
+        words = np.zeros(1 << (bits - 6), np.int64)
+        words[parts["at"].to_numpy()] = parts["word"].to_numpy()
+        return cls(words.view(np.uint64))
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         slot = hashes & self.mask

@@ -36,6 +36,16 @@ WHERE titulo IS NOT NULL
   AND list_has_any(regexp_extract_all(translate(lower(titulo), 'áéíóúü', 'aeiouu'), '[\p{L}\p{N}]+'), ws)
 """
 
+CRIME_TITLES_WITH_FALLBACK_SQL = r"""
+WITH words AS (SELECT titulo, unnest(regexp_split_to_array(titulo, '\s+')) AS w
+               FROM (SELECT DISTINCT titulo FROM incidents WHERE titulo IS NOT NULL)),
+bare AS (SELECT titulo, w, regexp_replace(lower(w), '[^\p{L}\p{Nd}]+$', '') AS b FROM words),
+lemmas AS (SELECT titulo, coalesce(c.lemma, d.lemma, b) AS lemma
+           FROM bare LEFT JOIN crime_lexicon c ON c.form = w LEFT JOIN lemma_dictionary d ON d.form = b)
+SELECT news_id, titulo FROM incidents
+WHERE titulo IN (SELECT titulo FROM lemmas WHERE lemma IN (SELECT lemma FROM crime_lexicon))
+"""
+
 CRIME_WORD_FREQUENCY_SQL = """
 WITH words AS (SELECT row_number() OVER () AS r, unnest(regexp_split_to_array(titulo, '\\s+')) AS w
                FROM incidents WHERE titulo IS NOT NULL),
@@ -160,11 +170,20 @@ def lemmatize_with_fallback(df: DataFrame, lexicon: DataFrame, fallback: DataFra
 
 
 def filter_with_fallback(df: DataFrame, lexicon: DataFrame, fallback: DataFrame, col: str = "titulo") -> DataFrame:
-    """Crime-title filter on lemmas: a title is kept when a lemma of its words (lexicon first,
-    then the fallback table) is a lemma of the lexicon or a one-word lexicon form."""
-    triggers = crime_triggers(lexicon)
-    tagged = lemmatize_with_fallback(df, lexicon, fallback, col, "__lemmas")
-    return tagged.where(F.coalesce(F.arrays_overlap("__lemmas", _literal_array(triggers)), F.lit(False))).drop("__lemmas")
+    """Rows whose title has a word with a crime lemma, by the lexicon or else by a whole-language table.
+
+    A word that is no lexicon form is lower-cased and loses the punctuation at its end; its lemma is
+    the table's, or the word itself.  The table is searched once for the forms of crime lemmas, which
+    are few, so the rows need no join.  Rows with a NULL title go; repeated rows stay.
+    """
+    crimes = lexicon.select("lemma").where(F.col("lemma").isNotNull()).distinct()
+    of_crimes = fallback.join(crimes, "lemma", "left_semi").select("form")
+    unlisted = crimes.join(fallback, crimes["lemma"] == fallback["form"], "left_anti").select(F.col("lemma").alias("form"))
+    triggers = sorted({r[0] for r in small_values(of_crimes.union(unlisted), ["form"])})
+    forms = sorted({r[0] for r in small_values(lexicon, ["form"]) if r[0] is not None})
+    words = split_words(F.col(col))
+    bare = F.transform(words, lambda w: F.regexp_replace(F.lower(w), r"[^\p{L}\p{Nd}]+$", ""))
+    return df.where(F.arrays_overlap(words, _literal_array(forms)) | F.arrays_overlap(bare, _literal_array(triggers)))
 
 
 def crime_word_frequency(df: DataFrame, lexicon: DataFrame, col: str = "titulo") -> DataFrame:

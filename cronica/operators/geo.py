@@ -43,6 +43,16 @@ GEOCODED_SQL = GEOCODE_INCIDENTS_SQL.replace(
 INCIDENT_MAP_POINTS_SQL = ("SELECT news_id, lat, lng FROM (" + GEOCODE_INCIDENTS_SQL +
                            ") WHERE lat IS NOT NULL AND lng IS NOT NULL")
 
+INCIDENT_DENSITY_GRID_SQL = """
+WITH points AS (""" + INCIDENT_MAP_POINTS_SQL + """),
+types AS (SELECT DISTINCT news_id, nullif(translate(upper(trim(tipo_delito)), 'ÁÉÍÓÚ', 'AEIOU'), '') AS tipo_delito_norm
+          FROM incidents)
+SELECT CAST(floor(CAST(CAST(lat AS VARCHAR) AS DECIMAL(24, 15)) * 100) AS INTEGER) AS celda_lat,
+       CAST(floor(CAST(CAST(lng AS VARCHAR) AS DECIMAL(24, 15)) * 100) AS INTEGER) AS celda_lng,
+       tipo_delito_norm, count(DISTINCT news_id) AS cantidad
+FROM points JOIN types USING (news_id) GROUP BY ALL
+"""
+
 GEOCODE_COVERAGE_SQL = """
 SELECT distrito, count(DISTINCT direccion_completa) AS n_addresses,
        count(DISTINCT CASE WHEN lat IS NOT NULL THEN direccion_completa END) AS n_resolved,
@@ -127,6 +137,19 @@ def incident_points(geocoded: DataFrame) -> DataFrame:
             .select("news_id", "lat", "lng"))
 
 
+def density_grid(located: DataFrame, per_degree: int = 100) -> DataFrame:
+    """Distinct incidents per map cell and ``tipo_delito_norm``; a cell is one part in ``per_degree`` of a degree wide.
+
+    Cells follow the decimal digits of a coordinate, so a point on a cell's edge is never moved by
+    binary rounding.
+    """
+    def cell(c: str) -> Column:
+        return F.floor(F.col(c).cast("string").cast("decimal(24,15)") * F.lit(per_degree)).cast("int").alias(f"celda_{c}")
+    points = located.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    return (points.select(cell("lat"), cell("lng"), "tipo_delito_norm", "news_id").distinct()
+            .groupBy("celda_lat", "celda_lng", "tipo_delito_norm").agg(F.count(F.lit(1)).alias("cantidad")))
+
+
 def geocode_coverage(addressed: DataFrame, answers: DataFrame) -> DataFrame:
     """Per district as written: distinct addresses, those resolved, rows and resolved share.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cronica.functions.text import normalize_label
 from cronica.operators import clean as clean_ops
 from cronica.operators import crime, geo, reports
 from cronica.session import fresh_path
@@ -151,6 +152,12 @@ def geocode_requests(spark: SparkSession, tables: str) -> DataFrame:
     return geo.geocode_requests(_addressed(spark, tables), "address={address}")
 
 
+def crime_titles_with_fallback_lemmas(spark: SparkSession, tables: str) -> DataFrame:
+    """Crime-titled incidents, with words outside the crime lexicon read through a whole-language lemma table."""
+    lexicon, dictionary = (read_table(spark, tables, t) for t in ("crime_lexicon", "lemma_dictionary"))
+    return crime.filter_with_fallback(_incidents(spark, tables), lexicon, dictionary).select("news_id", "titulo")
+
+
 def tag_districts(spark: SparkSession, tables: str) -> DataFrame:
     """Every place name contained in each incident body, as a substring."""
     places = read_table(spark, tables, "places")
@@ -209,6 +216,14 @@ def incident_map_points(spark: SparkSession, tables: str) -> DataFrame:
     return geo.incident_points(geocode_incidents(spark, tables))
 
 
+def incident_density_grid(spark: SparkSession, tables: str) -> DataFrame:
+    """Located incidents per map cell of 0.01 degrees and crime type, for a map readable at any size."""
+    addressed = _addressed(spark, tables)
+    answers = store_answers(spark, tables, addressed)
+    typed = addressed.select("news_id", "direccion_completa", normalize_label(F.col("tipo_delito")).alias("tipo_delito_norm"))
+    return geo.density_grid(geo.geocode(typed.distinct(), answers))
+
+
 def address_hotspots(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 addresses with the most distinct incidents."""
     return geo.address_hotspots(_incidents(spark, tables), k=20)

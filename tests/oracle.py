@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 import duckdb
 
 TABLES = ["incidents", "feed_pages", "web_pages", "listing_pages", "geocode_responses",
-          "crime_lexicon", "places", "stop_words"]
+          "crime_lexicon", "lemma_dictionary", "places", "stop_words"]
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -48,3 +48,11 @@ def test_geocode_keeps_every_row(spark):
     assert geo.incident_points(located).count() == 2
     cov = geo.geocode_coverage(geo.full_addresses(inc), answers).first()
     assert (cov.n_addresses, cov.n_resolved, cov.n_rows, cov.resolved_share) == (2, 1, 3, 0.5)
+
+
+def test_density_cells_follow_decimal_digits(spark):
+    rows = [(1, -12.05, -77.0, "ROBO"), (1, -12.05, -77.0, "ROBO"), (2, -12.0501, -77.0, "ROBO"), (3, -12.05, -77.0, None),
+            (4, None, -77.0, "ROBO"), (5, 0.29, 0.57, "ROBO")]
+    located = spark.createDataFrame(rows, "news_id long, lat double, lng double, tipo_delito_norm string")
+    found = {tuple(r) for r in geo.density_grid(located).collect()}
+    assert found == {(-1205, -7700, "ROBO", 1), (-1206, -7700, "ROBO", 1), (-1205, -7700, None, 1), (29, 57, "ROBO", 1)}

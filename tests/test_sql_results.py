@@ -36,6 +36,9 @@ CASES = {
     "incident_map_points": (incident_jobs.incident_map_points, geo.INCIDENT_MAP_POINTS_SQL),
     "geocode_coverage": (incident_jobs.geocode_coverage, geo.GEOCODE_COVERAGE_SQL),
     "address_hotspots": (incident_jobs.address_hotspots, geo.ADDRESS_HOTSPOTS_SQL),
+    "incident_density_grid": (incident_jobs.incident_density_grid, geo.INCIDENT_DENSITY_GRID_SQL),
+    "crime_titles_with_fallback_lemmas": (incident_jobs.crime_titles_with_fallback_lemmas,
+                                          crime.CRIME_TITLES_WITH_FALLBACK_SQL),
     "geocode_requests": (incident_jobs.geocode_requests, geo.GEOCODE_REQUESTS_SQL),
     "count_items_per_feed_page": (feed_jobs.count_items_per_feed_page, feed.COUNT_ITEMS_PER_FEED_PAGE_SQL),
     "split_train_test": (model_jobs.split_train_test, features.SPLIT_TRAIN_TEST_SQL),

@@ -1,13 +1,12 @@
 """Repeated passages inside otherwise different texts, removed from all but one of them.
 
-A shared passage rarely starts or ends at a line break, so texts are cut into paragraphs by their
-words: a cut falls before every word whose hash (with the word before it) is the smallest among
-``REACH`` words on either side.  A passage is then cut alike wherever it stands.  Paragraphs that share a
-MinHash value of their five-word shingles meet in a join; the exact Jaccard similarity of each
-meeting decides; linked paragraphs form a cluster, of which the first occurrence stays.
-
-Neighbouring repeats in a text are one passage.  Its ends lie inside the next paragraphs, so it is
-extended word by word as long as the text agrees with the copy that stays.
+A passage may start and end anywhere, so every run of ``LEAST_WORDS`` words (a window) counts: a
+text loses each window that an earlier text has, and neighbouring windows are one passage.  This
+holds for any content, also for one phrase repeated over and over.
+
+Most windows occur once and need not be compared.  Each window names the smallest hash among the shorter
+runs of words inside it.  Equal windows name the same one and neighbours mostly share it, so
+only the few named hashes are counted, and only windows whose hash occurs again are looked up.
 """
 
 from __future__ import annotations
@@ -19,24 +18,20 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
-from cronica.llm.links import carried, groups, linked_within, stored, unpacked
-from cronica.llm.words import HashFilter, bitmap, marked, mixed, runs_of, words_of
+from cronica.llm.links import carried, stored, unpacked
+from cronica.llm.words import HashFilter, Words, bitmap, marked, mixed, runs_of, words_of
 from cronica.session import ship_package
 
-REACH = 6
-SHINGLE = 5
 SIMILAR = 0.8
 RECALL = 0.99
 # Words a repeated passage needs to be removed.
 LEAST_WORDS = 40
-# Words kept on either side of a paragraph, to find where a passage ends.
-CONTEXT = 32
-# Bits of the bitmaps that keep rows which surely have no partner out of a join.
+# Bits of the bitmap that keeps rows which surely have no partner out of a join.
 MARK_BITS = 24
 PASSAGES = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
@@ -51,45 +46,27 @@ def tuned_bands(similar: float = SIMILAR, recall: float = RECALL) -> tuple[int,
 BANDS, ROWS = tuned_bands()
 
 
-class Paragraphs:
-    """The paragraphs of a column of texts, each a range of words."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        self.words = w = words_of(texts)
-        n = len(w.hashes)
-        pairs = mixed(w.hashes + np.concatenate([w.hashes[:1], w.hashes[:-1]]) * np.uint64(3))
-        around = np.concatenate([np.full(REACH, 2**64 - 1, np.uint64), pairs, np.full(REACH, 2**64 - 1, np.uint64)])
-        cut = np.ones(n, bool)
-        for i in range(1, REACH + 1):  # of equal hashes, the first is the smallest
-            cut &= (pairs < around[REACH - i:REACH - i + n]) & (pairs <= around[REACH + i:REACH + i + n])
-        cut |= w.rows != np.concatenate([[-1], w.rows[:-1]])
-        self.first = np.flatnonzero(cut)
-        self.last = np.concatenate([self.first[1:], [n]])[:len(self.first)]
-        self.rows = w.rows[self.first]
-        # Shingles start inside the paragraph and end inside it; a shorter paragraph has none.
-        self.shingles = runs_of(w.hashes, SHINGLE)
-        self.sizes = np.maximum(self.last - self.first - SHINGLE + 1, 0)
-
-    def keys(self) -> np.ndarray:
-        """One key per paragraph and band; meaningless for paragraphs without shingles."""
-        inside = np.repeat(self.sizes > 0, self.last - self.first)
-        inside &= np.arange(len(inside)) < np.repeat(self.last - SHINGLE + 1, self.last - self.first)
-        keys = np.zeros((BANDS, len(self.first)), np.uint64)
-        if len(self.first):
-            for band in range(BANDS):
-                for row in range(ROWS):
-                    seed = np.uint64((band * ROWS + row + 1) * 0x9E3779B97F4A7C15 % 2**64)
-                    values = np.full(len(inside), 2**64 - 1, np.uint64)
-                    values[:len(self.shingles)] = mixed(self.shingles ^ seed)
-                    values[~inside] = 2**64 - 1
-                    keys[band] = mixed(keys[band] + np.minimum.reduceat(values, self.first) + np.uint64(band))
-        return keys
-
-
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = Paragraphs(batch.column(0))
-        yield pa.RecordBatch.from_arrays([pa.array(parts.keys()[:, parts.sizes > 0].ravel().view(np.int64))], ["key"])
+class Windows:
+    """Every run of ``least`` words that lies inside one text: its first word, its content and the hash it names."""
+
+    def __init__(self, words: Words, least: int) -> None:
+        part = (least + 1) // 2
+        parts = runs_of(words.hashes, part)
+        n = max(len(words.hashes) - least + 1, 0)
+        named, width = parts, 1
+        while width < least - part + 1:
+            step = min(width, least - part + 1 - width)
+            named, width = np.minimum(named[:-step], named[step:]), width + step
+        self.first = np.flatnonzero(words.rows[:n] == words.rows[len(words.rows) - n:])
+        self.rows = words.rows[self.first]
+        self.content = mixed(parts[self.first] * np.uint64(3) + parts[self.first + least - part])
+        self.named = named[self.first]
+
+    def names(self) -> np.ndarray:
+        """The named hashes, once for neighbouring windows of a text that name the same."""
+        new = np.ones(len(self.named), bool)
+        new[1:] = (self.named[1:] != self.named[:-1]) | (self.rows[1:] != self.rows[:-1])
+        return self.named[new]
 
 
 def _jaccard(items: list[dict]) -> list[tuple[int, int]]:
@@ -126,75 +103,56 @@ def _jaccard(items: list[dict]) -> list[tuple[int, int]]:
     return links
 
 
-def _taken(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """values[start:end] of every range, one after another, and where each begins."""
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
-    return offsets, values[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)]
-
-
 def _lists(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """One Arrow list of values[start:end] per range."""
-    offsets, taken = _taken(values, starts, ends)
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    taken = values[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)]
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(taken))
 
 
-def _packed(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The bytes of values[start:end] per range; Parquet would store short integers in four bytes each."""
-    offsets, taken = _taken(values, starts, ends)
-    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(taken)]
-    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-
+def _suspects(texts: DataFrame, least: int) -> DataFrame:
+    """What may have a partner in another text: runs of neighbouring windows."""
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = words_of(batch.column(0))
+            keys = Windows(words, least).names()
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
 
-def _suspects(texts: DataFrame) -> DataFrame:
-    """Paragraphs that share a key with another one: place, content, keys, shingles and surroundings."""
-    shared = texts.select("text").mapInArrow(_keys, "key bigint").groupBy("key").count().where("count > 1")
+    shared = texts.select("text").mapInArrow(named, "key bigint").groupBy("key").count().where("count > 1")
     known = texts.sparkSession.sparkContext.broadcast(HashFilter.of(shared, "key", 28))
 
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            p = Paragraphs(batch.column(1))
-            keys, hashes = p.keys(), p.words.hashes
-            places = np.arange(len(hashes)) - np.repeat(p.first, p.last - p.first)
-            content = np.add.reduceat(mixed(hashes + places.astype(np.uint64) * np.uint64(5)), p.first) if len(p.first) else p.first
-            found = np.flatnonzero(known.value.may_hold(keys).any(0) & (p.sizes > 0))
-            first, last = p.first[found], p.last[found]
-            low, high = (np.searchsorted(p.words.rows, p.rows[found] + i) for i in (0, 1))
-            short = hashes.astype(np.uint16)
+            words = words_of(batch.column(1))
+            windows = Windows(words, least)
+            found = np.flatnonzero(known.value.may_hold(windows.named))
+            first, rows = windows.first[found], windows.rows[found]
+            new = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1] + 1) | (rows[1:] != rows[:-1])])[:len(found)])
+            ends = np.append(new[1:], len(found))[:len(new)]
+            low = np.searchsorted(words.rows, rows[new])
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(p.rows[found])), pa.array(content[found].view(np.int64)),
-                pa.array((first - low).astype(np.int32)), pa.array((last - low).astype(np.int32)),
-                _lists(keys[:, found].T.ravel().view(np.int64), np.arange(len(found)) * BANDS, np.arange(1, len(found) + 1) * BANDS),
-                _lists(p.shingles.astype(np.uint32).view(np.int32), first, last - SHINGLE + 1),
-                _packed(short, np.maximum(first - CONTEXT, low), first), _packed(short, last, np.minimum(last + CONTEXT, high)),
-            ], ["doc", "content", "first", "last", "keys", "shingles", "before", "after"])
-
-    return texts.select("doc", "text").mapInArrow(located, texts.select("doc").schema.simpleString()[7:-1].replace(":", " ", 1) + (
-        ", content bigint, first int, last int, keys array<bigint>, shingles array<int>,"
-        " before binary, after binary"))
-
-
-def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
-    """How many leading values of a and b are equal."""
-    n = min(len(a), len(b))
-    differ = np.flatnonzero(a[:n] != b[:n])
-    return int(differ[0]) if len(differ) else n
-
-
-def _passages(repeats: list[dict], least: int) -> tuple[list[dict], list]:
-    """Ranges of words that repeat for at least ``least`` words, and the keys of the texts that keep them."""
-    runs: list[list] = []
-    for r in sorted(repeats, key=lambda r: r["first"]):
-        before, after, own_before, own_after = (
-            np.frombuffer(r[c] or b"", np.uint16) for c in ("before", "after", "own_before", "own_after"))
-        a = r["first"] - _agreeing(own_before[::-1], before[::-1])
-        b = r["last"] + _agreeing(own_after, after)
-        if runs and a <= runs[-1][1]:
-            runs[-1][0], runs[-1][1] = min(a, runs[-1][0]), max(b, runs[-1][1])
-            runs[-1][2].add(r["of"])
-        else:
-            runs.append([a, b, {r["of"]}])
-    long = [r for r in runs if r[1] - r[0] >= least]
-    return [{"first": a, "last": b} for a, b, _ in long], sorted(set().union(*(r[2] for r in long)), key=lambda k: (k is None, k))
+                batch.column(0).take(pa.array(rows[new])), pa.array((first[new] - low).astype(np.int32)),
+                _lists(windows.content[found].view(np.int64), new, ends)], ["doc", "first", "windows"])
+
+    return texts.select("doc", "text").mapInArrow(
+        located, texts.select("doc").schema.add("first", IntegerType()).add("windows", ArrayType(LongType())))
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges that overlap or touch as one passage."""
+    for batch in batches:
+        lists = batch.column(1)
+        ranges, sizes = lists.flatten(), np.diff(lists.offsets.to_numpy())
+        base = np.repeat(np.arange(len(sizes)) << 32, sizes)
+        first, last = (base + ranges.field(c).to_numpy() for c in ("first", "last"))
+        order = np.argsort(first)
+        first, reach = first[order], np.maximum.accumulate(last[order])
+        new = np.flatnonzero(np.concatenate([[True], first[1:] > reach[:-1]])[:len(first)])
+        ends = np.append(new[1:], len(first))[:len(new)] - 1
+        offsets = np.searchsorted(first[new] >> 32, np.arange(len(sizes) + 1))
+        places = [pa.array((x & (2**32 - 1)).astype(np.int32)) for x in (first[new], reach[ends])]
+        passages = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(places, ["first", "last"]))
+        yield pa.RecordBatch.from_arrays([batch.column(0), passages], ["n", "passages"])
 
 
 def _without(text: str, passages: list[dict]) -> str:
@@ -221,45 +179,22 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     ship_package(docs.sparkSession)
     doc = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("mark"))
     texts = docs.where(F.length(text) > 0).select(doc.alias("doc"), F.col(text).alias("text"))
-    suspects = stored(_suspects(texts), "paragraphs")
-    items = (suspects.groupBy("content").agg(F.first("keys").alias("keys"), F.first("shingles").alias("shingles"))
-             .select(F.explode("keys").alias("key"), F.struct(F.col("content").alias("id"), "shingles").alias("item")))
-    roots = groups(linked_within(items, "key", _jaccard, 4000))
-    placed = (suspects.select("doc", "first", "last", "content")
-              .join(roots.withColumnRenamed("id", "content"), "content", "left")
-              .select(F.struct("doc", "first").alias("place"), "last", F.coalesce("root", "content").alias("root")))
-    kept = (placed.groupBy("root").agg(F.min("place").alias("kept"), F.max("place").alias("other"))
-            .where("kept.doc <> other.doc").select("root", "kept"))
-    order = Window.partitionBy("doc").orderBy("first")
-    repeats = stored(placed.join(kept, "root").where("place.doc <> kept.doc")
-                     .select("root", "place.*", "last", "kept").distinct()
-                     .withColumn("ends", ~F.lag("last").over(order).eqNullSafe(F.col("first"))
-                                 | ~F.lead("first").over(order).eqNullSafe(F.col("last")))
-                     .withColumn("of", F.col("kept.doc.key")), "repeats")
-    # Only the ends of a passage are compared with what surrounds the copy that stays.
-    ends = repeats.where("ends").withColumn("place", F.struct("doc", "first"))
-    copies = ends.select(F.col("kept").alias("place"), "root").distinct()
-    wanted = copies.select("place").union(ends.select("place")).select(F.xxhash64("place").alias("mark"))
-    context = suspects.select(F.struct("doc", "first").alias("place"), "before", "after").withColumn("mark", F.xxhash64("place"))
-    context = marked(context, "mark", bitmap(wanted, "mark", MARK_BITS), MARK_BITS).where("marked")
-    around = context.join(copies, "place").dropDuplicates(["root"]).select("root", "before", "after")
-    own = context.select("place", F.col("before").alias("own_before"), F.col("after").alias("own_after"))
-    ends = ends.join(around, "root").join(own, "place")
-    sides = ["before", "after", "own_before", "own_after"]
-    whole = repeats.where(~F.col("ends")).select("doc", "first", "last", "of", *(F.lit(None).cast("binary").alias(c) for c in sides))
-    found = (ends.select(whole.columns).union(whole)
-             .groupBy("doc").agg(F.collect_set(F.struct("first", "last", "of", *sides)).alias("repeats")))
+    suspects = stored(_suspects(texts, least), "suspects")
+    # Texts are numbered in their order, so that the many windows carry a number only.
+    numbers = stored(suspects.select("doc").distinct().orderBy("doc").withColumn("n", F.monotonically_increasing_id()), "numbers")
+    suspects = suspects.join(numbers, "doc")
+    windows = (suspects.select("n", "first", F.posexplode("windows").alias("i", "window"))
+               .select("n", (F.col("first") + F.col("i")).alias("first"), "window"))
+    kept = windows.groupBy("window").agg(F.min("n").alias("kept"), F.max("n").alias("other")).where("kept <> other")
+    repeats = stored(windows.join(kept.drop("other"), "window").where("n <> kept")
+                     .select("n", "first", (F.col("first") + least).alias("last"), "kept"), "repeats")
+    ranges = (repeats.groupBy("n").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+              .mapInArrow(_merged, repeats.select("n").schema.add("passages", from_arrow_type(PASSAGES))))
     kind = docs.schema[key].dataType
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ranges, of = zip(*(_passages(r.as_py(), least) for r in batch.column(1))) if len(batch) else ((), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ranges, PASSAGES), pa.array(of, pa.list_(to_arrow_type(kind)))], ["doc", "passages", "repeats_of"])
-
-    passages = stored(found.mapInArrow(joined, found.select("doc").schema
-                                       .add("passages", from_arrow_type(PASSAGES)).add("repeats_of", ArrayType(kind)))
-                      .where(F.size("passages") > 0), "passages")
+    names = (repeats.select("n", "kept").distinct().join(numbers.select(F.col("n").alias("kept"), "doc"), "kept")
+             .groupBy("n").agg(F.collect_set(F.struct("doc.key")).alias("of"))
+             .select("n", F.array_sort(F.col("of.key")).alias("repeats_of")))
+    passages = stored(ranges.join(names, "n").join(numbers, "n").select("doc", "passages", "repeats_of"), "passages")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

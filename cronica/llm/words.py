@@ -59,13 +59,17 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _TABLES["up"], _TABLES["down"]
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Words (runs of letters and digits, A-Z in lower case) of every text; null counts as empty."""
+def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts and where each begins; null counts as empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     buffers = texts.buffers()
     offsets = np.frombuffer(buffers[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(buffers[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
+    return np.frombuffer(buffers[2] or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def words_of(texts: pa.Array) -> Words:
+    """Words (runs of letters and digits, A-Z in lower case) of every text; null counts as empty."""
+    data, offsets = _bytes_of(texts)
     found, low = [], 0
     while low < len(data):
         high = min(low + WINDOW, len(data))

@@ -103,6 +103,21 @@ def test_repeated_passages_go_and_clean_texts_stay(spark, docs, empty):
     assert 1 - (1 - passages.SIMILAR**rows)**bands >= passages.RECALL
 
 
+def test_repeated_phrases_shared_with_another_text_go(spark):
+    # Made-up texts: phrases of 1 to 8 words said over and over, with different words around them.
+    texts, n = {}, {}
+    for period in range(1, 9):
+        phrase = prose(period, period).split()
+        for copy, length in enumerate((60, 40 if period % 2 else 300)):
+            i = 10 * period + copy
+            n[i] = length
+            texts[i] = f"{prose(300 + i, 50)} {' '.join((phrase * (length + 1))[copy:copy + length])} {prose(500 + i, 50)}"
+    out = passages.without_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    for r in out:
+        assert r.n_removed == (n[r.doc_id] if r.doc_id % 10 else 0)
+        assert r.text == (f"{prose(300 + r.doc_id, 50)} {prose(500 + r.doc_id, 50)}" if r.doc_id % 10 else texts[r.doc_id])
+
+
 def test_similar_shingle_sets_are_connected():
     rng = random.Random(4)
     sets = [[rng.randrange(40) for _ in range(rng.randint(1, 12))] for _ in range(150)]

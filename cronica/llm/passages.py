@@ -7,6 +7,11 @@ holds for any content, also for one phrase repeated over and over.
 Most windows occur once and need not be compared.  Each window names the smallest hash among the shorter
 runs of words inside it.  Equal windows name the same one and neighbours mostly share it, so
 only the few named hashes are counted, and only windows whose hash occurs again are looked up.
+
+A copied paragraph may differ in a few words everywhere, and then has no equal window.  So lines and blocks
+of lines are compared as a whole too: those that share a MinHash value of their five-word
+shingles meet in a join, the exact Jaccard similarity of each meeting decides, linked paragraphs form
+a cluster, and only the first text of a cluster keeps its paragraph.
 """
 
 from __future__ import annotations
@@ -21,12 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import ArrayType, IntegerType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType
 
-from cronica.llm.links import carried, stored, unpacked
-from cronica.llm.words import HashFilter, Words, bitmap, marked, mixed, runs_of, words_of
+from cronica.llm.links import carried, groups, linked_within, stored, unpacked
+from cronica.llm.words import HashFilter, Words, bitmap, line_starts, marked, mixed, runs_of, words_of
 from cronica.session import ship_package
 
+SHINGLE = 5
 SIMILAR = 0.8
 RECALL = 0.99
 # Words a repeated passage needs to be removed.
@@ -37,10 +43,13 @@ PASSAGES = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
 
 def tuned_bands(similar: float = SIMILAR, recall: float = RECALL) -> tuple[int, int]:
-    """(bands, rows): the fewest hashes with which pairs at the threshold meet with the wished recall."""
+    """(bands, rows): the fewest hashes with which pairs at the threshold meet with the wished recall.
+
+    With fewer than three rows, long paragraphs that have little in common would meet too often.
+    """
     def bands(rows: int) -> int:
         return math.ceil(math.log(1 - recall) / math.log(1 - similar**rows))
-    return min(((bands(r), r) for r in range(1, 9)), key=lambda x: (x[0] * x[1], x[0]))
+    return min(((bands(r), r) for r in range(3, 9)), key=lambda x: (x[0] * x[1], x[0]))
 
 
 BANDS, ROWS = tuned_bands()
@@ -69,6 +78,36 @@ class Windows:
         return self.named[new]
 
 
+class Paragraphs:
+    """Lines, and blocks of lines without an empty one between, of at least ``least`` words; each a range of words.
+
+    Lines are compared with lines and blocks with blocks, as a block is often similar to its own longest line.
+    """
+
+    def __init__(self, texts: pa.Array, words: Words, least: int) -> None:
+        found = []
+        for kind, starts in enumerate(line_starts(texts, words)):
+            ends = np.append(starts[1:], len(words.hashes))[:len(starts)]
+            found.append(np.stack([starts, ends, np.full(len(starts), kind)])[:, ends - starts >= max(least, SHINGLE)])
+        self.first, self.last, kinds = np.concatenate(found, 1)
+        self.kinds = kinds.astype(np.uint64)
+        self.rows = words.rows[self.first]
+        self.shingles = runs_of(words.hashes, SHINGLE)
+
+    def keys(self) -> np.ndarray:
+        """One key per band and paragraph."""
+        keys = np.zeros((BANDS, len(self.first)), np.uint64)
+        if len(self.first):
+            # Shingles start inside the paragraph and end inside it.
+            edges = np.stack([self.first, self.last - SHINGLE + 1], 1).ravel()
+            for band in range(BANDS):
+                for row in range(ROWS):
+                    factor = np.uint64((band * ROWS + row) * 0x9E3779B97F4A7C16 % 2**64 | 1)
+                    values = np.append(self.shingles * factor, np.uint64(0))
+                    keys[band] = mixed(keys[band] + np.minimum.reduceat(values, edges)[::2] + self.kinds + np.uint64(2 * band + 1))
+        return keys
+
+
 def _jaccard(items: list[dict]) -> list[tuple[int, int]]:
     """Links that connect all items whose shingle sets are similar enough.
 
@@ -110,12 +149,21 @@ def _lists(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(taken))
 
 
+def _contents(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per range of words, equal for equal words in the same order."""
+    sizes = ends - starts
+    offsets = np.cumsum(sizes) - sizes
+    places = np.arange(sizes.sum()) - np.repeat(offsets, sizes)
+    values = mixed(hashes[places + np.repeat(starts, sizes)] + places.astype(np.uint64) * np.uint64(5))
+    return np.add.reduceat(values, offsets) if len(starts) else np.zeros(0, np.uint64)
+
+
 def _suspects(texts: DataFrame, least: int) -> DataFrame:
-    """What may have a partner in another text: runs of neighbouring windows."""
+    """What may have a partner in another text: runs of neighbouring windows, and paragraphs (with ``content``)."""
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = words_of(batch.column(0))
-            keys = Windows(words, least).names()
+            keys = np.concatenate([Windows(words, least).names(), Paragraphs(batch.column(0), words, least).keys().ravel()])
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
 
     shared = texts.select("text").mapInArrow(named, "key bigint").groupBy("key").count().where("count > 1")
@@ -132,10 +180,40 @@ def _suspects(texts: DataFrame, least: int) -> DataFrame:
             low = np.searchsorted(words.rows, rows[new])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(rows[new])), pa.array((first[new] - low).astype(np.int32)),
-                _lists(windows.content[found].view(np.int64), new, ends)], ["doc", "first", "windows"])
+                _lists(windows.content[found].view(np.int64), new, ends),
+                *(pa.nulls(len(new), t) for t in (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary())),
+            ], names)
+            p = Paragraphs(batch.column(1), words, least)
+            keys, short = p.keys(), p.shingles.astype(np.uint32)
+            found = np.flatnonzero(known.value.may_hold(keys).any(0))
+            first, last, low = p.first[found], p.last[found], np.searchsorted(words.rows, p.rows[found])
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(p.rows[found])), pa.array((first - low).astype(np.int32)),
+                pa.nulls(len(found), pa.list_(pa.int64())), pa.array((last - low).astype(np.int32)),
+                pa.array((_contents(words.hashes, first, last) + p.kinds[found]).view(np.int64)),
+                _lists(keys[:, found].T.ravel().view(np.int64), np.arange(len(found)) * BANDS, np.arange(1, len(found) + 1) * BANDS),
+                pa.array([short[a:b].tobytes() for a, b in zip(first, last - SHINGLE + 1)], pa.binary()),
+            ], names)
+
+    names = ["doc", "first", "windows", "last", "content", "keys", "shingles"]
+    return texts.select("doc", "text").mapInArrow(located, texts.select("doc").schema.add("first", IntegerType()).add("windows", ArrayType(LongType()))
+                                                  .add("last", IntegerType()).add("content", LongType()).add("keys", ArrayType(LongType()))
+                                                  .add("shingles", BinaryType()))
+
+
+def _near_copies(paragraphs: DataFrame) -> DataFrame:
+    """(n, first, last, kept): paragraphs similar to one of an earlier text, which keeps its own."""
+    items = (paragraphs.groupBy("content").agg(F.first("keys").alias("keys"), F.first("shingles").alias("shingles"))
+             .select(F.explode("keys").alias("key"), F.struct(F.col("content").alias("id"), "shingles").alias("item")))
+
+    def similar(items: list[dict]) -> list[tuple[int, int]]:
+        return _jaccard([{"shingles": np.frombuffer(x["shingles"], np.uint32).tolist()} for x in items])
 
-    return texts.select("doc", "text").mapInArrow(
-        located, texts.select("doc").schema.add("first", IntegerType()).add("windows", ArrayType(LongType())))
+    roots = groups(linked_within(items, "key", similar))
+    # Paragraphs without a link have equal copies at most, and those consist of equal windows.
+    placed = paragraphs.select("n", "first", "last", "content").join(roots.withColumnRenamed("id", "content"), "content")
+    kept = placed.groupBy("root").agg(F.min("n").alias("kept"), F.max("n").alias("other")).where("kept <> other")
+    return placed.join(kept.drop("other"), "root").where("n <> kept").select("n", "first", "last", "kept")
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,11 +261,13 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     # Texts are numbered in their order, so that the many windows carry a number only.
     numbers = stored(suspects.select("doc").distinct().orderBy("doc").withColumn("n", F.monotonically_increasing_id()), "numbers")
     suspects = suspects.join(numbers, "doc")
-    windows = (suspects.select("n", "first", F.posexplode("windows").alias("i", "window"))
+    windows = (suspects.where("windows is not null").select("n", "first", F.posexplode("windows").alias("i", "window"))
                .select("n", (F.col("first") + F.col("i")).alias("first"), "window"))
     kept = windows.groupBy("window").agg(F.min("n").alias("kept"), F.max("n").alias("other")).where("kept <> other")
-    repeats = stored(windows.join(kept.drop("other"), "window").where("n <> kept")
-                     .select("n", "first", (F.col("first") + least).alias("last"), "kept"), "repeats")
+    repeats = (windows.join(kept.drop("other"), "window").where("n <> kept")
+               .select("n", "first", (F.col("first") + least).alias("last"), "kept")
+               .union(_near_copies(suspects.where("content is not null"))))
+    repeats = stored(repeats, "repeats")
     ranges = (repeats.groupBy("n").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
               .mapInArrow(_merged, repeats.select("n").schema.add("passages", from_arrow_type(PASSAGES))))
     kind = docs.schema[key].dataType

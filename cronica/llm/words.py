@@ -94,6 +94,15 @@ def _window(data: np.ndarray, firsts: np.ndarray, low: int) -> tuple[np.ndarray,
     return mixed((sums[ends] - sums[starts]) * down[starts]), starts + low, ends + low
 
 
+def line_starts(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The words that begin a line of a text, and those that begin one after a line without words."""
+    data, offsets = _bytes_of(texts)
+    at, breaks = np.unique(np.searchsorted(words.starts + offsets[words.rows], np.flatnonzero(data == 10)), return_counts=True)
+    texts_begin = np.flatnonzero(np.diff(words.rows, prepend=-1))
+    lines, blocks = (np.union1d(x[x < len(words.rows)], texts_begin) for x in (at, at[breaks > 1]))
+    return lines, blocks
+
+
 def runs_of(hashes: np.ndarray, k: int) -> np.ndarray:
     """Hash of every run of k neighbouring words; runs over the end of a text are included."""
     n = max(len(hashes) - k + 1, 0)

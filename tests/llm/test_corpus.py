@@ -118,6 +118,21 @@ def test_repeated_phrases_shared_with_another_text_go(spark):
         assert r.text == (f"{prose(300 + r.doc_id, 50)} {prose(500 + r.doc_id, 50)}" if r.doc_id % 10 else texts[r.doc_id])
 
 
+def test_near_copied_paragraphs_go_whole(spark):
+    # Made-up paragraphs with one or two words changed, as one line or as a block of short lines.
+    def changed(words, *places):
+        return [f"new{i}" if i in places else w for i, w in enumerate(words)]
+
+    line, block = prose(31, 60).split(), prose(32, 100).split()
+    lines = lambda words: "\n".join(" ".join(words[i:i + 10]) for i in range(0, len(words), 10))
+    own = {i: f"{prose(600 + i, 80)}\n\n" for i in range(4)}
+    texts = {0: own[0] + " ".join(line), 1: own[1] + " ".join(changed(line, 30)),
+             2: own[2] + lines(block), 3: own[3] + lines(changed(block, 33, 66))}
+    out = {r.doc_id: r for r in passages.without_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert {i: r.text for i, r in out.items()} == {0: texts[0], 1: own[1], 2: texts[2], 3: own[3]}
+    assert [(out[i].n_removed, out[i].repeats_of) for i in (1, 3)] == [(60, [0]), (100, [2])]
+
+
 def test_similar_shingle_sets_are_connected():
     rng = random.Random(4)
     sets = [[rng.randrange(40) for _ in range(rng.randint(1, 12))] for _ in range(150)]

@@ -25,9 +25,15 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates; documents without an id go."""
-    found = simhash.near_duplicates(docs, words=3, bits=3)
-    return docs.join(found.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One document of every group of near duplicates: the one with the smallest id, those without an id last."""
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("mark"))
+    named = docs.withColumn("own_key", own)
+    found = simhash.near_duplicates(named, key="own_key", words=3, bits=3)
+    first = found.where("own_key = component_id").groupBy("own_key").agg((F.count("*") > 1).alias("repeated"))
+    # Only rows equal in id and text are compared again.
+    single = named.join(first.where("not repeated"), "own_key", "left_semi")
+    several = named.join(first.where("repeated"), "own_key", "left_semi").dropDuplicates(["own_key"])
+    return single.union(several).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

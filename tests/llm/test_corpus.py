@@ -253,6 +253,14 @@ def test_lists_hold_from_their_dates(spark):
     assert url_lists.judged(captures, changes.limit(0)).where("blocked").count() == 0
 
 
+def test_one_row_of_every_near_duplicate_group_stays(spark):
+    # Made-up rows: without an id, loaded twice, and two texts under one id.
+    a, b, c, d = (prose(700 + i, 200) for i in range(4))
+    rows = [(None, a), (None, b), (1, b), (2, c), (2, c), (3, d), (3, a), (4, d)]
+    out = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, out.collect())) == sorted([(1, b), (2, c), (3, d), (3, a)])
+
+
 def test_pipeline_stages_handle_odd_rows(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = spark.createDataFrame([(*r[:2], "en", None, None, "x") for r in ODD], "doc_id long, text string, lang string, source string, n_chars long, score string")

@@ -27,8 +27,8 @@ def intervals(changes: DataFrame) -> DataFrame:
 def judged(captures: DataFrame, changes: DataFrame, url: str = "url", fetched: str = "fetched_at") -> DataFrame:
     """Every capture with blocked and entries: the (list, pattern) pairs in force at its fetch time, sorted.
 
-    A pattern is a domain, which covers its subdomains, or a host with the first part of a path
-    (``example.org/ads``).  Captures without a readable address or without a time match nothing;
+    A pattern is a domain, which covers its subdomains, or a host with a path (``example.org/ads/new``), which
+    covers that page and all below it.  Captures without a readable address or without a time match nothing;
     repeated captures stay repeated; columns called blocked or entries are replaced.
     """
     visits = captures.select(F.col(url).alias("url"), F.col(fetched).alias("at")).where(
@@ -37,9 +37,14 @@ def judged(captures: DataFrame, changes: DataFrame, url: str = "url", fetched: s
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    folder = F.concat(host, F.lit("/"), F.lower(F.get(F.split(F.try_parse_url("url", F.lit("PATH")), "/"), F.lit(1))))
+    parts = F.split(F.lower(F.try_parse_url("url", F.lit("PATH"))), "/")
+    # Every leading part of the path, with and without the slash after it.
+    paths = F.flatten(F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array(
+        F.when(i > 1, F.concat(host, F.array_join(F.slice(parts, 1, i), "/"))),
+        F.when(i < F.size(parts), F.concat(host, F.array_join(F.slice(parts, 1, i), "/"), F.lit("/"))))))
+    patterns = F.concat(domains, F.coalesce(paths, F.array().cast("array<string>")))
     keyed = (visits.where(host.isNotNull())
-             .select("url", "at", F.explode(F.array_distinct(F.array_compact(F.concat(domains, F.array(folder))))).alias("pattern"))
+             .select("url", "at", F.explode(F.array_distinct(F.array_compact(patterns))).alias("pattern"))
              .withColumn("month", F.trunc("at", "month")))
     last = F.lit(visits.agg(F.max("at")).first()[0]).cast("timestamp")
     months = F.sequence(F.trunc("since", "month"), F.trunc(F.coalesce("until", F.greatest(last, "since")), "month"),

@@ -253,6 +253,16 @@ def test_lists_hold_from_their_dates(spark):
     assert url_lists.judged(captures, changes.limit(0)).where("blocked").count() == 0
 
 
+def test_lists_hold_for_deeper_paths_and_pages(spark):
+    changes = spark.createDataFrame([("l", p, True) for p in ("ok.org/a/b", "ok.org/c/d/page.html", "ok.org/e/")],
+                                    "list string, pattern string, listed boolean").withColumn("since", F.to_timestamp(F.lit("2020-01-01")))
+    visits = {"http://ok.org/a/b": 1, "http://ok.org/A/b/x/y": 1, "http://ok.org/a/bc": 0, "http://ok.org/a": 0, "http://ok.org": 0,
+              "http://ok.org/c/d/page.html": 1, "http://ok.org/c/d/other.html": 0, "http://ok.org/e/f": 1, "http://www.ok.org/a/b": 0}
+    captures = spark.createDataFrame(list(visits.items()), "url string, expected int").withColumn("fetched_at", F.to_timestamp(F.lit("2020-02-01")))
+    rows = url_lists.judged(captures, changes).collect()
+    assert {r.url: int(r.blocked) for r in rows} == visits
+
+
 def test_one_row_of_every_near_duplicate_group_stays(spark):
     # Made-up rows: without an id, loaded twice, and two texts under one id.
     a, b, c, d = (prose(700 + i, 200) for i in range(4))

@@ -1,5 +1,6 @@
 """Documents packed into token sequences of a fixed length, with as little empty room as possible.
 
+Documents are dealt to tasks by a hash, so that each task sees the mix of lengths even if the table is sorted.
 Every task fits its own documents first: the longest goes first, each into the fullest sequence that
 still has room.  Sequences that are nearly full are done.  The others become items
 themselves and meet in fewer, larger sets, round after round, until one set is left or
@@ -139,7 +140,8 @@ def packed(docs: DataFrame, tokenizer: bytes, end: int, capacity: int = 1024, ke
             yield from zip(rows.column(0).to_pylist(), rows.column(1).to_pylist())
 
     full = F.length("ids") >= 4 * (capacity - capacity // SLACK)
-    found = stored(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(fitted(documents), schema), "sequences")
+    dealt = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).repartition(F.xxhash64("key", "text"))
+    found = stored(dealt.mapInArrow(fitted(documents), schema), "sequences")
     done, rest = found.where(full), found.where(~full)
     count = rest.count()
     while count > 1:

@@ -194,6 +194,13 @@ def test_token_files_and_packing(spark, docs, empty, tokenizer, scratch):
     assert token_files.read(spark, f"{scratch}/e").count() == packing.packed(empty, tokenizer, 2).count() == 0
 
 
+def test_packing_mixes_a_table_sorted_by_length(spark, tokenizer):
+    # Made-up texts of about 600 and 400 tokens, each length in partitions of its own.
+    texts = [(i, " a" * (595 if i < 400 else 395)) for i in range(800)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(texts, 2), "doc_id long, text string")
+    assert packing.packed(docs, tokenizer, 2).count() < 480
+
+
 def test_best_fit_fills_the_fullest_bin():
     assert sorted(map(sorted, packing.best_fit([5, 7, 3, 2, 3], 10))) == [[0, 3, 4], [1, 2]]
 

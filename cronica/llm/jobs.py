@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cronica.llm import contamination, packing, passages, quality, shards, simhash, token_files
+from cronica.llm import (contamination, divergence, neighbours, packing, passages, quality, shards, simhash, token_files,
+                         turn_trie)
 from cronica.session import fresh_path
 from cronica.sources.tables import read_table
 
@@ -76,3 +77,19 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     ids = F.col("ids").substr((F.col("p.offset") * 4 + 1).cast("int"), (F.col("p.length") * 4).cast("int"))
     return pieces.select(F.col("p.key").alias("doc_id"), "p.piece", "p.start", "p.length",
                          F.crc32(ids).alias("ids_crc32"), "sequence_id", "p.offset")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    return neighbours.nearest(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that mark each source."""
+    return divergence.divergence(read_table(spark, sf_dir, "documents"))
+
+
+def conversation_openings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The prefix trie of conversations whose first turns are those of the first one of their family of 20."""
+    turns = turn_trie.numbered_turns(read_table(spark, sf_dir, "conversations"))
+    return turn_trie.trie(turn_trie.rebuilt(turns))

@@ -78,11 +78,11 @@ ranked AS (SELECT feed_offset, fetch_id, nxt, len(elements) AS n,
            FROM pages WHERE elements IS NOT NULL),
 best AS (SELECT feed_offset, fetch_id, nxt, n FROM ranked WHERE rk = 1),
 walk AS (
-  SELECT 0 AS step, feed_offset, fetch_id, n, nxt FROM best WHERE feed_offset = (SELECT min(feed_offset) FROM best)
+  SELECT 0 AS step, feed_offset, fetch_id, n, nxt, [feed_offset] AS seen FROM best WHERE feed_offset = (SELECT min(feed_offset) FROM best)
   UNION ALL
-  SELECT w.step + 1, b.feed_offset, b.fetch_id, b.n, b.nxt
-  FROM walk w JOIN best b ON b.feed_offset = w.feed_offset + w.nxt
-  WHERE w.nxt IS NOT NULL AND w.n > 0 AND w.step < 100000)
+  SELECT w.step + 1, b.feed_offset, b.fetch_id, b.n, b.nxt, list_append(w.seen, b.feed_offset)
+  FROM walk w JOIN best b ON b.feed_offset = w.nxt
+  WHERE w.n > 0 AND NOT list_contains(w.seen, b.feed_offset))
 SELECT CAST(step AS INTEGER) AS step, feed_offset, fetch_id, CAST(n AS INTEGER) AS n_items FROM walk
 """
 
@@ -211,7 +211,7 @@ def chain_nodes(pages: DataFrame) -> DataFrame:
 
 
 def follow_chain(nodes: DataFrame, materialize) -> DataFrame:
-    """The pages visited walking from the smallest offset along ``next`` until the chain breaks.
+    """The pages visited walking from the smallest offset along ``next``, the offset of the page after, until the chain breaks.
 
     The walk is list ranking by pointer doubling: jump tables for 1, 2, 4, ... steps are
     built with self-joins, then the start's reachable steps are expanded from the longest
@@ -225,7 +225,7 @@ def follow_chain(nodes: DataFrame, materialize) -> DataFrame:
         return nodes.select(F.lit(0).alias("step"), "feed_offset", "fetch_id", "n_items").limit(0)
     targets = nodes.select(F.col("feed_offset").alias("dst"))
     hops = (nodes.where(F.col("next").isNotNull() & (F.col("n_items") > 0))
-            .select(F.col("feed_offset").alias("src"), (F.col("feed_offset") + F.col("next")).alias("dst"))
+            .select(F.col("feed_offset").alias("src"), F.col("next").alias("dst"))
             .join(targets, "dst", "left_semi"))
     jumps = [materialize(hops)]
     while (1 << len(jumps)) <= n:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cronica.operators import feed
-from cronica.plans.feed_jobs import ingest_batch, ingested_items, ingested_rejects, resume_ingest
+from cronica.plans.feed_jobs import follow_feed_chain, ingest_batch, ingested_items, ingested_rejects, resume_ingest
 
 SCHEMA = "fetch_id long, feed_offset long, section string, fetched_at timestamp, status int, body string"
 
@@ -86,7 +86,7 @@ def walk(rows):
         out.append((len(out), at, fid, n))
         if nxt is None or n == 0:
             break
-        at = at + nxt
+        at = nxt
     return out
 
 
@@ -99,9 +99,9 @@ def chain(spark, rows):
 def test_chain_matches_brute_force(spark):
     t1, t2 = datetime(2024, 1, 1), datetime(2024, 1, 2)
     one = [story("a")]
-    rows = [(1, 0, t1, 200, body(one, 100)), (2, 100, t1, 200, body(one, 100)), (3, 100, t2, 200, body(one, 200)),
-            (4, 200, t1, 200, body(one, 100)), (5, 300, t1, 200, body(one, 100)), (6, 400, t1, 200, body([], 100)),
-            (7, 500, t1, 200, body(one, 100)), (8, 600, t1, 200, "{bad")]
+    rows = [(1, 0, t1, 200, body(one, 100)), (2, 100, t1, 200, body(one, 100)), (3, 100, t2, 200, body(one, 300)),
+            (4, 200, t1, 200, body(one, 300)), (5, 300, t1, 200, body(one, 400)), (6, 400, t1, 200, body([], 500)),
+            (7, 500, t1, 200, body(one, 600)), (8, 600, t1, 200, "{bad")]
     assert chain(spark, rows) == walk(rows)
     assert [r[1] for r in walk(rows)] == [0, 100, 300, 400]
 
@@ -109,14 +109,22 @@ def test_chain_matches_brute_force(spark):
 def test_chain_stops_at_missing_page_and_loops(spark):
     t = datetime(2024, 1, 1)
     one = [story("a")]
-    gap = [(1, 0, t, 200, body(one, 100)), (2, 100, t, 200, body(one, 50))]
+    gap = [(1, 0, t, 200, body(one, 100)), (2, 100, t, 200, body(one, 150))]
     assert chain(spark, gap) == walk(gap) == [(0, 0, 1, 1), (1, 100, 2, 1)]
-    loop = [(1, 0, t, 200, body(one, 100)), (2, 100, t, 200, body(one, -100))]
-    assert chain(spark, loop) == walk(loop)
+    loop = [(1, 0, t, 200, body(one, 100)), (2, 100, t, 200, body(one, 0))]
+    assert chain(spark, loop) == walk(loop) == [(0, 0, 1, 1), (1, 100, 2, 1)]
     end = [(1, 0, t, 200, body(one, None))]
     assert chain(spark, end) == walk(end) == [(0, 0, 1, 1)]
 
 
+def test_stored_chain_matches_a_plain_walk(spark, sf001, odd):
+    for tables in (sf001, odd):
+        source = spark.read.parquet(f"{tables}/feed_pages.parquet")
+        rows = [tuple(r) for r in source.select("fetch_id", "feed_offset", "fetched_at", "status", "body").collect()]
+        assert sorted(map(tuple, follow_feed_chain(spark, tables).collect())) == walk(rows)
+        assert len(walk(rows)) > 2
+
+
 def test_resume_ingest_survives_stops_and_repeats(spark, scratch):
     source = sample(spark)
     whole, rejects = feed.feed_items(source)
@@ -181,3 +189,15 @@ def test_a_feed_without_items_gives_an_empty_table(spark, scratch):
     from cronica.plans import feed_jobs
     spark.createDataFrame([(1, 0, "no json")], "fetch_id long, feed_offset long, body string").write.parquet(f"{scratch}/feed_pages.parquet")
     assert feed_jobs.ingest_feed_items(spark, scratch).count() == 0
+
+
+def test_one_of_two_commits_under_one_name_succeeds(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from cronica.sources import committed
+    os.makedirs(f"{scratch}/drafts")
+    open(f"{scratch}/drafts/half", "w").close()  # another writer has begun its marker
+    with ThreadPoolExecutor(8) as pool:
+        done = list(pool.map(lambda i: committed.commit_once(spark, spark.range(i + 1), scratch, "0000000000"), range(8)))
+    assert done.count(True) == 1
+    assert committed.read_version(spark, scratch, 0).count() == done.index(True) + 1

@@ -90,17 +90,6 @@ def extract_articles(pages: DataFrame, keys: tuple[str, ...] = ("page_id", "url"
     return source.mapInPandas(lambda it: _extract_batches(it, key_list), schema)
 
 
-def latest_per_url(articles: DataFrame) -> DataFrame:
-    """One row per url: the fetch with the latest time, ties by the larger page id.
-
-    ``max_by`` merges map-side, so even a url fetched very many times costs one small
-    buffer per task before the shuffle.
-    """
-    cols = [c for c in articles.columns if c != "url"]
-    best = F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id"))
-    return articles.groupBy("url").agg(best.alias("a")).select("url", *[F.col(f"a.{c}").alias(c) for c in cols])
-
-
 def title_changes(articles: DataFrame) -> DataFrame:
     """Consecutive successful fetches of a url (by time, then page id) whose titles differ.
 
@@ -167,7 +156,19 @@ def listing_records(pages: DataFrame) -> DataFrame:
     return raw.select("page_id", "position", text.alias("text"))
 
 
-def merge_versions(spark: SparkSession, current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """The merged current-article table: the newer fetch per url wins, whichever came first."""
-    combined = incoming if current is None else current.unionByName(incoming)
-    return latest_per_url(combined)
+def newest_fetches(pages: DataFrame) -> DataFrame:
+    """(url, fetched_at, page_id) of the latest successful fetch of every url, ties by the larger page id."""
+    latest = F.max(F.struct("fetched_at", "page_id")).alias("latest")
+    return successful(pages).groupBy("url").agg(latest).select("url", "latest.fetched_at", "latest.page_id")
+
+
+def extract_newer(pages: DataFrame, newest: DataFrame, current: DataFrame) -> DataFrame:
+    """Articles of those ``newest`` fetches that are newer than the row ``current`` has for their url.
+
+    Which fetches these are is settled from keys and times alone, so no other page is parsed.
+    """
+    known = current.select("url", F.struct("fetched_at", "page_id").alias("known"))
+    newer = (newest.join(known, "url", "left")
+             .where(F.col("known").isNull() | (F.struct("fetched_at", "page_id") > F.col("known"))).drop("known"))
+    keys = ["url", "fetched_at", "page_id"]
+    return extract_articles(pages.join(newer, keys, "left_semi"), ("url", "page_id", "fetched_at")).dropDuplicates(["url"])

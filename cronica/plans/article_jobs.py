@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cronica.operators import articles as art
 from cronica.operators.sequence import key_ranges
 from cronica.session import fresh_path
-from cronica.sources.committed import commit_version, latest_version, read_version
+from cronica.sources import bucketed
 from cronica.sources.csv_io import write_csv, write_text_records
 from cronica.sources.tables import read_table
 
 UPSERT_COLUMNS = ["url", "page_id", "fetched_at", "titulo", "descripcion", "fecha_publicacion"]
+ARTICLES = "url string, page_id bigint, fetched_at timestamp, titulo string, descripcion string, fecha_publicacion string"
 
 
 def _web_pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,27 +36,25 @@ def extract_articles(spark: SparkSession, tables: str) -> DataFrame:
     return store_articles(spark, tables)
 
 
-def merge_articles(spark: SparkSession, table: str, fetches: DataFrame) -> int:
+def merge_articles(spark: SparkSession, table: str, fetches: DataFrame) -> int | None:
     """Merges a batch of page fetches into the current-article table by url.
 
-    Only successful fetches count, and a row changes only when the incoming fetch is
-    newer (later time, then larger page id); merging a batch twice changes nothing.
-    Each merge commits a new version atomically; returns its number.
+    Only successful fetches count, and a row changes only when the incoming fetch is newer (later
+    time, then larger page id); merging a batch twice changes nothing.  Only the newest fetch of
+    a url is parsed, if at all, and only the buckets of changed urls are written.  Returns the number
+    of the newest version, None if the table is still empty.
     """
-    incoming = art.extract_articles(fetches, ("url", "page_id", "fetched_at")).select(*UPSERT_COLUMNS)
-    version = latest_version(spark, table)
-    current = None if version is None else read_version(spark, table, version)
-    merged = art.merge_versions(spark, current, incoming).select(*UPSERT_COLUMNS)
-    new_version = 0 if version is None else version + 1
-    commit_version(spark, merged, table, new_version)
-    return new_version
+    newest = art.newest_fetches(fetches)
+
+    def changed(current: DataFrame) -> DataFrame:
+        return art.extract_newer(fetches, newest, current).select(*UPSERT_COLUMNS)
+
+    return bucketed.merge(spark, table, ARTICLES, newest.select("url"), changed)
 
 
 def current_articles(spark: SparkSession, table: str) -> DataFrame:
-    version = latest_version(spark, table)
-    if version is None:
-        raise ValueError(f"no articles merged into {table} yet")
-    return read_version(spark, table, version)
+    """One row per url with at least one successful fetch so far."""
+    return bucketed.read_current(spark, table, ARTICLES)
 
 
 def upsert_articles(spark: SparkSession, tables: str, n_batches: int = 4) -> DataFrame:

@@ -1,8 +1,9 @@
 """Article extraction, current-article merges, title changes and listing records."""
 
+import json
+import os
 from datetime import datetime
 
-
 from cronica.operators import articles as art
 from cronica.plans.article_jobs import current_articles, merge_articles
 
@@ -72,6 +73,37 @@ def test_merge_latest_wins_in_any_order_and_twice(spark, scratch):
     assert results[0] == results[1] == results[2]
 
 
+def test_merging_one_url_writes_one_bucket(spark, scratch):
+    from cronica.sources.committed import markers
+    t1, t2 = datetime(2024, 1, 1), datetime(2024, 2, 1)
+    first = fetch_rows(spark, [(i, f"u{i}", t1, 200, page(f"t{i}")) for i in range(300)])
+    assert merge_articles(spark, scratch, first) == 0
+    assert merge_articles(spark, scratch, first) == 0  # nothing is newer, so nothing is written
+    assert merge_articles(spark, scratch, fetch_rows(spark, [(900, "u7", t2, 200, page("new")), (901, "u8", t2, 404, None)])) == 1
+    before, after = (json.loads(x) for x in markers(spark, scratch).values())
+    changed = [k for k in after if after[k] != before.get(k)]
+    assert len(changed) == 1 and len(after) > 50
+    assert os.listdir(f"{scratch}/data/{after[changed[0]]}").count(f"bucket={changed[0]}") == 1
+    assert len([x for x in os.listdir(f"{scratch}/data/{after[changed[0]]}") if x.startswith("bucket=")]) == 1
+    rows = {r.url: r.titulo for r in current_articles(spark, scratch).collect()}
+    assert rows == {f"u{i}": "new" if i == 7 else f"t{i}" for i in range(300)}
+
+
+def test_merge_starts_again_when_another_comes_first(spark, scratch, monkeypatch):
+    from cronica.sources import bucketed
+    t, publish, calls = datetime(2024, 1, 1), bucketed.publish, []
+
+    def slow(*args):
+        calls.append(args[2])
+        if len(calls) == 1:  # another writer commits just before this one
+            merge_articles(spark, scratch, fetch_rows(spark, [(2, "u2", t, 200, page("other"))]))
+        publish(*args)
+
+    monkeypatch.setattr(bucketed, "publish", slow)
+    assert merge_articles(spark, scratch, fetch_rows(spark, [(1, "u1", t, 200, page("own"))])) == 1
+    assert sorted(r.url for r in current_articles(spark, scratch).collect()) == ["u1", "u2"]
+
+
 def test_title_changes(spark):
     t = [datetime(2024, 1, d) for d in range(1, 5)]
     df = spark.createDataFrame([("u", 1, t[0], "A"), ("u", 2, t[1], "A"), ("u", 3, t[2], "B"), ("u", 4, t[2], "C"),

@@ -12,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cronica.functions.dates import DAY_MONTH_YEAR, parse_publication_date
 from cronica.functions.html import child_path, class_is, has_class, parse_html, parse_path
 from cronica.functions.text import strip_punctuation
 from cronica.operators import crime
@@ -156,6 +157,52 @@ def listing_records(pages: DataFrame) -> DataFrame:
     return raw.select("page_id", "position", text.alias("text"))
 
 
+def _card_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for page_id, html in zip(pdf["page_id"], pdf["html"]):
+            cards = [c.elements() for c in child_path(parse_html(html), parse_path(LISTING_CARDS))]
+            for i in range(max(map(len, cards), default=0)):
+                rows.append((page_id, i + 1, "".join(c[i].text() for c in cards if i < len(c)).strip()))
+        yield pd.DataFrame(rows, columns=["page_id", "position", "card"]).astype({"page_id": "int64", "position": "int32"})
+
+
+def card_fields(pages: DataFrame) -> DataFrame:
+    """(page_id, position, fecha, titular) of every card on the second site's listing pages.
+
+    A card starts with a line that holds its date.  Without a real date there, the whole text is
+    the headline and fecha is NULL.  Headlines lose their punctuation, like other texts of this site.
+    """
+    ship_package(pages.sparkSession)
+    cards = (pages.where((F.col("kind") == "listing") & F.col("html").isNotNull()).select("page_id", "html")
+             .mapInPandas(_card_batches, "page_id bigint, position int, card string"))
+    first_line = F.when(F.contains("card", F.lit("\n")), _trimmed(F.substring_index("card", "\n", 1)))
+    dated = cards.withColumn("fecha", F.when(first_line.rlike(DAY_MONTH_YEAR), parse_publication_date(first_line)))
+    headline = F.when(F.col("fecha").isNull(), F.col("card")).otherwise(
+        F.substr("card", F.instr("card", "\n") + 1))
+    return dated.select("page_id", "position", "fecha", _trimmed(strip_punctuation(headline)).alias("titular"))
+
+
+def _trimmed(col: Column) -> Column:
+    """Without Unicode white space at both ends."""
+    return F.regexp_replace(col, r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$", "")
+
+
+def crime_news(articles: DataFrame, cards: DataFrame, lexicon: DataFrame, places: DataFrame) -> DataFrame:
+    """Crime news of both sites: (fuente, url, fecha, titulo, ubicacion).
+
+    ``articles`` is the current-article table of the first site ('diario'), whose places are looked for in
+    the body.  ``cards`` are the second site's ('tv'), which have a headline only; a card shown on
+    several pages counts once.
+    """
+    diario = articles.select(F.lit("diario").alias("fuente"), "url", parse_publication_date(F.col("fecha_publicacion")).alias("fecha"),
+                             "titulo", F.col("descripcion").alias("texto"))
+    tv = cards.select(F.lit("tv").alias("fuente"), F.lit(None).cast("string").alias("url"), "fecha",
+                      F.col("titular").alias("titulo"), F.col("titular").alias("texto")).distinct()
+    kept = crime.filter_crime_titles(diario.union(tv), lexicon)
+    return crime.tag_districts(kept, places, col="texto").select("fuente", "url", "fecha", "titulo", "ubicacion")
+
+
 def newest_fetches(pages: DataFrame) -> DataFrame:
     """(url, fetched_at, page_id) of the latest successful fetch of every url, ties by the larger page id."""
     latest = F.max(F.struct("fetched_at", "page_id")).alias("latest")

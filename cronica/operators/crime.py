@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cronica.functions.text import WORD, fold, fold_text, split_words
+from cronica.operators.places import SHORT_LIST, tag_substrings, tag_words
 from cronica.sources.tables import small_values
 
 _TRIGGERS_CTE = """
@@ -203,8 +204,10 @@ def crime_word_frequency(df: DataFrame, lexicon: DataFrame, col: str = "titulo")
     return pairs.groupBy("lemma").agg(F.sum("n").alias("ocurrencias"), F.count(F.lit(1)).alias("filas"))
 
 
-def _place_names(places: DataFrame, col: str = "name") -> list[str]:
-    return sorted(r[0] for r in small_values(places, [col]))
+def _place_names(places: DataFrame, col: str = "name") -> list[str] | None:
+    """The names of a short place list, sorted; None for a list that has to be joined."""
+    rows = places.select(col).limit(SHORT_LIST + 1).collect()
+    return None if len(rows) > SHORT_LIST else sorted(r[0] for r in rows)
 
 
 def tag_districts(df: DataFrame, places: DataFrame, col: str = "descripcion",
@@ -214,9 +217,12 @@ def tag_districts(df: DataFrame, places: DataFrame, col: str = "descripcion",
     Each place appears once, in its list spelling, sorted by code point; NULL text or no
     match gives an empty array.  The text is lower-cased once in its own projection (which
     the optimizer keeps, as many tests use it), then one generated ``contains`` per place;
-    the whole projection is compiled code with no lambda.
+    the whole projection is compiled code with no lambda.  Long lists go through an index of
+    letter runs instead (see ``places``).
     """
     names = _place_names(places)
+    if names is None:
+        return tag_substrings(df, places.select("name"), col, out)
     lowered = df.withColumn("__lowered", F.lower(F.coalesce(F.col(col), F.lit(""))))
     none = F.array().cast("array<string>")
     hits = [F.when(F.contains(F.col("__lowered"), F.lit(n.lower())), F.array(F.lit(n))).otherwise(none)
@@ -239,9 +245,12 @@ def tag_districts_token(df: DataFrame, places: DataFrame, col: str = "descripcio
 
     Body and names are folded (lower case, no acute accents or diaeresis, ñ kept), so
     'RIO SECO' finds 'Río Seco' while 'tesoro' finds nothing and 'San Juan de Lomas' does
-    not also yield 'Lomas'.  One regular-expression pass per row does the scan.
+    not also yield 'Lomas'.  One regular-expression pass per row does the scan.  Long lists go
+    through an index of letter runs first (see ``places``).
     """
     names = _place_names(places)
+    if names is None:
+        return tag_words(df, places.select("name"), col, out)
     folded = {fold_text(n): n for n in reversed(names)}  # of names that fold alike, the first stands
     spelling = F.create_map(*chain.from_iterable((F.lit(f), F.lit(n)) for f, n in folded.items()))
     text = fold(F.coalesce(F.col(col), F.lit("")))

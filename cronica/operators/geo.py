@@ -131,6 +131,62 @@ def geocode(addressed: DataFrame, answers: DataFrame, col: str = "direccion_comp
     return addressed.join(coords, col, "left")
 
 
+def _spelling(address: Column) -> Column:
+    """An address without differences that do not count: case, acute accents and white space."""
+    return F.regexp_replace(F.translate(F.lower(address), "áéíóúý\u0301", "aeiouy"), r"(?U)[\s\x{1c}-\x{1f}]+", "")
+
+
+def _numbers(address: Column) -> Column:
+    return F.array_join(F.regexp_extract_all(address, F.lit("([0-9]+)"), 1), " ")
+
+
+def respelled(wanted: DataFrame, known: DataFrame, most: int = 2) -> DataFrame:
+    """(address, direccion_resuelta, ediciones, lat, lng): the nearest known address for each wanted one that has any.
+
+    Near means at most ``most`` edits of one character apart, with the same numbers in the same order; ties go to the
+    smaller known address.  Of ``most`` + 1 parts of a known address, one at least must then stand unchanged in
+    the wanted one, moved by no more than ``most`` places.  So addresses are joined on their numbers and
+    one such part, and only those that meet are compared in full.
+    """
+    parts = range(most + 1)
+    cut = lambda length, i: F.floor(length * i / (most + 1)).cast("int")
+
+    def keyed(length: Column, i: int, text: Column, moved: int = 0) -> Column:
+        start, end = cut(length, i), cut(length, i + 1)
+        return F.when(start + moved >= 0, F.struct(length.alias("length"), F.lit(i).alias("part"),
+                                                   F.substr(text, start + moved + 1, end - start).alias("text")))
+
+    text, size = F.col("spelling"), F.length("spelling")
+    filed = (known.where("lat is not null and lng is not null")
+             .select(F.col("address").alias("direccion_resuelta"), "lat", "lng", _spelling(F.col("address")).alias("spelling"),
+                     _numbers(F.col("address")).alias("numbers"))
+             .select("*", F.explode(F.array(*(keyed(size, i, text) for i in parts))).alias("key"))
+             .withColumnRenamed("spelling", "other"))
+    near = range(-most, most + 1)
+    probes = F.array_distinct(F.array_compact(F.array(*(keyed(size + d, i, text, moved) for d in near for i in parts for moved in near))))
+    asked = (wanted.select("address", _spelling(F.col("address")).alias("spelling"), _numbers(F.col("address")).alias("numbers"))
+             .select("address", "spelling", "numbers", F.explode(probes).alias("key")))
+    met = asked.join(filed, ["numbers", "key"]).withColumn("ediciones", F.levenshtein("spelling", "other", most))
+    best = F.min(F.struct("ediciones", "direccion_resuelta", "lat", "lng")).alias("best")
+    return (met.where("ediciones >= 0").groupBy("address").agg(best)
+            .select("address", "best.direccion_resuelta", "best.ediciones", "best.lat", "best.lng"))
+
+
+def recover_coordinates(addressed: DataFrame, answers: DataFrame) -> DataFrame:
+    """One row per address without coordinates, with those of the nearest spelling that has some.
+
+    ``addressed`` are incidents with their full address, ``answers`` the latest answer for every address ever
+    asked for.  Addresses whose street is blank are left out.
+    """
+    found = answers.where("lat is not null").select(F.col("address").alias("direccion_completa"))
+    lost = (addressed.join(found, "direccion_completa", "left_anti").groupBy("direccion_completa")
+            .agg(F.countDistinct("news_id").alias("n_incidentes"), F.max(F.col("direccion").rlike(r"(?U)[^\s\x{1c}-\x{1f}]")).alias("named"))
+            .where("named").drop("named"))
+    near = respelled(lost.select(F.col("direccion_completa").alias("address")), answers)
+    return (lost.join(near.withColumnRenamed("address", "direccion_completa"), "direccion_completa", "left")
+            .select("direccion_completa", "n_incidentes", "direccion_resuelta", "ediciones", "lat", "lng"))
+
+
 def incident_points(geocoded: DataFrame) -> DataFrame:
     """Map points: located incidents only, repeats kept, no placeholder point."""
     return (geocoded.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())

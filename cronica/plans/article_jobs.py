@@ -101,3 +101,17 @@ def scrape_listing_records(spark: SparkSession, tables: str) -> DataFrame:
     stored = spark.read.parquet(f"{out}/table")
     write_text_records(stored, "text", f"{out}/text", ["page_id", "position"])
     return stored
+
+
+def listing_card_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """Date and headline of every card on the second site's listing pages."""
+    return art.card_fields(read_table(spark, tables, "listing_pages"))
+
+
+def combine_crime_news(spark: SparkSession, tables: str) -> DataFrame:
+    """Crime news of both sites in one dated table with the districts they name, stored before it is returned."""
+    news = art.crime_news(upsert_articles(spark, tables), listing_card_fields(spark, tables),
+                          read_table(spark, tables, "crime_lexicon"), read_table(spark, tables, "places"))
+    out = fresh_path(spark, "crime_news")
+    news.write.parquet(out)
+    return spark.read.parquet(out)

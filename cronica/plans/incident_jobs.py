@@ -211,6 +211,13 @@ def geocode_coverage(spark: SparkSession, tables: str) -> DataFrame:
     return geo.geocode_coverage(addressed, answers)
 
 
+def recover_coordinates(spark: SparkSession, tables: str) -> DataFrame:
+    """Addresses without coordinates, each with those of a resolved address that differs only in spelling."""
+    out = fresh_path(spark, "all_answers")
+    geo.latest_answers(geo.parse_geocodes(read_table(spark, tables, "geocode_responses"))).write.parquet(out)
+    return geo.recover_coordinates(_addressed(spark, tables), spark.read.parquet(out))
+
+
 def incident_map_points(spark: SparkSession, tables: str) -> DataFrame:
     """Located incidents as map points."""
     return geo.incident_points(geocode_incidents(spark, tables))

@@ -164,3 +164,34 @@ def test_an_unclosed_paragraph_before_the_body_does_not_swallow_it(spark):
     html = '<p>Menu<div class="story-contents w-full"><p itemprop="description">Uno<p itemprop="description">Dos</div>'
     page = spark.createDataFrame([(1, "u", 200, html)], "page_id long, url string, status int, html string")
     assert "Uno" in extract_articles(page).first()["descripcion"] and "Dos" in extract_articles(page).first()["descripcion"]
+
+
+def test_card_fields(spark):
+    # Made-up cards in the layout of the second site.
+    cards = ["<p>05/03/2023</p>\n Robo en <b>Lima</b>: &iexcl;dos heridos! ", "5/3/2023 \nMuere", "31/02/2023\nFecha imposible", "2023-03-05\nOtra", "sin fecha", "", "\n01/02/2023\nX"]
+    html = ("<html><body>" + "<div></div>" * 8 + "<div><section></section><section><div>" + "".join(f"<div>{c}</div>" for c in cards)
+            + "</div></section></div></body></html>")
+    pages = spark.createDataFrame([(1, "listing", html), (2, "story", html), (3, "listing", "<p>none</p>"), (4, "listing", None)],
+                                  "page_id long, kind string, html string")
+    rows = {r.position: (str(r.fecha), r.titular) for r in art.card_fields(pages).collect() if r.page_id == 1}
+    assert art.card_fields(pages).count() == len(cards)
+    assert rows == {1: ("2023-03-05", "Robo en Lima dos heridos"), 2: ("2023-03-05", "Muere"), 3: ("None", "31022023\nFecha imposible"),
+                    4: ("None", "20230305\nOtra"), 5: ("None", "sin fecha"), 6: ("None", ""), 7: ("2023-02-01", "X")}
+
+
+def test_combined_crime_news(spark, sf001, odd):
+    from cronica.functions.dates import parse_publication_date
+    from cronica.plans import article_jobs
+    for tables in (sf001, odd):
+        read = lambda name: spark.read.parquet(f"{tables}/{name}.parquet").collect()
+        triggers = {w for r in read("crime_lexicon") for w in (r.form, r.lemma) if len(w.split()) == 1 and w == w.strip()}
+        names = sorted(r.name for r in read("places"))
+        named = lambda text: [n for n in names if n.lower() in (text or "").lower()]
+        crime = lambda title: title is not None and not triggers.isdisjoint(title.split())
+        articles = article_jobs.upsert_articles(spark, tables)
+        dated = articles.withColumn("fecha", parse_publication_date(articles.fecha_publicacion)).collect()
+        want = [("diario", r.url, r.fecha, r.titulo, named(r.descripcion)) for r in dated if crime(r.titulo)]
+        cards = {(r.fecha, r.titular) for r in article_jobs.listing_card_fields(spark, tables).collect()}
+        want += [("tv", None, day, title, named(title)) for day, title in cards if crime(title)]
+        got = [tuple(r) for r in article_jobs.combine_crime_news(spark, tables).collect()]
+        assert sorted(got, key=str) == sorted(want, key=str) and {r[0] for r in got} == {"diario", "tv"}

@@ -56,7 +56,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "quality")
-    model = quality.fit(docs.join(labels, "doc_id"))
+    model = quality.fit_from(docs, labels)
     return quality.scored(docs, model, keep=["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted"))
 

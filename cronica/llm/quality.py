@@ -17,13 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from cronica.llm.links import carried, unpacked
+from cronica.llm.words import bitmap, marked
 from cronica.session import ship_package
 
 # A text is accepted from this score on.
 ACCEPTED = 0.3
+# Bits of the bitmap that keeps texts without a label from being summed up.
+MARK_BITS = 24
 # Byte classes whose shares are statistics.
 CLASSES = [b"abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)), b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789",
            b".,;:'\"-()", b"!?", b" ", b"\t\r\n", b"#$%&*+/<=>@[\\]^_`{|}~"]
@@ -72,33 +75,59 @@ class QualityModel(NamedTuple):
         return 1 / (1 + np.exp(np.clip((density[0] - density[1]) / self.heat, -700, 700)))
 
 
-def _sums(labelled: DataFrame, text: str, label: str) -> np.ndarray:
+def described(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """The columns in ``keep`` (by default none) and the statistics of every text, as an array of doubles."""
+    ship_package(docs.sparkSession)
+
+    def summed_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [statistics(t.as_py()) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["row", "statistics"])
+
+    rows = docs.select(carried(keep or []).alias("row"), F.col(text).alias("text"))
+    return (rows.mapInArrow(summed_up, rows.select("row").schema.add("statistics", ArrayType(DoubleType())))
+            .select(*unpacked("row", keep or []).values(), "statistics"))
+
+
+def _sums(labelled: DataFrame, label: str) -> np.ndarray:
     """Count, sums and sums of products of the statistics for each class (0, 1), added up on the executors."""
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, SIZE + 1, SIZE + 1))
         for batch in batches:
-            for t, good in zip(batch.column(0), batch.column(1).to_pylist()):
-                x = np.append(statistics(t.as_py()), 1.0)
-                total[good] += np.outer(x, x)
+            rows, labels = batch.column(0).flatten().to_numpy().reshape(-1, SIZE), batch.column(1).to_numpy()
+            rows = np.column_stack([rows, np.ones(len(rows))])
+            for good in (0, 1):
+                total[good] += rows[labels == good].T @ rows[labels == good]
         yield pa.RecordBatch.from_arrays([pa.array(range(total.size), pa.int32()), pa.array(total.ravel())], ["at", "value"])
 
-    found = (labelled.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+    found = (labelled.where(F.col(label).isin(0, 1)).select("statistics", F.col(label).cast("int").alias("label"))
              .mapInArrow(summed, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow())
     total = np.zeros(2 * (SIZE + 1) ** 2)
     total[found["at"].to_numpy()] = found["value"].to_numpy()
     return total.reshape(2, SIZE + 1, SIZE + 1)
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "quality", pooled: float = 0.05,
+def fit_from(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
+    """Model from the documents that ``labels`` (key, label) names.
+
+    Texts are summed up where they lie, and only their statistics are exchanged to meet the labels.
+    """
+    mark = F.xxhash64(key).alias("mark")
+    known = bitmap(labels.select(mark), "mark", MARK_BITS)
+    named = marked(docs.select(key, text, mark), "mark", known, MARK_BITS).where("marked")
+    return fit(described(named, text, [key]).join(labels.select(key, label), key), label)
+
+
+def fit(labelled: DataFrame, label: str = "quality", pooled: float = 0.05,
         diagonal: float = 0.01, heat: float = 4.0) -> QualityModel:
-    """Model from all rows with label 0 (bad) or 1 (good); other and null labels are left out.
+    """Model from all described rows with label 0 (bad) or 1 (good); other and null labels are left out.
 
     ``pooled`` and ``diagonal`` say how far each covariance shrinks towards that of all rows and
     towards its own diagonal.  ``heat`` tempers the densities, whose statistics are not independent.
     A class without rows gets the distribution of all rows, so that only the class shares decide.
     """
     ship_package(labelled.sparkSession)
-    total = _sums(labelled, text, label)
+    total = _sums(labelled, label)
     counts, everything = total[:, -1, -1], total.sum(0)
     n = max(everything[-1, -1], 1.0)
     centre = everything[-1, :-1] / n
@@ -122,7 +151,7 @@ def scored(docs: DataFrame, model: QualityModel, text: str = "text", score: str
            keep: list[str] | None = None) -> DataFrame:
     """Every row of ``docs`` with its score; ``keep`` names the columns to return, by default all.
 
-    Null and empty texts are scored as empty texts.  A column of ``docs`` called like the score is replaced.
+    Null and empty texts are scored as empty texts, very long ones as a whole.  A column of ``docs`` called like the score is replaced.
     """
     ship_package(docs.sparkSession)
 

@@ -47,6 +47,7 @@ def linked_within(members: DataFrame, key: str, search: Callable[[list], list[tu
     shared = (members.groupBy(key).agg(F.count("*").alias("n"), F.min("item.id").alias("low"),
                                        F.max("item.id").alias("high"))
               .where("low <> high").select(key, F.ceil(F.col("n") / block).cast("int").alias("blocks")))
+    shared = stored(shared, "shared")  # its size is known then, and items only move for it if it is large
     home = F.pmod(F.xxhash64("item.id"), F.col("blocks")).cast("int")
     pairs = (members.join(shared, key)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -1,25 +1,23 @@
 """Repeated passages inside otherwise different texts, removed from all but one of them.
 
-A passage may start and end anywhere, so every run of ``LEAST_WORDS`` words (a window) counts: a
-text loses each window that an earlier text has, and neighbouring windows are one passage.  This
-holds for any content, also for one phrase repeated over and over.
+Paragraphs are compared first.  Lines and blocks of lines that share a MinHash value of their five-word
+shingles meet in a join, the exact Jaccard similarity of each meeting decides, equal and linked
+paragraphs form a cluster, and only the first text of a cluster keeps its paragraph.
+
+A passage may also start and end inside a paragraph.  So in what is left, every run of ``LEAST_WORDS`` words (a
+window) counts: a text loses each window that an earlier text has, and neighbouring windows are
+one passage.  This holds for any content, also for one phrase repeated over and over.
 
 Most windows occur once and need not be compared.  Each window names the smallest hash among the shorter
 runs of words inside it.  Equal windows name the same one and neighbours mostly share it, so
 only the few named hashes are counted, and only windows whose hash occurs again are looked up.
-
-A copied paragraph may differ in a few words everywhere, and then has no equal window.  So lines and blocks
-of lines are compared as a whole too: those that share a MinHash value of their five-word
-shingles meet in a join, the exact Jaccard similarity of each meeting decides, linked paragraphs form
-a cluster, and only the first text of a cluster keeps its paragraph.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType
 
 from cronica.llm.links import carried, groups, linked_within, stored, unpacked
-from cronica.llm.words import HashFilter, Words, bitmap, line_starts, marked, mixed, runs_of, words_of
+from cronica.llm.words import HashFilter, Words, bitmap, line_starts, marked, mixed, runs_of, slices, words_of
 from cronica.session import ship_package
 
 SHINGLE = 5
@@ -108,15 +106,18 @@ class Paragraphs:
         return keys
 
 
-def _jaccard(items: list[dict]) -> list[tuple[int, int]]:
-    """Links that connect all items whose shingle sets are similar enough.
+def _jaccard(items: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect all items whose shingle sets (sorted, without repeats) are similar enough.
 
     Similar sets share one of their few rarest shingles, so only items that do are compared; a
     shingle that all of them have costs nothing.
     """
-    sets = [frozenset(x["shingles"]) for x in items]
-    counts, sharing = Counter(chain.from_iterable(sets)), defaultdict(list)
-    rarest = [sorted(s, key=lambda x: (counts[x], x))[:len(s) - math.ceil(SIMILAR * len(s)) + 1] for s in sets]
+    sets, sharing = [frozenset(x.tolist()) for x in items], defaultdict(list)
+    values, places, counts = np.unique(np.concatenate(items), return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(items)), [len(x) for x in items])
+    ordered = values[places[np.lexsort((places, counts[places], owners))]]
+    starts = np.cumsum([0, *map(len, items)])
+    rarest = [ordered[a:a + len(s) - math.ceil(SIMILAR * len(s)) + 1].tolist() for a, s in zip(starts, sets)]
     for i, own in enumerate(rarest):
         for x in own:
             sharing[x].append(i)
@@ -126,19 +127,18 @@ def _jaccard(items: list[dict]) -> list[tuple[int, int]]:
         front = [first]
         while front:
             i = front.pop()
+            tried = set()  # others that share several rare shingles with i are compared once
             for x in rarest[i]:
-                rest = []
+                sharing[x] = [j for j in sharing[x] if j in unseen]
                 for j in sharing[x]:
-                    if j not in unseen:
+                    if j in tried:
                         continue
+                    tried.add(j)
                     both = len(sets[i] & sets[j])
                     if both >= SIMILAR * (len(sets[i]) + len(sets[j]) - both):
                         links.append((first, j))
                         unseen.remove(j)
                         front.append(j)
-                    else:
-                        rest.append(j)
-                sharing[x] = rest
     return links
 
 
@@ -161,7 +161,7 @@ def _contents(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def _suspects(texts: DataFrame, least: int) -> DataFrame:
     """What may have a partner in another text: runs of neighbouring windows, and paragraphs (with ``content``)."""
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 0):
             words = words_of(batch.column(0))
             keys = np.concatenate([Windows(words, least).names(), Paragraphs(batch.column(0), words, least).keys().ravel()])
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
@@ -170,7 +170,7 @@ def _suspects(texts: DataFrame, least: int) -> DataFrame:
     known = texts.sparkSession.sparkContext.broadcast(HashFilter.of(shared, "key", 28))
 
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             words = words_of(batch.column(1))
             windows = Windows(words, least)
             found = np.flatnonzero(known.value.may_hold(windows.named))
@@ -201,17 +201,28 @@ def _suspects(texts: DataFrame, least: int) -> DataFrame:
                                                   .add("shingles", BinaryType()))
 
 
-def _near_copies(paragraphs: DataFrame) -> DataFrame:
-    """(n, first, last, kept): paragraphs similar to one of an earlier text, which keeps its own."""
-    items = (paragraphs.groupBy("content").agg(F.first("keys").alias("keys"), F.first("shingles").alias("shingles"))
+def _copies(placed: DataFrame, paragraphs: DataFrame) -> DataFrame:
+    """(n, first, last, kept): paragraphs equal or similar to one of an earlier text, which keeps its own.
+
+    ``placed`` has (n, first, last, content), ``paragraphs`` what is compared: (content, keys, shingles).
+    """
+    # Equal paragraphs are one item, and items that share no key with another need not be compared.
+    keys = paragraphs.select("content", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low <> high")
+    known = stored(bitmap(shared, "key", MARK_BITS), "shared-keys")
+    near = marked(keys, "key", known, MARK_BITS).where("marked").select("content").distinct()
+    near = stored(near, "near")  # its size is known then, and a small one is not met in a shuffle
+    items = (paragraphs.join(near, "content", "left_semi").groupBy("content")
+             .agg(F.first("keys").alias("keys"), F.first("shingles").alias("shingles"))
              .select(F.explode("keys").alias("key"), F.struct(F.col("content").alias("id"), "shingles").alias("item")))
+    items = marked(items, "key", known, MARK_BITS).where("marked").drop("marked")
 
     def similar(items: list[dict]) -> list[tuple[int, int]]:
-        return _jaccard([{"shingles": np.frombuffer(x["shingles"], np.uint32).tolist()} for x in items])
+        return _jaccard([np.unique(np.frombuffer(x["shingles"], np.uint32)) for x in items])
 
     roots = groups(linked_within(items, "key", similar))
-    # Paragraphs without a link have equal copies at most, and those consist of equal windows.
-    placed = paragraphs.select("n", "first", "last", "content").join(roots.withColumnRenamed("id", "content"), "content")
+    placed = (placed.join(roots.withColumnRenamed("id", "content"), "content", "left")
+              .withColumn("root", F.coalesce("root", "content")))
     kept = placed.groupBy("root").agg(F.min("n").alias("kept"), F.max("n").alias("other")).where("kept <> other")
     return placed.join(kept.drop("other"), "root").where("n <> kept").select("n", "first", "last", "kept")
 
@@ -260,13 +271,20 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     suspects = stored(_suspects(texts, least), "suspects")
     # Texts are numbered in their order, so that the many windows carry a number only.
     numbers = stored(suspects.select("doc").distinct().orderBy("doc").withColumn("n", F.monotonically_increasing_id()), "numbers")
-    suspects = suspects.join(numbers, "doc")
-    windows = (suspects.where("windows is not null").select("n", "first", F.posexplode("windows").alias("i", "window"))
-               .select("n", (F.col("first") + F.col("i")).alias("first"), "window"))
+    paragraphs = suspects.where("content is not null")
+    placed = paragraphs.select("doc", "first", "last", "content").join(numbers, "doc").drop("doc")
+    copies = stored(_copies(placed, paragraphs.select("content", "keys", "shingles")), "copies")
+    # Windows inside paragraphs that go are not compared any more.
+    gone = copies.groupBy("n").agg(F.collect_set(F.struct("first", "last")).alias("gone"))
+    at = F.col("first") + F.col("i")
+    inside = F.exists("gone", lambda g: (g["first"] <= at) & (at + least <= g["last"]))
+    windows = (suspects.where("windows is not null").select("doc", "first", "windows").join(numbers, "doc").join(gone, "n", "left")
+               .select("n", "first", "gone", F.posexplode("windows").alias("i", "window"))
+               .where(~F.coalesce(inside, F.lit(False))).select("n", at.alias("first"), "window"))
     kept = windows.groupBy("window").agg(F.min("n").alias("kept"), F.max("n").alias("other")).where("kept <> other")
     repeats = (windows.join(kept.drop("other"), "window").where("n <> kept")
                .select("n", "first", (F.col("first") + least).alias("last"), "kept")
-               .union(_near_copies(suspects.where("content is not null"))))
+               .union(copies))
     repeats = stored(repeats, "repeats")
     ranges = (repeats.groupBy("n").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
               .mapInArrow(_merged, repeats.select("n").schema.add("passages", from_arrow_type(PASSAGES))))

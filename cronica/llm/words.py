@@ -7,6 +7,7 @@ follow the size of a batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 # Bytes worked on at one time.
 WINDOW = 1 << 20
+# Bytes of text whose words are held at one time, unless a single text is longer.
+SLICE = 4 << 20
 # Bytes with A-Z in lower case.
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 # One random number per byte, the same for a capital and its small letter (A-Z).
@@ -67,6 +70,18 @@ def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(buffers[2] or b"", np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def slices(batches: Iterable[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``SLICE`` bytes of text (column number ``text``), or of one longer text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        first = 0
+        while first < len(batch):
+            before = ends[first - 1] if first else 0
+            last = max(int(np.searchsorted(ends, before + SLICE, "right")), first + 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def words_of(texts: pa.Array) -> Words:
     """Words (runs of letters and digits, A-Z in lower case) of every text; null counts as empty."""
     data, offsets = _bytes_of(texts)

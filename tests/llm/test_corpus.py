@@ -138,7 +138,7 @@ def test_similar_shingle_sets_are_connected():
     sets = [[rng.randrange(40) for _ in range(rng.randint(1, 12))] for _ in range(150)]
     sets += [[x for x in s if rng.random() < 0.95] or s for s in sets for _ in range(3)]
     sets = [set(s) | {99} for s in sets]
-    found = passages._jaccard([{"shingles": list(s)} for s in sets])
+    found = passages._jaccard([np.array(sorted(s)) for s in sets])
     root = list(range(len(sets)))
     for i, j in found:
         root[j] = i
@@ -222,12 +222,12 @@ def test_quality_on_held_out_texts(spark, docs, empty):
     good = [(i, prose(i, 80).capitalize() + ".", 1) for i in range(150)]
     bad = [(i, " ".join(w + "***" for w in prose(i, 80).split()), 0) for i in range(150, 200)]
     labelled = spark.createDataFrame(good + bad, "doc_id long, text string, quality int")
-    model = quality.fit(labelled.where("doc_id % 5 <> 0"))
+    model = quality.fit_from(labelled.select("doc_id", "text"), labelled.where("doc_id % 5 <> 0").select("doc_id", "quality"))
     held = quality.scored(labelled.where("doc_id % 5 = 0"), model).collect()
     assert np.mean([(r.score >= quality.ACCEPTED) == (r.quality == 1) for r in held]) > 0.95
     assert all(0 <= r.score <= 1 for r in quality.scored(docs, model).collect())
     assert quality.scored(empty, model).count() == 0
-    assert quality.scored(docs, quality.fit(labelled.limit(0))).where("score between 0 and 1").count() == len(ODD)
+    assert quality.scored(docs, quality.fit_from(labelled.limit(0), labelled.limit(0))).where("score between 0 and 1").count() == len(ODD)
 
 
 def test_fixity_finds_exactly_the_damage(spark):

@@ -10,7 +10,7 @@ from itertools import chain
 from tokenizers import Tokenizer
 
 # Words remembered by one worker before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Places inside a word where a token always ends: before and after a line break, and before punctuation.
 CUT = re.compile(rf"(?<=\S)(?=\n[{LETTER}])|(?<=\S\n)(?=[{LETTER}])|(?<=[{LETTER}])(?=[!-&(-/:-@\[-`{{-~])")
@@ -21,14 +21,15 @@ class Encoder:
 
     Byte-level and word-level BPE never join characters across a blank, so words between single
     blanks are encoded once and remembered, as are their parts between line breaks and punctuation.
-    Texts with other white space next to a blank are encoded in one piece.  The strings of special
-    tokens count as plain text.
+    Texts with other white space next to a blank, or with the string of an added token, are encoded in
+    one piece.  So the ids are always those of a plain call of the library on the whole text.
     """
 
     def __init__(self, tokenizer: bytes) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")
         self.parts: dict[str, bytes] = {}
         self.words: dict[str, bytes | None] = {}   # after a blank; None: needs its surroundings
         self.first: dict[str, bytes | None] = {}   # at the start of a text
@@ -48,13 +49,15 @@ class Encoder:
         for known in (self.parts, self.words, self.first):
             if len(known) > REMEMBERED:
                 known.clear()
-        split = [t.split(" ") for t in texts]
+        special = {i for i, t in enumerate(texts) if self.added.search(t)}
+        split = ["" if i in special else t for i, t in enumerate(texts)]
+        split = [t.split(" ") for t in split]
         heads = [words.pop(0) for words in split]
         self._learn(self.first, set(heads), "")
         self._learn(self.words, set(chain.from_iterable(split)), " ")
         result = []
-        for text, head, words in zip(texts, heads, split):
-            found = [self.first[head], *map(self.words.__getitem__, words)]
+        for i, (text, head, words) in enumerate(zip(texts, heads, split)):
+            found = [None] if i in special else [self.first[head], *map(self.words.__getitem__, words)]
             result.append(self._whole([text])[0] if None in found else b"".join(found))
         return result
 

@@ -5,8 +5,8 @@ without sorting: each round counts the exact bytes between evenly spaced probes
 border, over all partitions at once, and goes on between the two probes where the border must lie.
 When every border is close enough to its target, the rows are exchanged once.
 
-The key is a hash of the text, then one of the row's own key.  So equal texts share a shard unless their
-group is so large that a border has to run through it.
+The key is a hash of the text, then one of the row's own key.  So equal texts share a shard: a border goes to the
+nearer end of their group.  Only a group larger than one part in ``WHOLE`` of a shard is cut where a border falls.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ PROBE_BITS = 8
 KEY_BITS = 62
 # How far a border may be off: one part in so many of a shard.
 TOLERANCE = 1000
+# Groups of equal texts up to one part in so many of a shard are never cut.
+WHOLE = 10
 # Parts of a shard whose rows are numbered independently.
 STRIPES = 64
 
@@ -71,7 +73,7 @@ def borders(keys: DataFrame, shards: int) -> list[tuple[int, int]]:
                 if below + size <= target:
                     below, key = below + size, r.at(part + 1)
                     continue
-                single = r.step() == 0 and r.text is not None
+                single = r.step() == 0 and (r.text is not None or size <= total / shards / WHOLE)
                 if target - below <= spare or single and target - below <= size / 2:
                     break
                 if below + size - target <= spare or single:
@@ -91,7 +93,7 @@ def sharded(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text
     """Every row of ``docs`` with its shard (from 0) and its slot there (from 0, without gaps).
 
     ``size`` is what the shards share out evenly, by default the UTF-8 bytes of the text plus 8.
-    Shards differ by little more than the longest text allows.  Null texts count as having no bytes and are
+    Shards differ by little more than the longest text and the groups of equal texts allow.  Null texts count as having no bytes and are
     one group; rows equal in key and text stay together; columns called shard or slot are replaced.
     """
     size = F.coalesce(F.octet_length(text), F.lit(0)) + 8 if size is None else size

@@ -85,6 +85,6 @@ def differences(one: Tree, two: Tree) -> DataFrame:
         if not level:  # several records may claim one place
             sides = [s.groupBy("archive", "node").agg(F.array_sort(F.collect_list("hash")).alias("hash")) for s in sides]
         a, b = (s.select("archive", "node", F.col("hash").alias(n)) for s, n in zip(sides, ("one", "two")))
-        suspects = a.join(b, ["archive", "node"], "full").where(~F.col("one").eqNullSafe(F.col("two")))
+        suspects = stored(a.join(b, ["archive", "node"], "full").where(~F.col("one").eqNullSafe(F.col("two"))), "suspects")
     return suspects.select("archive", F.col("node").alias("offset"), F.when(F.col("one").isNull(), "missing in one").when(
         F.col("two").isNull(), "missing in two").otherwise("changed").alias("status"))

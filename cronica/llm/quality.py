@@ -158,9 +158,14 @@ def scored(docs: DataFrame, model: QualityModel, text: str = "text", score: str
     def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.array([statistics(t.as_py()) for t in batch.column(1)]).reshape(-1, SIZE)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(rows))], ["row", "score"])
+            kept = [batch.column(i) for i in range(len(names) - 1)]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(model.scores(rows))], names)
 
     columns = [c for c in keep or docs.columns if c != score]
-    rows = docs.select(carried(columns).alias("row"), F.col(text).alias("text"))
-    return (rows.mapInArrow(rated, rows.select("row").schema.add("score", DoubleType()))
-            .select(*unpacked("row", columns).values(), F.col("score").alias(score)))
+    others = [c for c in columns if c != text]
+    # A text crosses to Python once, and back only if it is kept.
+    names = ["row", "text", "score"] if text in columns else ["row", "score"]
+    rows = docs.select(carried(others).alias("row"), F.col(text).alias("text"))
+    values = unpacked("row", others) | {text: F.col("text").alias(text)}
+    return (rows.mapInArrow(rated, rows.select(*names[:-1]).schema.add("score", DoubleType()))
+            .select(*(values[c] for c in columns), F.col("score").alias(score)))

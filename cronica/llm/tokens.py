@@ -10,7 +10,7 @@ from itertools import chain
 from tokenizers import Tokenizer
 
 # Words remembered by one worker before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Places inside a word where a token always ends: before and after a line break, and before punctuation.
 CUT = re.compile(rf"(?<=\S)(?=\n[{LETTER}])|(?<=\S\n)(?=[{LETTER}])|(?<=[{LETTER}])(?=[!-&(-/:-@\[-`{{-~])")

@@ -26,5 +26,5 @@ def small_values(df: DataFrame, columns: list[str], max_rows: int = 100_000) ->
     """
     rows = df.select(*columns).limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"lookup list has more than {max_rows} rows; use the join-based path")
+        raise ValueError(f"lookup list has more than {max_rows} rows, so it is no fixed list")
     return [tuple(r) for r in rows]

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cronica.functions.dates import parse_publication_date
 from cronica.functions.text import normalize_label
+from cronica.operators import active, clusters, crime, geo, reports, trends
 from cronica.operators import clean as clean_ops
-from cronica.operators import crime, geo, reports
 from cronica.session import fresh_path
 from cronica.sources.tables import read_table
 
@@ -239,3 +240,30 @@ def address_hotspots(spark: SparkSession, tables: str) -> DataFrame:
 def approx_distinct_addresses(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct full addresses per district, to size geocoding."""
     return geo.approx_distinct_addresses(_incidents(spark, tables))
+
+
+def active_addresses_30d(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated number of different addresses with incidents in the 30 days up to each day, from kept daily summaries."""
+    dated = _addressed(spark, tables).withColumn("fecha", parse_publication_date(F.col("fecha_publicacion")))
+    summaries = fresh_path(spark, "address_summaries")
+    active.summarize(spark, summaries, dated)
+    return active.active_addresses(spark, summaries, days=30)
+
+
+def incident_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Places where located incidents crowd together: at least 5 within 200 m, joined to their neighbours."""
+    return clusters.clusters(incident_map_points(spark, tables), radius=200, least=5)
+
+
+def crime_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Months in which a district saw far more crimes of one type than in the year before."""
+    return trends.crime_alerts(_clean(spark, tables))
+
+
+def district_crime_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """How much crime each district has, how it changed in 2024, its main type and its centre."""
+    answers = store_answers(spark, tables, _addressed(spark, tables))
+    rows = _clean(spark, tables, keep=["direccion", "distrito"])
+    address = geo.full_address(F.col("direccion"), F.col("distrito"))
+    located = geo.geocode(rows.withColumn("direccion_completa", address), answers)
+    return trends.district_profile(located, read_table(spark, tables, "places"), 2024)

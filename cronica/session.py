@@ -102,3 +102,10 @@ def checkpointed(df):
     """``df`` stored in the shared checkpoint folder, with its lineage cut."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """``df`` written to the shared folder and read back, so that later steps never compute it again."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from cronica.operators import clean, crime, feed, features, geo, reports
+from cronica.operators import clean, crime, feed, features, geo, reports, trends
 from cronica.plans import feed_jobs, incident_jobs, model_jobs
 from cronica.streaming import jobs as streams
 from oracle import assert_same_rows
@@ -39,6 +39,8 @@ CASES = {
     "incident_density_grid": (incident_jobs.incident_density_grid, geo.INCIDENT_DENSITY_GRID_SQL),
     "crime_titles_with_fallback_lemmas": (incident_jobs.crime_titles_with_fallback_lemmas,
                                           crime.CRIME_TITLES_WITH_FALLBACK_SQL),
+    "crime_alerts": (incident_jobs.crime_alerts, trends.CRIME_ALERTS_SQL),
+    "district_crime_profile": (incident_jobs.district_crime_profile, trends.DISTRICT_CRIME_PROFILE_SQL),
     "geocode_requests": (incident_jobs.geocode_requests, geo.GEOCODE_REQUESTS_SQL),
     "count_items_per_feed_page": (feed_jobs.count_items_per_feed_page, feed.COUNT_ITEMS_PER_FEED_PAGE_SQL),
     "split_train_test": (model_jobs.split_train_test, features.SPLIT_TRAIN_TEST_SQL),

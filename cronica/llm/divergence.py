@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cronica.llm.links import stored
-from cronica.session import ship_package
+from cronica.session import ship_package, stored
 
 # What a term's probability is multiplied with.
 UNIT = 1_000_000_000

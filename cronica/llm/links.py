@@ -1,4 +1,4 @@
-"""Links between similar items, found within shared keys, and the groups that the links form.
+"""Links between similar items, found within shared keys.
 
 A key may be shared by a very large set of items.  Such a set is cut into blocks, every pair of
 blocks is searched by one task, and a search returns at most one link per item: enough to know
@@ -13,18 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cronica.session import fresh_path, ship_package
+from cronica.session import ship_package, stored
 
 BLOCK = 1000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, so that later steps never compute it again."""
-    path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def carried(columns: list[str]) -> Column:
     """Columns as one struct that passes through Python; its fields are numbered, so no name can clash."""
     return F.struct(F.lit(0).alias("none"), *(F.col(c).alias(f"c{i}") for i, c in enumerate(columns)))
@@ -85,32 +78,3 @@ def spread(n: int, near: Callable[[int, list[int]], list[int]]) -> list[tuple[in
                 gone = set(hits)
                 rest = [j for j in rest if j not in gone]
     return links
-
-
-def groups(links: DataFrame) -> DataFrame:
-    """(id, root) of every item with a link; items have the same root exactly if links connect them.
-
-    Each round lets every item point to one neighbour, the smallest in a random order drawn for
-    that round, and goes on with the links between the items pointed to.  Their number falls by a
-    constant factor a round, whatever the shape of the groups, and each round is stored.
-    """
-    edges, steps, turn = stored(links.select("a", "b").where("a <> b"), "links"), [], 0
-    while True:
-        turn += 1
-        both = edges.union(edges.select("b", "a"))
-        order = lambda c: F.xxhash64(c, F.lit(turn))
-        nearest = both.groupBy("a").agg(F.min_by("b", order("b")).alias("b"))
-        step = stored(nearest.select(F.col("a").alias("id"), F.when(
-            order("b") < order("a"), F.col("b")).otherwise(F.col("a")).alias("root")), "groups")
-        steps.append(step)
-        ends = [step.select(F.col("id").alias(c), F.col("root").alias(f"{c}_root")) for c in ("a", "b")]
-        edges = stored(edges.join(ends[0], "a").join(ends[1], "b").where("a_root <> b_root")
-                       .select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b"))
-                       .distinct(), "links")
-        if edges.isEmpty():
-            break
-    result = steps[0]
-    for step in steps[1:]:
-        result = (result.join(step.select(F.col("id").alias("root"), F.col("root").alias("next")), "root", "left")
-                  .select("id", F.coalesce("next", "root").alias("root")))
-    return result

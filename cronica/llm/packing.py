@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from cronica.llm.links import stored
 from cronica.llm.tokens import encoder
-from cronica.session import ship_package
+from cronica.session import ship_package, stored
 
 # Empty room up to which a sequence counts as full: one part in so many.
 SLACK = 128

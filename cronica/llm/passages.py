@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType
 
-from cronica.llm.links import carried, groups, linked_within, stored, unpacked
+from cronica.llm.links import carried, linked_within, unpacked
 from cronica.llm.words import HashFilter, Words, bitmap, line_starts, marked, mixed, runs_of, slices, words_of
-from cronica.session import ship_package
+from cronica.operators.graph import groups
+from cronica.session import ship_package, stored
 
 SHINGLE = 5
 SIMILAR = 0.8

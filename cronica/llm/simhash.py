@@ -19,9 +19,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cronica.llm.links import groups, linked_within, spread, stored
+from cronica.llm.links import linked_within, spread
 from cronica.llm.words import LOWER
-from cronica.session import ship_package
+from cronica.operators.graph import groups
+from cronica.session import ship_package, stored
 
 SEED = 42
 # Shingles whose bits are counted at one time.

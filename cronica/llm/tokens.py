@@ -9,7 +9,7 @@ from itertools import chain
 
 from tokenizers import Tokenizer
 
-# Words remembered by one worker before it starts afresh.
+# Words remembered by one task before it starts afresh.
 REMEMBERED = 250_000
 LETTER = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Places inside a word where a token always ends: before and after a line break, and before punctuation.
@@ -25,9 +25,9 @@ class Encoder:
     one piece.  So the ids are always those of a plain call of the library on the whole text.
     """
 
-    def __init__(self, tokenizer: bytes) -> None:
+    def __init__(self, tokenizer: Tokenizer) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_buffer(tokenizer)
+        self.tokenizer = tokenizer
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or r"(?!)")
         self.parts: dict[str, bytes] = {}
@@ -62,12 +62,15 @@ class Encoder:
         return result
 
 
-_ENCODERS: dict[int, Encoder] = {}
+_TOKENIZERS: dict[int, Tokenizer] = {}
 
 
 def encoder(tokenizer: bytes) -> Encoder:
-    """The encoder of this worker process for a tokenizer file's content."""
+    """An encoder for a tokenizer file's content, which this worker process parses only once.
+
+    The words it remembers go with it, so a worker that turns to other work holds none of them.
+    """
     name = hash(tokenizer)
-    if name not in _ENCODERS:
-        _ENCODERS[name] = Encoder(tokenizer)
-    return _ENCODERS[name]
+    if name not in _TOKENIZERS:
+        _TOKENIZERS[name] = Tokenizer.from_buffer(tokenizer)
+    return Encoder(_TOKENIZERS[name])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Bytes worked on at one time.
 WINDOW = 1 << 20
 # Bytes of text whose words are held at one time, unless a single text is longer.
-SLICE = 4 << 20
+SLICE = 2 << 20
 # Bytes with A-Z in lower case.
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 # One random number per byte, the same for a capital and its small letter (A-Z).

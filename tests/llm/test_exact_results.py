@@ -16,7 +16,7 @@ def test_texts_with_added_tokens_get_the_ids_of_a_plain_call():
         content = tokenizer_file(name)
         plain = Tokenizer.from_buffer(content)
         want = [b"".join(i.to_bytes(4, "little") for i in plain.encode(t, add_special_tokens=False).ids) for t in texts]
-        assert tokens.Encoder(content).encode(texts) == want
+        assert tokens.encoder(content).encode(texts) == want
 
 
 def test_groups_of_equal_texts_stay_whole(spark):

@@ -111,6 +111,22 @@ def tag_crime_articles(articles: DataFrame, lexicon: DataFrame, places: DataFram
     return tagged.withColumn("ubicacion", crime.join_locations(F.col("ubicacion")))
 
 
+def compared_export(rows: DataFrame, exported: DataFrame, key: str = "page_id") -> DataFrame:
+    """What an export holds for every key in it or in the original ``rows``, and whether both are the same (``igual``).
+
+    They are if the key is once in each and all values are equal, NULL only to NULL.  A key without an exported
+    row has NULLs.  Rows are counted by key first, so repeated rows on either side never multiply.
+    """
+    values = [c for c in rows.columns if c != key]
+
+    def once(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(key).agg(F.count("*").alias(f"n_{name}"), F.min(F.struct(*values)).alias(name))
+
+    both = once(rows, "own").join(once(exported, "read"), key, "full")
+    same = (F.col("n_own") == 1) & (F.col("n_read") == 1) & F.col("own").eqNullSafe(F.col("read"))
+    return both.select(key, *(F.col("read")[c].alias(c) for c in values), F.coalesce(same, F.lit(False)).alias("igual"))
+
+
 def listing_texts(markup: str, kind: str) -> list[tuple[int, str]]:
     """(position, text) pairs of one page of the second site.
 

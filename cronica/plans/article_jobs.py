@@ -7,13 +7,18 @@ texts are written as blank-line-separated records.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cronica.operators import articles as art
 from cronica.operators.sequence import key_ranges
 from cronica.session import fresh_path
 from cronica.sources import bucketed
-from cronica.sources.csv_io import write_csv, write_text_records
+from cronica.sources.committed import commit_batch
+from cronica.sources.csv_io import read_csv, write_csv, write_text_records
+from cronica.sources.fetch import collect_politely
 from cronica.sources.tables import read_table
 
 UPSERT_COLUMNS = ["url", "page_id", "fetched_at", "titulo", "descripcion", "fecha_publicacion"]
@@ -76,21 +81,49 @@ def article_title_changes(spark: SparkSession, tables: str) -> DataFrame:
     return art.title_changes(articles)
 
 
-def tag_crime_articles(spark: SparkSession, tables: str) -> DataFrame:
-    """Crime-titled articles with the districts their body names, exported as CSV.
+def collect_news(requests: DataFrame, transport: Callable, folder: str, per_host: int = 2) -> DataFrame:
+    """One collection run: asks for every requested url, up to three times, and stores the extracted articles.
 
-    All extracted articles and the tagged crime articles are both written as UTF-8 CSV with
-    a header, with options that read back to the same values.
+    One row per url with the requests made, the last status, and title, body and date (NULL if every request
+    failed).  Answers and articles are kept in ``folder``; a run that starts again there asks for no finished
+    url.  See :func:`cronica.sources.fetch.collect_politely` for ``requests`` and ``transport``.
     """
-    lexicon = read_table(spark, tables, "crime_lexicon")
-    places = read_table(spark, tables, "places")
+    answers = collect_politely(requests, transport, f"{folder}/answers", per_host)
+    found = art.extract_articles(answers, keys=("url", "n_intentos", "status"))
+    failed = answers.where(~F.coalesce((F.col("status") == 200) & F.col("html").isNotNull(), F.lit(False)))
+    articles = found.unionByName(failed.select("url", "n_intentos", "status"), allowMissingColumns=True)
+    spark = requests.sparkSession
+    return spark.read.parquet(commit_batch(spark, articles, f"{folder}/articles"))
+
+
+CRIME_ARTICLE = "page_id bigint, titulo string, descripcion string, fecha_publicacion string, ubicacion string"
+
+
+def _export_crime_articles(spark: SparkSession, tables: str) -> tuple[DataFrame, str]:
+    """The stored crime articles with their districts, and the folder of their CSV export."""
     articles = store_articles(spark, tables)
-    tagged = art.tag_crime_articles(articles, lexicon, places).select(
-        "page_id", "titulo", "descripcion", "fecha_publicacion", "ubicacion")
+    tagged = art.tag_crime_articles(articles, read_table(spark, tables, "crime_lexicon"), read_table(spark, tables, "places"))
     out = fresh_path(spark, "article_exports")
     write_csv(articles, f"{out}/articles")
+    tagged.select("page_id", "titulo", "descripcion", "fecha_publicacion", "ubicacion").write.parquet(f"{out}/tagged")
+    tagged = spark.read.parquet(f"{out}/tagged")
     write_csv(tagged, f"{out}/crime_articles")
-    return tagged
+    return tagged, f"{out}/crime_articles"
+
+
+def tag_crime_articles(spark: SparkSession, tables: str) -> DataFrame:
+    """Crime-titled articles with the districts their body names, exported as CSV.
+
+    All extracted articles and the tagged crime articles are both written as UTF-8 CSV with
+    a header, with options that read back to the same values.
+    """
+    return _export_crime_articles(spark, tables)[0]
+
+
+def export_crime_articles_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """Crime articles as their CSV export holds them, and whether each equals the tagged article in every character."""
+    tagged, path = _export_crime_articles(spark, tables)
+    return art.compared_export(tagged, read_csv(spark, path, CRIME_ARTICLE, sep=","))
 
 
 def scrape_listing_records(spark: SparkSession, tables: str) -> DataFrame:

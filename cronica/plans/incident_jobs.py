@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cronica.functions.dates import parse_publication_date
 from cronica.functions.text import normalize_label
-from cronica.operators import active, clusters, crime, geo, reports, trends
+from cronica.operators import active, clusters, crime, events, geo, reports, trends
 from cronica.operators import clean as clean_ops
 from cronica.session import fresh_path
 from cronica.sources.tables import read_table
@@ -267,3 +267,8 @@ def district_crime_profile(spark: SparkSession, tables: str) -> DataFrame:
     address = geo.full_address(F.col("direccion"), F.col("distrito"))
     located = geo.geocode(rows.withColumn("direccion_completa", address), answers)
     return trends.district_profile(located, read_table(spark, tables, "places"), 2024)
+
+
+def group_incident_events(spark: SparkSession, tables: str) -> DataFrame:
+    """Reports grouped by the event they tell of, so that a crime counts once however many news cover it."""
+    return events.group_events(_clean(spark, tables, keep=["titulo", "fuente"]))

@@ -1,9 +1,12 @@
 """Article extraction, current-article merges, title changes and listing records."""
 
+import gc
 import json
 import os
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from cronica.operators import articles as art
 from cronica.plans.article_jobs import current_articles, merge_articles
 
@@ -19,6 +22,27 @@ def test_article_as_shown():
                                          "2023-06-15T10:30:00-05:00")
 
 
+def test_parsed_pages_leave_no_work_for_the_garbage_collector():
+    art.extract_article(PAGE)
+    gc.collect()
+    gc.disable()
+    try:
+        for _ in range(20):
+            art.extract_article(PAGE)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+
+
+def test_pages_are_parsed_once_and_in_small_batches(spark):
+    pages = spark.createDataFrame([(i, "u", 200, PAGE) for i in range(3)], "page_id long, url string, status int, html string")
+    found = art.extract_articles(pages).where(F.contains("titulo", F.lit("roban")) & F.contains("descripcion", F.lit("Fue")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Plain Python functions get a hundred rows at a time; Arrow ones get ten thousand.
+    assert plan.count("BatchEvalPython") == 1 and "InPandas" not in plan and "Arrow" not in plan
+    assert found.count() == 3
+
+
 def test_missing_and_odd_containers():
     no_head = PAGE.replace('class="f just-center"', 'class="other"')
     assert art.extract_article(no_head) == ("none", "Fue en Breña.Huyeron.", None)

@@ -57,6 +57,18 @@ def test_requests_to_one_host_stay_within_the_limit(spark, scratch, tmp_path, pe
     assert {r.url: r for r in again} == found and len(requests_in(log)) == len(made)
 
 
+def test_a_transport_gets_plain_values(spark, scratch):
+    def transport(request):
+        return 200, repr(sorted(request.items()))
+
+    df = spark.createDataFrame([("http://one.example/a", ["x", "y"], None), ("http://one.example/b", None, 7)],
+                               "url string, tags array<string>, wait int")
+    found = {r.url[-1]: r.html for r in collect_politely(df, transport, f"{scratch}/answers").collect()}
+    assert found == {
+        "a": "[('n_intentos', 1), ('tags', ['x', 'y']), ('url', 'http://one.example/a'), ('wait', None)]",
+        "b": "[('n_intentos', 1), ('tags', None), ('url', 'http://one.example/b'), ('wait', 7)]"}
+
+
 def test_export_of_crime_articles_reads_back_the_same(spark, data_root):
     for scale in ("sf0.01", "odd"):
         tables = os.path.join(data_root, scale)

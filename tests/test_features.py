@@ -2,8 +2,11 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from cronica.functions.skipgram import mean_vectors
 from cronica.operators import features as fx
 from cronica.operators.classify import evaluate
 
@@ -87,6 +90,29 @@ def test_word_vectors_laws(spark):
     assert out[0].v == out[6].v
 
 
+def test_word_vectors_from_several_tasks(spark):
+    # Made-up texts: each uses the words of one topic only.
+    topics = [["robo", "celular", "moto", "ladron"], ["fiesta", "musica", "baile", "cantante"]]
+    docs = [([topics[i % 2][(i // 2 + j * (1 + i % 3)) % 4] for j in range(12)],) for i in range(3000)]
+    df = spark.createDataFrame(docs, "t array<string>").coalesce(1)
+    first, second = ({r.word: np.array(r.vector) for r in fx.WordVectors(8, partitions=4).fit(df, "t").model.getVectors().collect()}
+                     for _ in range(2))
+    # Tasks do not disturb each other, so the same rows give the same vectors.
+    assert first.keys() == second.keys() == set(sum(topics, []))
+    assert all(np.allclose(first[w], second[w], atol=1e-5) for w in first)
+
+    def near(a, b):
+        return first[a] @ first[b] / np.linalg.norm(first[a]) / np.linalg.norm(first[b])
+
+    assert min(near("robo", w) for w in topics[0]) > max(near("robo", w) for w in topics[1])
+
+
+def test_mean_vectors_of_null_empty_and_unknown_texts():
+    texts = pa.array([None, ["a", None, "b"], [], ["x"], ["b"]] * 200, pa.list_(pa.string()))
+    means = mean_vectors(texts, {"a": 0, "b": 1}, np.array([[1, 2], [3, 6]], np.float32)).to_pylist()
+    assert means == [[0, 0], [2, 4], [0, 0], [0, 0], [3, 6]] * 200
+
+
 def test_far_slice_matches_near_slice(spark):
     from cronica.operators.reports import slice_rows
     df = spark.range(0, 5000).selectExpr("(id * 7919) % 5000 AS k", "id").repartition(6)
